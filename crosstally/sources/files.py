@@ -1,0 +1,50 @@
+"""The few file-system calls that the DataFrame API has no words for, on any Hadoop file system."""
+
+import os
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths, however they are spelled, name the same place."""
+    return _canonical(spark, path) == _canonical(spark, other)
+
+
+def _canonical(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))

@@ -1,0 +1,44 @@
+"""Intermediate results, written to the shared folder that ``spark.checkpoint.dir`` names.
+
+A snapshot survives the loss of executors and ends a plan's lineage. Being Parquet, it can also
+be read in part, and its true size tells Spark whether it is small enough to broadcast.
+"""
+
+import re
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    run = f"crosstally-{spark.sparkContext.applicationId}"
+    return f"{_shared_dir(spark).rstrip('/')}/{run}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="crosstally-"))
+    return context.getCheckpointDir()
+
+
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return a scan of the written result."""
+    spark = rows.sparkSession
+    path = new_scratch_dir(spark, "snapshot")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured_snapshot(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """A snapshot and the value of an aggregate over it, taken while it is written."""
+    observation = Observation()
+    written = snapshot(rows.observe(observation, measure.alias("measure")))
+    return written, observation.get["measure"]
