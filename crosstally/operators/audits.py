@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
@@ -146,3 +146,35 @@ def late_arrival_profile(raw: DataFrame) -> DataFrame:
         )
         .withColumn("cumulative_share", so_far / F.sum("event_count").over(chain))
     )
+
+
+def event_revisions(raw: DataFrame) -> DataFrame:
+    """The events that were delivered more than once, with the gravest change between versions.
+
+    Versions are compared by 64-bit fingerprints, so no payload has to be shuffled.
+    """
+
+    def differs(*columns: str) -> Column:
+        fingerprint = F.xxhash64(F.to_json(F.struct(*columns)))
+        return F.min(fingerprint) != F.max(fingerprint)
+
+    block = ["chain", "evt_block_date", "evt_block_time", "evt_block_number"]
+    transaction = ["contract_address", "evt_tx_from", "evt_tx_to", "evt_tx_index"]
+    revision = (
+        F.when(differs(*block), "block changed")
+        .when(differs("bridgedata"), "payload changed")
+        .when(differs(*transaction), "transaction changed")
+        .when(F.min("loaded_at") < F.max("loaded_at"), "redelivered")
+        .otherwise("exact repeat")
+    )
+    return (
+        raw.filter(all_present(*EVENT_KEY))
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.count("*").alias("delivery_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            revision.alias("revision"),
+        )
+        .filter("delivery_count > 1")
+    )

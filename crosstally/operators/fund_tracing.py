@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
+from crosstally.functions.measures import total_volume_usd, transfer_count
 from crosstally.operators import graphs
 from crosstally.operators.joins import asof_join, lookup
 from crosstally.sources.scratch import snapshot
@@ -19,35 +20,11 @@ def multi_hop_journeys(
     A transfer continues the latest earlier one, at most ``max_wait`` before it, that paid its
     sender on its source chain. ``transfers`` are unpacked events, each present once.
     """
-    ids = chain_ids.selectExpr("chain_name AS source_chain", "chain_id")
+    events = _numbered_events(transfers.withColumn("sender", F.lower("tx_from")), chain_ids)
+    roots = graphs.forest_roots(_predecessors(events, max_wait))
     origin = ["tx_hash", "log_index", "source_chain"]
-    # The snapshot fixes the numbers, which then stand in for the long event keys.
-    events = snapshot(
-        transfers.join(ids, "source_chain", "left").selectExpr(
-            "monotonically_increasing_id() AS node",
-            *origin,
-            "block_time",
-            "lower(tx_from) AS wallet",
-            "chain_id",
-            "receiver",
-            "destination_chain_id",
-        )
-    )
-    place = ["wallet", "chain_id"]
-    departures = events.filter(all_present(*place, "block_time")).select(
-        "node", *place, "block_time"
-    )
-    arrivals = events.groupBy(
-        F.col("receiver").alias("wallet"),
-        F.col("destination_chain_id").cast("bigint").alias("chain_id"),
-        F.col("block_time").alias("arrived_at"),
-    ).agg(F.min_by("node", F.struct("tx_hash", "log_index")).alias("parent"))
-    links = asof_join(
-        departures, arrivals, place, "block_time", "arrived_at", max_wait, strictly_before=True
-    ).filter("parent IS NOT NULL")
-
     origins = events.select(F.col("node").alias("root"), F.struct(*origin).alias("origin"))
-    continued = lookup(graphs.forest_roots(links), origins, ["root"], "inner")
+    continued = lookup(roots, origins, ["root"], "inner")
     return (
         events.join(continued, "node", "left")
         .withColumn("origin", F.coalesce("origin", F.struct(*origin)))
@@ -62,6 +39,60 @@ def multi_hop_journeys(
     )
 
 
+def journey_adjusted_volume(
+    valued: DataFrame, chain_ids: DataFrame, max_wait: timedelta
+) -> DataFrame:
+    """Each chain day's USD volume, split into new funds and funds that only move on."""
+    events = _numbered_events(valued, chain_ids, "block_date", "volume_usd")
+    return (
+        events.join(_predecessors(events, max_wait), "node", "left")
+        .groupBy("source_chain", "block_date")
+        .agg(
+            transfer_count(),
+            F.count("parent").alias("onward_transfer_count"),
+            total_volume_usd(),
+            F.expr("sum(volume_usd) FILTER (WHERE parent IS NULL) AS new_volume_usd"),
+            F.expr("sum(volume_usd) FILTER (WHERE parent IS NOT NULL) AS onward_volume_usd"),
+        )
+    )
+
+
+def _numbered_events(transfers: DataFrame, chain_ids: DataFrame, *kept: str) -> DataFrame:
+    """Give each event a ``node`` number, fixed by a snapshot, to stand in for its long key."""
+    ids = chain_ids.selectExpr("chain_name AS source_chain", "chain_id")
+    return snapshot(
+        transfers.join(ids, "source_chain", "left").select(
+            F.monotonically_increasing_id().alias("node"),
+            "tx_hash",
+            "log_index",
+            "block_time",
+            "source_chain",
+            "chain_id",
+            "sender",
+            "receiver",
+            "destination_chain_id",
+            *kept,
+        )
+    )
+
+
+def _predecessors(events: DataFrame, max_wait: timedelta) -> DataFrame:
+    """The ``parent`` of each ``node`` that continues one; ties go to the least event key."""
+    place = ["sender", "chain_id"]
+    departures = events.select("node", *place, "block_time").filter(
+        all_present(*place, "block_time")
+    )
+    arrivals = events.groupBy(
+        F.col("receiver").alias("sender"),
+        F.col("destination_chain_id").cast("bigint").alias("chain_id"),
+        F.col("block_time").alias("arrived_at"),
+    ).agg(F.min_by("node", F.struct("tx_hash", "log_index")).alias("parent"))
+    matched = asof_join(
+        departures, arrivals, place, "block_time", "arrived_at", max_wait, strictly_before=True
+    )
+    return matched.filter("parent IS NOT NULL").select("node", "parent")
+
+
 def wallet_clusters(transfers: DataFrame, max_neighbours: int) -> DataFrame:
     """Group wallets that pay each other, directly or not, under their least address.
 

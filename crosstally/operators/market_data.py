@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present, is_finite
@@ -60,7 +60,45 @@ def carried_prices(prices: DataFrame, max_age_days: int) -> DataFrame:
     )
 
 
-def _by_day(ticks: DataFrame):
+def price_gaps(prices: DataFrame) -> DataFrame:
+    """Each run of days that is missing between two daily prices of a token."""
+    return (
+        prices.withColumn("resumed_on", _along_series(F.lead("price_date")))
+        .selectExpr(
+            "chain",
+            "token_address",
+            "date_add(price_date, 1) AS first_missing_date",
+            "date_sub(resumed_on, 1) AS last_missing_date",
+            "datediff(resumed_on, price_date) - 1 AS missing_days",
+        )
+        .filter("missing_days > 0")
+    )
+
+
+def price_spikes(prices: DataFrame, min_factor: float) -> DataFrame:
+    """The daily prices that lie ``min_factor`` times above, or below, both of their neighbours.
+
+    A price that jumps and stays is taken for a real move. ``spike_factor`` compares a spike with
+    the nearer of the two neighbours.
+    """
+    factor = F.expr(
+        """greatest(price_usd / greatest(previous_price_usd, next_price_usd),
+                    least(previous_price_usd, next_price_usd) / price_usd)"""
+    )
+    return (
+        prices.select(
+            *PRICE_KEY,
+            "price_usd",
+            _along_series(F.lag("price_usd")).alias("previous_price_usd"),
+            _along_series(F.lead("price_usd")).alias("next_price_usd"),
+        )
+        .filter(all_present("previous_price_usd", "next_price_usd"))
+        .withColumn("spike_factor", factor)
+        .filter(F.col("spike_factor") >= min_factor)
+    )
+
+
+def _by_day(ticks: DataFrame) -> GroupedData:
     return ticks.withColumn("price_date", F.col("price_time").cast("date")).groupBy(*PRICE_KEY)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crosstally.operators import profiling, tokens
 from crosstally.operators.joins import union_all
 from crosstally.plans.ingestion import loads
-from crosstally.sources import fx_feed, price_feed, tables
+from crosstally.sources import exports, fx_feed, price_feed, tables
 from crosstally.sources.fx_feed import FallbackCalendar
-from crosstally.sources.lookups import read_lookup
+from crosstally.sources.lookups import has_lookup, read_lookup
 from crosstally.sources.scratch import snapshot
 from crosstally.sources.warehouse import Warehouse
 
@@ -89,11 +89,16 @@ def load_lookup_tables(
 ) -> DataFrame:
     """Store ``chain_native_tokens.csv`` and ``token_decimals.csv`` as tables, and list their rows.
 
-    Both files are read in full before either table is replaced, so a bad edit breaks nothing.
+    ``chain_platforms.csv`` and ``chain_ids.csv`` are stored too if they are in the folder. All
+    files are read in full before any table is replaced, so a bad edit breaks nothing.
     """
     warehouse = Warehouse.for_output(spark, warehouse_dir)
     lookups = (tables.CHAIN_NATIVE_TOKENS, tables.TOKEN_DECIMALS)
-    checked = {table: snapshot(read_lookup(spark, data_dir, table)) for table in lookups}
+    checked = {
+        table: snapshot(read_lookup(spark, data_dir, table))
+        for table in tables.LOOKUPS
+        if table in lookups or has_lookup(spark, data_dir, table)
+    }
     for table, rows in checked.items():
         warehouse.replace(table, rows)
     native, decimals = (
@@ -129,3 +134,16 @@ def replay_fx_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rates that each landed response would have loaded, fallbacks included."""
     responses = Warehouse(spark, data_dir).read(tables.FX_RESPONSES)
     return fx_feed.decode_fx_feed(responses, FallbackCalendar())
+
+
+def export_file_audit(
+    spark: SparkSession, data_dir: str, exports_dir: str | None = None
+) -> DataFrame:
+    """Count each export's loaded and rejected records, to tell which files to ask for again."""
+    lines = loads.export_lines(Warehouse(spark, data_dir), exports_dir)
+    return exports.outcomes_per_file(exports.parse_export_lines(lines))
+
+
+def price_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell outages and rate limits of the price service from tokens that it does not know."""
+    return price_feed.response_outcomes(Warehouse(spark, data_dir).read(tables.PRICE_RESPONSES))

@@ -1,30 +1,3 @@
-WITH split AS (
-    SELECT line_text, loaded_at,
-           regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS written
-    FROM transfer_csv_lines
-),
-records AS (
-    SELECT loaded_at,
-           [nullif(if(w[1] = '"', replace(w[2:-2], '""', '"'), w), '') FOR w IN written] AS f
-    FROM split
-    WHERE len(written) = 11 AND array_to_string(written, ',') = line_text
-),
-typed AS (
-    SELECT f[1] AS bridgedata, f[2] AS chain, f[3] AS contract_address,
-           try_cast(f[4] AS DATE) AS evt_block_date,
-           try_cast(f[5] AS TIMESTAMP) AS evt_block_time,
-           try_cast(f[6] AS BIGINT) AS evt_block_number,
-           try_cast(f[7] AS BIGINT) AS evt_index,
-           f[8] AS evt_tx_hash, f[9] AS evt_tx_from, f[10] AS evt_tx_to,
-           try_cast(f[11] AS BIGINT) AS evt_tx_index,
-           loaded_at, f
-    FROM records
-)
-SELECT * EXCLUDE (f)
-FROM typed
-WHERE bridgedata IS DISTINCT FROM 'bridgeData'
-  AND f[4] IS NOT DISTINCT FROM strftime(evt_block_date, '%Y-%m-%d')
-  AND f[5] IS NOT DISTINCT FROM strftime(evt_block_time, '%Y-%m-%d %H:%M:%S')
-  AND (f[6] IS NULL OR f[6] SIMILAR TO '[+-]?\d+' AND evt_block_number IS NOT NULL)
-  AND (f[7] IS NULL OR f[7] SIMILAR TO '[+-]?\d+' AND evt_index IS NOT NULL)
-  AND (f[11] IS NULL OR f[11] SIMILAR TO '[+-]?\d+' AND evt_tx_index IS NOT NULL)
+SELECT * EXCLUDE (file_name, outcome)
+FROM {{ export_records }}
+WHERE outcome = 'loaded'

@@ -16,6 +16,16 @@ def daily_token_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.with_decimals(models.daily_prices, models.token_decimals)
 
 
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the holes in each token's price history, as date ranges to fetch again."""
+    return market_data.price_gaps(Models.over(spark, data_dir).daily_prices)
+
+
+def price_spikes(spark: SparkSession, data_dir: str, min_factor: float = 3) -> DataFrame:
+    """Find one-day glitches in the prices, which misvalue all of a token's transfers that day."""
+    return market_data.price_spikes(Models.over(spark, data_dir).daily_prices, min_factor)
+
+
 def forward_fill_eur_rates(
     spark: SparkSession, data_dir: str, end: date = date(2026, 2, 15)
 ) -> DataFrame:

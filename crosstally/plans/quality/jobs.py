@@ -148,3 +148,8 @@ def suspect_token_decimals(
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late events are stored, to choose how far a refresh must look back."""
     return audits.late_arrival_profile(Models.over(spark, data_dir).raw_transfers)
+
+
+def event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell harmless repeats of an event from corrections that change figures already reported."""
+    return audits.event_revisions(Models.over(spark, data_dir).raw_transfers)

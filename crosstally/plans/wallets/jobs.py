@@ -44,6 +44,16 @@ def multi_hop_journeys(spark: SparkSession, data_dir: str, max_wait_hours: float
     )
 
 
+def journey_adjusted_volume(
+    spark: SparkSession, data_dir: str, max_wait_hours: float = 24
+) -> DataFrame:
+    """Split each chain's daily volume into new funds and funds that are only passing through."""
+    models = Models.over(spark, data_dir)
+    return fund_tracing.journey_adjusted_volume(
+        models.valued(), models.read(tables.CHAIN_IDS), timedelta(hours=max_wait_hours)
+    )
+
+
 def wallet_clusters(spark: SparkSession, data_dir: str, max_neighbours: int = 50) -> DataFrame:
     """Group addresses that pay each other into likely owners, leaving services out."""
     raw = Models.over(spark, data_dir).raw_transfers

@@ -8,10 +8,14 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and iterations repeat the same stages, so their generated code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -88,6 +88,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter("reason IS NOT NULL").select(REJECTED_LINES.columns)
 
 
+def outcomes_per_file(parsed: DataFrame) -> DataFrame:
+    """How many records of each file were loaded, or rejected for each reason."""
+    return parsed.groupBy("file_name", F.expr("coalesce(reason, 'loaded') AS outcome")).agg(
+        F.count("*").alias("line_count")
+    )
+
+
 def read_transfers(
     spark: SparkSession, path: str, schema: str | None = TRANSFER_EXPORT.schema
 ) -> DataFrame:

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.functions.csv_text import CSV_OPTIONS
+from crosstally.sources import files
 from crosstally.sources.tables import Table
 
 
+def has_lookup(spark: SparkSession, csv_dir: str, table: Table) -> bool:
+    """Whether the folder holds a CSV file for the table."""
+    return files.exists(spark, _path(csv_dir, table))
+
+
 def read_lookup(spark: SparkSession, csv_dir: str, table: Table) -> DataFrame:
     """Read ``<csv_dir>/<table name>.csv`` with the table's schema; an empty field is null.
 
@@ -13,10 +19,14 @@ def read_lookup(spark: SparkSession, csv_dir: str, table: Table) -> DataFrame:
     otherwise misvalue every transfer of a token without anyone noticing.
     """
     return spark.read.options(**CSV_OPTIONS).csv(
-        f"{csv_dir}/{table.name}.csv",
+        _path(csv_dir, table),
         table.schema,
         header=True,
         enforceSchema=False,
         multiLine=True,
         mode="FAILFAST",
     )
+
+
+def _path(csv_dir: str, table: Table) -> str:
+    return f"{csv_dir}/{table.name}.csv"

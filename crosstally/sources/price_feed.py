@@ -95,6 +95,29 @@ def price_ticks(responses: DataFrame) -> DataFrame:
     )
 
 
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Responses, tokens and price points per day of fetching, chain and ``outcome``."""
+    outcome = F.expr(
+        """CASE WHEN status IS NULL THEN 'timeout'
+                WHEN status = 404 THEN 'unknown token'
+                WHEN status = 429 THEN 'rate limited'
+                WHEN status != 200 THEN 'other error'
+                WHEN pairs IS NULL THEN 'malformed body'
+                WHEN size(pairs) = 0 THEN 'empty series'
+                ELSE 'ok' END AS outcome"""
+    )
+    successful = responses.withColumn("body", F.when(F.col("status") == 200, F.col("body")))
+    return (
+        _with_pairs(successful)
+        .groupBy(F.col("fetched_at").cast("date").alias("fetch_date"), "chain", outcome)
+        .agg(
+            F.count("*").alias("response_count"),
+            F.count_distinct(F.lower("token_address")).alias("token_count"),
+            F.zeroifnull(F.sum(F.array_size("pairs"))).alias("point_count"),
+        )
+    )
+
+
 def _with_pairs(responses: DataFrame) -> DataFrame:
     """Add a body's ``[epoch milliseconds, price]`` pairs; one bad pair spoils the whole body."""
     document = json_object(F.col("body"), "struct<prices: array<array<double>>>")
