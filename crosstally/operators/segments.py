@@ -38,7 +38,7 @@ def assign_segments(features: DataFrame, k: int) -> DataFrame:
     features, (wallet_count, *spreads) = measured_snapshot(
         features, F.struct(F.count("*"), *map(F.stddev_pop, finite))
     )
-    if not wallet_count:
+    if not any(spreads):
         return features.withColumn("segment", F.lit(0))
     points = features.withColumn("point", array_to_vector(F.array(*map(_scaled, finite, spreads))))
     # The starting centres are sampled per partition, so reruns need the same layout.

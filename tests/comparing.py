@@ -1,7 +1,9 @@
 """Comparing results as multisets of rows, and running the SQL twins."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from itertools import zip_longest
 from pathlib import Path
 
@@ -28,6 +30,13 @@ def twin_rows(data_dir: str, name: str, select: str = "SELECT * FROM result") ->
         return connection.sql(f"WITH result AS ({sql_twins.twin(name)}) {select}").fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, the one that was executed."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     with connect(data_dir) as connection:
