@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 from crosstally.catalog import Job, all_jobs
 from crosstally.plans.quality.suite import QualityError
 from crosstally.plans.running import log
+from crosstally.scratch import temporary_snapshots
 from crosstally.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -27,15 +28,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, output, shown_rows = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    try:
-        result = job(build_session(f"crosstally {job.__name__}"), **options)
-    except QualityError as error:
-        log.error("%s", error)
-        return 1
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(shown_rows, truncate=44)
+    spark = build_session(f"crosstally {job.__name__}")
+    with temporary_snapshots(spark):
+        try:
+            result = job(spark, **options)
+        except QualityError as error:
+            log.error("%s", error)
+            return 1
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(shown_rows, truncate=44)
     return 0
 
 
@@ -45,8 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        _add_options(command, job)
+        summary = description.partition("\n")[0]
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

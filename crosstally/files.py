@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths, however they are spelled, name the same place."""
     return _canonical(spark, path) == _canonical(spark, other)
@@ -48,3 +54,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(bytearray(text.encode()))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

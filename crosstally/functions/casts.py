@@ -11,6 +11,7 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = _DATE + r" \d{2}:\d{2}:[0-5]\d"
 _INTEGER = r"[+-]?\d++"
 _NUMBER = r"(?i)\s*+[+-]?(?:[\d.]++(?:e[+-]?\d++)?|inf|infinity|nan)\s*+"
+_FLAG = r"(?i)(?:true|t|yes|y|1|false|f|no|n|0)"
 
 
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
@@ -35,3 +36,8 @@ def parse_long(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """A decimal number, with or without an exponent, or a spelled-out infinity or NaN."""
     return _cast_matching(text, _NUMBER, "double")
+
+
+def parse_flag(text: Column) -> Column:
+    """``true``, ``t``, ``yes``, ``y``, ``1`` or one of their opposites, in any case."""
+    return _cast_matching(text, _FLAG, "boolean")

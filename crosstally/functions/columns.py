@@ -1,8 +1,5 @@
 """General predicates and projections."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ def all_present(*names: str) -> Column:
 
     Unlike ``dropna`` this keeps NaN and is pushed down to Parquet scans.
     """
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def is_finite(number: Column) -> Column:

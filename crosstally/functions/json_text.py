@@ -10,6 +10,8 @@ _STRICT_OPTIONS = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+# A quote after a word character ends a string, so in valid JSON a member's value follows it.
+_PLAIN_VALUE = r'":(?<=\w":) *+(?:(")[\w.-]++(")|([1-9])\d*+)'
 
 
 def json_object(text: Column, data_type: str) -> Column:
@@ -31,6 +33,14 @@ def json_object(text: Column, data_type: str) -> Column:
     return F.get(F.get(intact, 0)["content"], 0)
 
 
+def json_skeleton(text: Column) -> Column:
+    """``text`` with plain strings emptied and integers cut to one digit.
+
+    Keys, types and validity stay as they are, but documents of one layout become nearly equal.
+    """
+    return F.regexp_replace(text, _PLAIN_VALUE, '":$1$2$3')
+
+
 def json_members(text: Column) -> Column:
     """The ``name`` and ``json_type`` of an object's top-level members, in written order.
 

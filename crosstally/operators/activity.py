@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import all_present
 from crosstally.functions.dates import interval, period_number, period_start
 from crosstally.operators.staging import with_payload
-from crosstally.sources.tables import EVENT_KEY
+from crosstally.tables import EVENT_KEY
 
 _TIMED_EVENT = [*EVENT_KEY, "evt_block_time"]
 _EVENT_DATE = "date(evt_block_time) AS event_date"

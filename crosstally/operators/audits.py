@@ -12,8 +12,8 @@ from crosstally.functions.tokens import ZERO_ADDRESS
 from crosstally.operators.joins import lookup
 from crosstally.operators.median import exact_median
 from crosstally.operators.tokens import listed_decimals
-from crosstally.sources.scratch import snapshot
-from crosstally.sources.tables import EVENT_KEY
+from crosstally.scratch import snapshot
+from crosstally.tables import EVENT_KEY
 
 _TOKEN = ["source_chain", "token_address"]
 

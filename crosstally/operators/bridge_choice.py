@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
 from crosstally.operators.joins import lookup
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
 
 # Each predictor as a category. An unknown size or mood is a category like any other.
 _FEATURES = {

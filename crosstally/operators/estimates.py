@@ -10,8 +10,8 @@ from crosstally.operators.staging import with_payload
 
 _HLL_LG_REGISTERS = 14  # Standard error 0.8%.
 _THETA_LG_ENTRIES = 16  # Standard error 0.4% of a count and at most 0.002 of an overlap.
-_THETA_SHARDS = 64
-_QUANTILE_ACCURACY = 2_000  # Rank error at most 0.05%.
+_KLL_SIZE = 4_000  # Rank error below 0.1%, with a confidence of 99%.
+_MERGE_SHARDS = 256
 
 
 def active_wallets(raw: DataFrame, spans_in_days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
@@ -35,16 +35,21 @@ def active_wallets(raw: DataFrame, spans_in_days: tuple[int, ...] = (1, 7, 30))
 
 def bridge_quantiles(valued: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Quantiles of the USD transfer size per bridge and month, as ``p<n>_usd``."""
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("volume_usd", fractions, _QUANTILE_ACCURACY)
-    return (
+    sketches = (
         valued.filter("volume_usd IS NOT NULL")
-        .groupBy("bridge_name", F.trunc("block_date", "month").alias("month_start"))
+        .groupBy("bridge_name", F.trunc("block_date", "month").alias("month_start"), _shard())
         .agg(
             priced_transfer_count(),
-            *(quantiles[i].alias(f"p{percent}_usd") for i, percent in enumerate(percents)),
+            F.expr(f"kll_sketch_agg_double(volume_usd, {_KLL_SIZE}) AS sizes"),
+        )
+        .groupBy("bridge_name", "month_start")
+        .agg(
+            *sums("priced_transfer_count"),
+            F.expr(f"kll_merge_agg_double(sizes, {_KLL_SIZE}) AS sizes"),
         )
     )
+    quantiles = [f"kll_sketch_get_quantile_double(sizes, {n / 100}D) AS p{n}_usd" for n in percents]
+    return sketches.selectExpr("*", *quantiles).drop("sizes")
 
 
 def heavy_senders(raw: DataFrame, min_share: float) -> DataFrame:
@@ -55,16 +60,16 @@ def heavy_senders(raw: DataFrame, min_share: float) -> DataFrame:
     if not 0.0005 <= min_share <= 1:
         raise ValueError("min_share must lie between 0.0005 and 1")
     reported_share = 0.9 * min_share
-    frequent = F.call_function(
-        "approx_top_k",
-        F.lower("evt_tx_from"),
-        F.lit(int(2 / min_share)),  # More wallets than can reach the reported share.
-        F.lit(int(30 / min_share)),
-    )
+    tracked = int(30 / min_share)
+    listed = int(2 / min_share)  # More wallets than can reach the reported share.
+    sketch = F.expr(f"approx_top_k_accumulate(lower(evt_tx_from), {tracked}) AS senders")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(senders, {tracked}), {listed})")
     return (
         raw.filter(all_present("chain", "evt_tx_from"))
+        .groupBy("chain", _shard())
+        .agg(sketch, F.count("*").alias("chain_rows"))
         .groupBy("chain")
-        .agg(frequent.alias("frequent"), F.count("*").alias("chain_rows"))
+        .agg(frequent.alias("frequent"), *sums("chain_rows"))
         .select("chain", F.inline("frequent").alias("wallet", "estimated_rows"), "chain_rows")
         .filter(F.col("estimated_rows") >= F.col("chain_rows") * reported_share)
     )
@@ -72,12 +77,10 @@ def heavy_senders(raw: DataFrame, min_share: float) -> DataFrame:
 
 def integrator_overlap(raw: DataFrame, k: int) -> DataFrame:
     """Audience sizes and their Jaccard overlap, for each pair of the ``k`` busiest front ends."""
-    # A task's sketch is hardly smaller than its wallets, so sharding by wallet keeps the partial
-    # sketches of the largest front end from all going to one task.
     audiences = (
         with_payload(raw, "integrator")
         .select("payload.integrator", _wallet_hash().alias("wallet"))
-        .groupBy("integrator", F.pmod("wallet", _THETA_SHARDS))
+        .groupBy("integrator", _shard())
         .agg(transfer_count(), F.theta_sketch_agg("wallet", _THETA_LG_ENTRIES).alias("wallets"))
         .groupBy("integrator")
         .agg(
@@ -105,6 +108,11 @@ def integrator_overlap(raw: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _shard() -> Column:
+    """Groups tasks for a first merge, or one task would get a busy key's sketch from them all."""
+    return (F.spark_partition_id() % _MERGE_SHARDS).alias("shard")
+
+
 def _wallet_hash() -> Column:
     """Sketches skip empty text, but an empty address is a wallet like any other."""
     return F.when(all_present("evt_tx_from"), F.xxhash64(F.lower("evt_tx_from")))

@@ -19,7 +19,7 @@ from crosstally.functions.measures import sums, total_volume_usd, transfer_count
 from crosstally.operators import graphs
 from crosstally.operators.joins import lookup
 from crosstally.operators.versions import greatest_row
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from crosstally.functions.columns import all_present
 from crosstally.functions.measures import total_volume_usd, transfer_count
 from crosstally.operators import graphs
 from crosstally.operators.joins import asof_join, lookup
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
 
 
 def multi_hop_journeys(
@@ -137,9 +137,8 @@ def wallet_flow_rank(valued: DataFrame, iterations: int, damping: float) -> Data
         .groupBy(F.col("sender").alias("src"), F.col("receiver").alias("dst"))
         .agg(F.sum("volume_usd").alias("weight"))
     )
-    return graphs.page_rank(payments, iterations, damping).selectExpr(
-        "node AS wallet", "rank AS flow_rank", "in_degree AS payer_count", "out_degree AS payee_count"
-    )
+    ranks = graphs.page_rank(payments, iterations, damping)
+    return ranks.toDF("wallet", "flow_rank", "payer_count", "payee_count")
 
 
 def trace_large_transfers(valued: DataFrame, threshold_usd: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.operators.joins import lookup
-from crosstally.sources.scratch import measured_snapshot, snapshot
+from crosstally.scratch import measured_snapshot, snapshot
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

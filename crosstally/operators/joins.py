@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
 from crosstally.functions.dates import interval, period_number
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
 
 # The size of the parts into which an as-of join splits the rows of a busy key and period.
 ROWS_PER_PART = 200_000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present, is_finite
-from crosstally.sources.tables import PRICE_KEY
+from crosstally.tables import PRICE_KEY
 
 
 def daily_prices(raw_prices: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from crosstally.functions.measures import (
     total_volume_usd,
     transfer_count,
 )
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
 
 DIMENSIONS = {"chain": "source_chain", "bridge": "bridge_name", "integrator": "integrator"}
 

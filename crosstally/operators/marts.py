@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crosstally.functions import measures
 from crosstally.operators.joins import lookup
 from crosstally.operators.median import exact_median
-from crosstally.sources.tables import BRIDGE_MART, CHAIN_MART, INTEGRATOR_MART
+from crosstally.tables import BRIDGE_MART, CHAIN_MART, INTEGRATOR_MART
 
 # The columns of a fact that the marts are made from.
 MART_INPUTS = """

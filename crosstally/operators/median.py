@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.operators.joins import lookup
-from crosstally.sources.scratch import measured_snapshot
+from crosstally.scratch import measured_snapshot
 
 # Bins per doubling of the value, for each closer look. Powers of two keep every bin inside one
 # bin of the look before, and the last bins hold a few thousand different doubles at most.

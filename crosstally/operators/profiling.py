@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import once_per_row
-from crosstally.functions.json_text import json_members
+from crosstally.functions.json_text import json_members, json_skeleton
 from crosstally.functions.measures import combined_date_span, date_span, sums, transfer_count
 from crosstally.functions.tokens import ZERO_ADDRESS
 from crosstally.operators.joins import union_all
@@ -59,13 +59,13 @@ def _count_by_member(raw: DataFrame, key: str, alias: str, *columns: str) -> Dat
 def payload_field_profile(raw: DataFrame) -> DataFrame:
     """How often, and between which dates, each top-level payload key has each JSON type.
 
-    Payloads come in few shapes, so rows are counted per shape before members are listed. A key
+    Payloads come in few shapes, so rows are counted per shape and each shape parsed once. A key
     written twice counts with its last value. Unreadable payloads have the type ``invalid``.
     """
     shapes = (
-        raw.withColumn("members", once_per_row(json_members(F.col("bridgedata"))))
-        .groupBy("members")
+        raw.groupBy(json_skeleton(F.col("bridgedata")).alias("skeleton"))
         .agg(F.count("*").alias("row_count"), *date_span("evt_block_date"))
+        .withColumn("members", once_per_row(json_members(F.col("skeleton"))))
         .withColumn("names_backwards", F.reverse("members.name"))
     )
     final_members = F.expr(

@@ -49,9 +49,8 @@ def least_squares(
         **{name: f"a{i}_{y}" for i, name in enumerate(predictors)},
         "r_squared": f"1 - try_divide(a{y}_{y}, variance{y})",
     }
-    return system.selectExpr(
-        *keys, "row_count", *(f"if(solvable, {sql}, NULL) AS {name}" for name, sql in fitted.items())
-    )
+    results = [f"if(solvable, {sql}, NULL) AS {name}" for name, sql in fitted.items()]
+    return system.selectExpr(*keys, "row_count", *results)
 
 
 def _eliminate(system: DataFrame, pivot: int, size: int) -> DataFrame:

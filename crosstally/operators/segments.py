@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import is_finite
-from crosstally.sources.scratch import measured_snapshot
+from crosstally.scratch import measured_snapshot
 
 FEATURES = ("log_transfers", "log_size", "swap_share")
 

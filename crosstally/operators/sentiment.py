@@ -15,7 +15,7 @@ from crosstally.functions.measures import (
 )
 from crosstally.operators.market_data import daily_sentiment
 from crosstally.operators.regression import least_squares
-from crosstally.sources.scratch import measured_snapshot
+from crosstally.scratch import measured_snapshot
 
 
 def volume_by_sentiment(valued: DataFrame, by: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.casts import parse_double
+from crosstally.functions.casts import parse_double, parse_flag
 from crosstally.functions.columns import once_per_row
 from crosstally.functions.json_text import json_object
 from crosstally.functions.tokens import DEFAULT_DECIMALS, ZERO_ADDRESS
@@ -49,9 +49,14 @@ def unpack_transfers(raw: DataFrame, parse_once: bool = False) -> DataFrame:
     ``parse_once`` where payload columns are filtered on, or each filter parses it again.
     """
     parsed = payload(*PAYLOAD_KEYS)
+    converted = {
+        "amount_raw": parse_double(F.col("payload.minAmount")),
+        "has_source_swaps": parse_flag(F.col("payload.hasSourceSwaps")),
+        "has_destination_call": parse_flag(F.col("payload.hasDestinationCall")),
+    }
     return (
         raw.withColumn("payload", once_per_row(parsed) if parse_once else parsed)
-        .withColumn("amount_raw", parse_double(F.col("payload.minAmount")))
+        .withColumns(converted)
         .selectExpr(
             "evt_tx_hash AS tx_hash",
             "evt_index AS log_index",
@@ -63,13 +68,11 @@ def unpack_transfers(raw: DataFrame, parse_once: bool = False) -> DataFrame:
             "lower(contract_address) AS contract_address",
             "try_cast(payload.destinationChainId AS int) AS destination_chain_id",
             "lower(payload.sendingAssetId) AS sending_asset_id_raw",
-            "amount_raw",
             "payload.bridge AS bridge_name",
             "payload.integrator",
             "payload.referrer",
             "lower(payload.receiver) AS receiver",
-            "try_cast(payload.hasSourceSwaps AS boolean) AS has_source_swaps",
-            "try_cast(payload.hasDestinationCall AS boolean) AS has_destination_call",
+            *converted,
             "evt_tx_from AS tx_from",
             "evt_tx_to AS tx_to",
             "evt_tx_index AS tx_index",

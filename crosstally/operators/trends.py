@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
 from crosstally.functions.measures import transfer_count
-from crosstally.sources.scratch import measured_snapshot, snapshot
+from crosstally.scratch import measured_snapshot, snapshot
 
 _BASELINE_WEEKS = 4
 

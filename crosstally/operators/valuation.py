@@ -16,8 +16,8 @@ from crosstally.functions.tokens import amount_adjusted, volume_eur, volume_usd
 from crosstally.operators import market_data
 from crosstally.operators.joins import asof_join, lookup
 from crosstally.operators.tokens import with_decimals
-from crosstally.sources.scratch import snapshot
-from crosstally.sources.tables import ENRICHED_FACT
+from crosstally.scratch import snapshot
+from crosstally.tables import ENRICHED_FACT
 
 _TOKEN = ["source_chain", "token_address"]
 _TOKEN_DAY = [*_TOKEN, "block_date"]

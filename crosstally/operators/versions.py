@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
-from crosstally.sources.tables import EVENT_KEY, PRICE_KEY, RAW_TRANSFERS, TRANSFER_EXPORT
+from crosstally.tables import EVENT_KEY, PRICE_KEY, RAW_TRANSFERS, TRANSFER_EXPORT
 
 # The latest delivery of an event wins. Comparing all other columns next makes the choice
 # independent of the order in which rows arrive.

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.operators import profiling, tokens
 from crosstally.operators.joins import union_all
 from crosstally.plans.ingestion import loads
-from crosstally.sources import exports, fx_feed, price_feed, tables
+from crosstally.scratch import snapshot
+from crosstally.sources import exports, fx_feed, price_feed
 from crosstally.sources.fx_feed import FallbackCalendar
 from crosstally.sources.lookups import has_lookup, read_lookup
-from crosstally.sources.scratch import snapshot
 from crosstally.sources.warehouse import Warehouse
 
 

@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.functions.measures import transfer_count
 from crosstally.operators import profiling
 from crosstally.operators.tokens import distinct_tokens
 from crosstally.plans.running import log, report, run_together
-from crosstally.sources import exports, fx_feed, price_feed, sentiment_feed, tables
-from crosstally.sources.scratch import measured_snapshot
+from crosstally.scratch import measured_snapshot
+from crosstally.sources import exports, fx_feed, price_feed, sentiment_feed
 from crosstally.sources.warehouse import Warehouse
 
 SOURCES = ("transfers", "prices", "rates", "sentiment")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators import bridge_choice, farms, segments, sentiment, trends
 from crosstally.plans.models import Models
 from crosstally.plans.running import report
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
 
 
 def sentiment_effect_model(

@@ -1,22 +1,28 @@
 """The steps that store lookups, facts and marts, shared by full and incremental builds."""
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from crosstally import files, tables
 from crosstally.operators import marts
 from crosstally.plans.running import log, run_together
-from crosstally.sources import files, tables
-from crosstally.sources.tables import Table
 from crosstally.sources.warehouse import Day, Warehouse, on_dates
+from crosstally.tables import Table
 
-MARTS: dict[Table, Callable[[DataFrame], DataFrame]] = {
+MartBuilders = dict[Table, Callable[[DataFrame], DataFrame]]
+
+MARTS: MartBuilders = {
     tables.CHAIN_MART: marts.daily_volume_by_chain,
     tables.BRIDGE_MART: marts.daily_volume_by_bridge,
     tables.INTEGRATOR_MART: marts.daily_volume_by_integrator,
 }
 
+# A mart's day is a handful of rows, so a file per day only pays where days are replaced singly.
+MARTS_BY_DATE = {replace(mart, partition_by="block_date"): build for mart, build in MARTS.items()}
+
 
 def copy_lookups(source: Warehouse, warehouse: Warehouse, *lookups: Table) -> None:
     """Store the lookups that a build used with its results, unless they are read from there."""
@@ -34,14 +40,21 @@ def store_fact(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame
     return stored
 
 
-def store_marts(warehouse: Warehouse, fact: DataFrame, dates: Collection[Day] | None = None) -> None:
-    """Replace the three marts from a stored fact: in full, or only the given dates."""
+def store_marts(warehouse: Warehouse, fact: DataFrame, by_date: bool = False) -> None:
+    """Replace the three marts in full, from a stored fact."""
+    _build_together(warehouse.replace, MARTS_BY_DATE if by_date else MARTS, fact)
+
+
+def refresh_marts(warehouse: Warehouse, fact: DataFrame, dates: Collection[Day]) -> None:
+    """Replace the given dates of the three marts, which must be stored by date."""
+    touched = fact.filter(on_dates("block_date", dates))
+    _build_together(warehouse.replace_partitions, MARTS_BY_DATE, touched)
+
 
-    def store(table: Table) -> None:
-        if dates is None:
-            warehouse.replace(table, MARTS[table](fact))
-        else:
-            touched = fact.filter(on_dates("block_date", dates))
-            warehouse.replace_partitions(table, MARTS[table](touched))
+def _build_together(
+    write: Callable[[Table, DataFrame], None], builders: MartBuilders, fact: DataFrame
+) -> None:
+    def build(table: Table) -> None:
+        write(table, builders[table](fact))
 
-    run_together(warehouse.spark, *(partial(store, table) for table in MARTS))
+    run_together(fact.sparkSession, *(partial(build, table) for table in builders))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.functions import measures
 from crosstally.operators import marts, profiling, versions
 from crosstally.operators.joins import union_all
 from crosstally.plans.modelling import builds
 from crosstally.plans.models import Models
 from crosstally.plans.running import run_together
-from crosstally.sources import tables
-from crosstally.sources.tables import Table
 from crosstally.sources.warehouse import Warehouse, publish_views
+from crosstally.tables import Table
 
 
 def stage_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,15 +127,20 @@ def dedup_transfers(
 
 
 def valued_transfers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    from_merged_events: bool = False,
 ) -> DataFrame:
     """Value each event once, at one price per day and at the last published exchange rate.
 
-    The fact is stored only if ``warehouse_dir`` is given. Reports that are run on that folder
-    then read it, instead of deduplicating and valuing the raw events again.
+    The events are the deduplicated raw transfers or, with ``from_merged_events``, the table that
+    ``merge_transfer_exports`` maintains. The fact is stored only if ``warehouse_dir`` is given.
+    Reports that are run on that folder then read it instead of valuing the events again.
     """
     models = Models.over(spark, data_dir)
-    valued = models.value(models.events, eur=True, sentiment=True)
+    events = models.read(tables.TRANSFER_EVENTS) if from_merged_events else models.events
+    valued = models.value(events, eur=True, sentiment=True)
     if warehouse_dir is None:
         return valued
     return builds.store_fact(Warehouse(spark, warehouse_dir), tables.VALUED_FACT, valued)

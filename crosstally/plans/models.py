@@ -5,11 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import tables
 from crosstally.operators import market_data, staging, valuation, versions
-from crosstally.sources import tables
-from crosstally.sources.scratch import snapshot
-from crosstally.sources.tables import Table
+from crosstally.scratch import snapshot
 from crosstally.sources.warehouse import Warehouse
+from crosstally.tables import Table
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import tables
 from crosstally.operators import market_data, staging, tokens, valuation
 from crosstally.plans.models import Models
-from crosstally.sources import price_feed, tables
+from crosstally.sources import price_feed
 from crosstally.sources.warehouse import Warehouse
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.operators import profiling
 from crosstally.operators.joins import union_all
-from crosstally.sources import tables
 from crosstally.sources.warehouse import Warehouse
 
 

@@ -5,13 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.functions.columns import all_present
 from crosstally.operators import audits, checks, marts, staging
 from crosstally.operators.joins import union_all
 from crosstally.plans.modelling.builds import MARTS
 from crosstally.plans.models import Models
 from crosstally.plans.quality import suite
-from crosstally.sources import tables
 from crosstally.sources.warehouse import Warehouse
 
 
@@ -37,8 +37,8 @@ def quality_report(
 def transfer_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged transfers that lack a required value, once per missing column."""
     rules = {column: all_present(column) for column in suite.REQUIRED_COLUMNS["stg_transfers"]}
-    violations = checks.check_rules(Models.over(spark, data_dir).stg_transfers, rules, "column_name")
-    return _traceable(violations, "column_name")
+    transfers = Models.over(spark, data_dir).stg_transfers
+    return _traceable(checks.check_rules(transfers, rules, "column_name"), "column_name")
 
 
 def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

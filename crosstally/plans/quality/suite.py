@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.operators import checks
 from crosstally.operators.checks import Check, Verdict
 from crosstally.plans.models import Models
 from crosstally.plans.running import log
-from crosstally.sources import tables
-from crosstally.sources.tables import Table
 from crosstally.sources.warehouse import Warehouse
+from crosstally.tables import Table
 
 # The labels that the sentiment service documents.
 SENTIMENT_LABELS = ("Extreme Fear", "Fear", "Neutral", "Greed", "Extreme Greed")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.functions.dates import time_literal
 from crosstally.operators import market_data, valuation, versions
 from crosstally.plans.ingestion import loads
@@ -12,11 +13,11 @@ from crosstally.plans.modelling import builds
 from crosstally.plans.models import Models
 from crosstally.plans.quality import suite
 from crosstally.plans.running import log, run_together
-from crosstally.sources import exports, price_feed, tables
-from crosstally.sources.scratch import snapshot
-from crosstally.sources.tables import Table
+from crosstally.scratch import snapshot
+from crosstally.sources import exports, price_feed
 from crosstally.sources.upserts import upsert
 from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
+from crosstally.tables import Table
 
 
 def end_to_end_refresh(
@@ -125,15 +126,15 @@ def incremental_fact_refresh(
     is_new = F.col("loaded_at") >= time_literal(cutoff)
     if not warehouse.is_built(fact):
         warehouse.replace(fact, models.enrich(raw.filter(~is_new)))
-    if not all(map(warehouse.is_built, builds.MARTS)):
-        builds.store_marts(warehouse, warehouse.read(fact))
+    if not all(map(warehouse.is_built, builds.MARTS_BY_DATE)):
+        builds.store_marts(warehouse, warehouse.read(fact), by_date=True)
 
     dates = distinct_dates(raw.filter(is_new), "evt_block_date")
     log.info("rebuilding %d days that have rows loaded since %s", len(dates), cutoff)
     if dates:
         touched = raw.filter(on_dates("evt_block_date", dates))
         warehouse.replace_partitions(fact, models.enrich(touched))
-        builds.store_marts(warehouse, warehouse.read(fact), dates)
+        builds.refresh_marts(warehouse, warehouse.read(fact), dates)
     return warehouse.read(tables.CHAIN_MART).select(
         "block_date",
         "source_chain",

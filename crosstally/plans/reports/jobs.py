@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import tables
 from crosstally.operators import estimates, flows, market_share, sentiment, trends
 from crosstally.plans.models import Models
-from crosstally.sources import tables
 
 
 def chain_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import tables
 from crosstally.operators import estimates, fund_tracing, staging, wallets
 from crosstally.plans.models import Models
-from crosstally.sources import tables
 
 
 def wallet_summary(spark: SparkSession, data_dir: str) -> DataFrame:

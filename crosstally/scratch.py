@@ -7,10 +7,17 @@ be read in part, and its true size tells Spark whether it is small enough to bro
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from crosstally import files
+
+# The snapshot folders that this process has created; nothing else is ever removed.
+_created: list[str] = []
+
 
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
@@ -33,7 +40,8 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a scan of the written result."""
     spark = rows.sparkSession
     path = new_scratch_dir(spark, "snapshot")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _created.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -42,3 +50,17 @@ def measured_snapshot(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]
     observation = Observation()
     written = snapshot(rows.observe(observation, measure.alias("measure")))
     return written, observation.get["measure"]
+
+
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Remove the snapshots that the process takes during the block, once it ends.
+
+    A job's result may still read them, so write or collect it inside the block.
+    """
+    earlier = len(_created)
+    try:
+        yield
+    finally:
+        while len(_created) > earlier:
+            files.remove_folder(spark, _created.pop())

@@ -1 +1 @@
-"""Table definitions, storage, and the readers of landed exports and feed responses."""
+"""The warehouse, and the readers of landed exports, lookups and feed responses."""

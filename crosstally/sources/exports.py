@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.casts import parse_date, parse_long, parse_time
 from crosstally.functions.columns import all_present, once_per_row
 from crosstally.functions.csv_text import CSV_OPTIONS, is_csv_record
-from crosstally.sources.tables import EVENT_KEY, RAW_TRANSFERS, REJECTED_LINES, TRANSFER_EXPORT
+from crosstally.tables import EVENT_KEY, RAW_TRANSFERS, REJECTED_LINES, TRANSFER_EXPORT
 
 _HEADER = r'\A(?:bridgeData|"bridgeData")(?:,|\z)'
 _PARSERS = {"date": parse_date, "timestamp_ntz": parse_time, "bigint": parse_long}

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import files
 from crosstally.functions.csv_text import CSV_OPTIONS
-from crosstally.sources import files
-from crosstally.sources.tables import Table
+from crosstally.tables import Table
 
 
 def has_lookup(spark: SparkSession, csv_dir: str, table: Table) -> bool:

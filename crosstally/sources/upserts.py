@@ -11,10 +11,11 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crosstally.sources import files
-from crosstally.sources.tables import Table
+from crosstally import files
 from crosstally.sources.warehouse import Day, Warehouse, distinct_dates, on_dates
+from crosstally.tables import Table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Dependent = Callable[[DataFrame, Collection[Day]], None]
@@ -37,8 +38,11 @@ def upsert(
     keys = incoming.select(key).distinct()
     days = incoming.select(day)
     if day not in key:
-        # A new version may move a row to another date. Finding the old one reads keys only.
-        days = days.union(stored.join(keys, key, "left_semi").select(day))
+        # A new version may move a row to another date. Searching the whole table for the old
+        # one reads only keys and joins only their hashes; a collision rewrites a date needlessly.
+        key_hash = F.xxhash64(*key).alias("key_hash")
+        superseded = stored.select(day, key_hash).join(keys.select(key_hash), "key_hash", "semi")
+        days = days.union(superseded.select(day))
     dates = distinct_dates(days, day)
     touched = stored.filter(on_dates(day, dates))
     merged = merge(touched.join(keys, key, "left_semi"), incoming).select(table.columns)

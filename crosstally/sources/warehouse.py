@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.sources import files
-from crosstally.sources.scratch import new_scratch_dir
-from crosstally.sources.tables import Table
+from crosstally import files
+from crosstally.scratch import new_scratch_dir
+from crosstally.tables import Table
 
 Day = date | None
 
@@ -40,8 +40,12 @@ class Warehouse:
         return files.exists(self.spark, self.path(table))
 
     def is_built(self, table: Table) -> bool:
-        """Whether the last ``replace`` of the table ran to its end."""
-        return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        """Whether the last ``replace`` of the table ran to its end, in the table's layout."""
+        is_complete = files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return is_complete and not (table.partition_by and self._is_flat(table))
+
+    def _is_flat(self, table: Table) -> bool:
+        return files.any_match(self.spark, f"{self.path(table)}/*.parquet")
 
     def read(self, table: Table) -> DataFrame:
         """Scan the table with its declared schema."""
@@ -80,8 +84,8 @@ class Warehouse:
         self, table: Table, rows: DataFrame, emptied: Collection[Day] = ()
     ) -> None:
         """Replace the dates that ``rows`` fall on, and those ``emptied``; leave all others be."""
-        if table.partition_by is None:
-            raise ValueError(f"{table.name} is not partitioned")
+        if table.partition_by is None or self._is_flat(table):
+            raise ValueError(f"{table.name} is not stored by date")
         self._write(table, rows, self.path(table), "dynamic")
         for day in emptied:
             partition = f"{table.partition_by}={day.isoformat() if day else _NULL_PARTITION}"
@@ -93,19 +97,22 @@ class Warehouse:
         self._write(table, rows, f"{self.path(table)}/batch_id={batch_id:d}", "static")
 
     def _write(self, table: Table, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = self._clustered(table, rows.select(table.columns)).write
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(
+        writer = clustered(table, rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             path, mode="overwrite", partitionBy=table.partition_by
         )
 
-    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together, or every task would write a file into each."""
-        if table.partition_by is None:
-            return rows
-        if table.is_summary:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, table.partition_by)
-        # Unlike repartition, rebalance lets Spark split a busy day over many tasks.
-        return rows.hint("rebalance", table.partition_by)
+
+def clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns with each date's rows together, or every task would write to each."""
+    rows = rows.selectExpr(*table.columns)
+    if table.partition_by is None:
+        return rows
+    if table.is_summary:
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(tasks, table.partition_by)
+    # Unlike repartition, rebalance lets Spark split a busy day over many tasks.
+    return rows.hint("rebalance", table.partition_by)
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[Day]:

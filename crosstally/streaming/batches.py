@@ -11,10 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.operators import activity, marts, versions
 from crosstally.plans.models import Models
-from crosstally.sources import exports, tables
-from crosstally.sources.scratch import snapshot
+from crosstally.scratch import snapshot
+from crosstally.sources import exports
 from crosstally.sources.upserts import read_settled, rewrite_dates, upsert
 from crosstally.sources.warehouse import Day, Warehouse, distinct_dates, on_dates
 

@@ -10,9 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import tables
 from crosstally.operators.versions import greatest_row
 from crosstally.plans.models import Models
-from crosstally.sources import exports, price_feed, tables
+from crosstally.sources import exports, price_feed
 from crosstally.sources.warehouse import Warehouse
 from crosstally.streaming import batches
 from crosstally.streaming.runner import append_stream, apply_stream

@@ -5,16 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from crosstally.sources.tables import Table
-from crosstally.sources.warehouse import Warehouse
+from crosstally.sources.warehouse import Warehouse, clustered
+from crosstally.tables import Table
 
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     """Append the stream to the table through Spark's exactly-once file sink; return the table."""
-    writer = stream.writeStream.format("parquet").option("path", warehouse.path(table))
+    writer = clustered(table, stream).writeStream.format("parquet")
     if table.partition_by:
         writer = writer.partitionBy(table.partition_by)
-    return _drain(writer, warehouse, table)
+    return _drain(writer.option("path", warehouse.path(table)), warehouse, table)
 
 
 def apply_stream(

@@ -12,7 +12,7 @@ class Table:
         schema: Flat columns, in DDL.
         partition_by: The date column by which the table is laid out and replaced in part.
         key: The columns that name a row, for tables that take upserts.
-        is_summary: Partitions hold aggregated rows only, so each is written as one file.
+        is_summary: The table holds aggregated rows only, so a partition needs just one file.
     """
 
     name: str
@@ -151,7 +151,6 @@ CHAIN_MART = Table(
     transfer_count bigint, priced_transfer_count bigint, unpriced_transfer_count bigint,
     avg_volume_usd double, native_token_transfers bigint, erc20_transfers bigint,
     fear_greed_score int, fear_greed_label string""",
-    partition_by="block_date",
     is_summary=True,
 )
 BRIDGE_MART = Table(
@@ -159,7 +158,6 @@ BRIDGE_MART = Table(
     """bridge_name string, block_date date, total_volume_usd double, total_volume_eur double,
     transfer_count bigint, source_chain_count bigint, avg_volume_usd double,
     median_volume_usd double, fear_greed_score int, fear_greed_label string""",
-    partition_by="block_date",
     is_summary=True,
 )
 INTEGRATOR_MART = Table(
@@ -167,7 +165,6 @@ INTEGRATOR_MART = Table(
     """integrator string, block_date date, total_volume_usd double, total_volume_eur double,
     transfer_count bigint, chains_used bigint, bridges_used bigint, avg_volume_usd double,
     fear_greed_score int, fear_greed_label string""",
-    partition_by="block_date",
     is_summary=True,
 )
 QUALITY_REPORT = Table(

@@ -6,8 +6,8 @@ Everything is made up for the tests, including the deliberately corrupted payloa
 import json
 from datetime import date, datetime, timedelta
 
+from crosstally import tables
 from crosstally.functions.tokens import ZERO_ADDRESS
-from crosstally.sources import tables
 from tests.builders import (
     HEADER,
     LOOKUP_ROWS,
@@ -87,7 +87,7 @@ TRANSFERS = [
     ),
     # Tokens and chains that the lookups treat differently.
     *(
-        transfer(f"native on {chain}", T, chain=chain, sendingAssetId=ZERO_ADDRESS, minAmount=10**18)
+        transfer(f"coin of {chain}", T, chain=chain, sendingAssetId=ZERO_ADDRESS, minAmount=10**18)
         for chain in ("north", "south", "east", "west", "North", "north ", "")
     ),
     transfer("upper case", T, sendingAssetId=STABLE.upper(), evt_tx_from=ANN.upper()),

@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally import tables
 from crosstally.functions.tokens import ZERO_ADDRESS
-from crosstally.sources import tables
-from crosstally.sources.tables import Table
+from crosstally.tables import Table
 
 FRIDAY, SATURDAY = date(2026, 2, 6), date(2026, 2, 7)
 NOON = datetime(2026, 2, 6, 12)

@@ -6,8 +6,8 @@ from unittest import mock
 
 import pytest
 
-from crosstally.sources.tables import Table
 from crosstally.sources.warehouse import Warehouse, distinct_dates
+from crosstally.tables import Table
 
 
 @contextmanager
@@ -16,7 +16,7 @@ def crash_while_replacing(victim: Table) -> Iterator[None]:
     replace_partitions = Warehouse.replace_partitions
 
     def crashing(warehouse, table, rows, emptied=()):
-        if table != victim:
+        if table.name != victim.name:
             return replace_partitions(warehouse, table, rows, emptied)
         dates = distinct_dates(rows, table.partition_by)
         replace_partitions(warehouse, table, rows.limit(0), emptied=dates)

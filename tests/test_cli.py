@@ -5,9 +5,8 @@ from unittest import mock
 
 import pytest
 
-from crosstally import cli
-from crosstally.sources import tables
-from crosstally.sources.scratch import new_scratch_dir
+from crosstally import cli, files, tables
+from crosstally.scratch import new_scratch_dir, snapshot, temporary_snapshots
 from tests.builders import land_all, transfer
 from tests.comparing import assert_same_rows
 
@@ -22,7 +21,8 @@ def test_options_have_the_types_of_the_job_parameters():
     def parse(command):
         return cli.build_parser().parse_args([*command.split(), "--data-dir", "here"])
 
-    assert parse("incremental_fact_refresh --cutoff 2026-02-01T06").cutoff == datetime(2026, 2, 1, 6)
+    refresh = parse("incremental_fact_refresh --cutoff 2026-02-01T06")
+    assert refresh.cutoff == datetime(2026, 2, 1, 6)
     assert parse("ingest_all_sources --sources rates prices").sources == ["rates", "prices"]
     assert parse("stream_latest_prices --files-per-batch 3").files_per_batch == 3
     assert parse("quality_report").strict is False
@@ -41,6 +41,14 @@ def test_failed_data_tests_set_the_exit_code(main, data_dir):
     assert main(f"quality_report --data-dir {data_dir} --strict") == 1
 
 
+def test_only_the_snapshots_of_the_block_are_removed(spark):
+    (before,) = snapshot(spark.range(1, numPartitions=1)).inputFiles()
+    with temporary_snapshots(spark):
+        (during,) = snapshot(spark.range(1, numPartitions=1)).inputFiles()
+    assert files.exists(spark, before)
+    assert not files.exists(spark, during)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.sparkContext.master = "yarn"

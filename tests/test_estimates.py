@@ -4,10 +4,10 @@ import math
 
 import pytest
 
+from crosstally import tables
 from crosstally.operators import estimates
 from crosstally.plans.reports.jobs import approx_bridge_quantiles
 from crosstally.plans.wallets import jobs
-from crosstally.sources import tables
 from tests.builders import FRIDAY, frame, transfer
 from tests.comparing import assert_same_rows, connect, twin_rows
 
@@ -55,7 +55,8 @@ def test_active_wallets(spark, folder):
 def test_heavy_senders(spark, folder):
     counts = query(
         folder,
-        """SELECT chain, lower(evt_tx_from), count(*) AS n, sum(n) OVER (PARTITION BY chain) AS total
+        """SELECT chain, lower(evt_tx_from), count(*) AS n,
+                  sum(n) OVER (PARTITION BY chain) AS total
            FROM raw_transfers WHERE chain IS NOT NULL AND evt_tx_from IS NOT NULL
            GROUP BY 1, 2 QUALIFY n >= 0.005 * total""",
     )

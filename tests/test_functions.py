@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from datetime import date, datetime, timedelta
 
@@ -40,6 +41,7 @@ def apply(spark, function, values, data_type="string"):
             {"1e3": 1000.0, " -.5 ": -0.5, "9" * 45: 1e45, "Infinity": float("inf")},
             ["12f", "1d", "0x1p3", "1.2.3", ".", "n/a"],
         ),
+        (casts.parse_flag, {"TRUE": True, "y": True, "No": False, "0": False}, [" true", "2"]),
     ],
 )
 def test_casts_accept_only_the_documented_format(spark, parse, good, bad):
@@ -81,6 +83,28 @@ def test_json_members_have_the_type_they_are_written_in(spark):
     }
 
 
+def test_damaged_documents_and_their_skeletons_read_as_the_standard_library_reads_them(spark):
+    chance = random.Random(0)
+    whole = r'{"a":"0x1f","b\\":120, "c": "x y","d":{"e":"f\":1"},"g":[true,-1.5],"a":null}'
+    texts = []
+    for _ in range(3_000):
+        characters = list(whole)
+        for _ in range(chance.randrange(1, 3)):
+            characters[chance.randrange(len(whole))] = chance.choice(["", *'"\\:,{}[] 01a'])
+        texts.append("".join(characters))
+    names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+
+    def members(text):
+        try:
+            return {key: names.get(type(v), "number") for key, v in json.loads(text).items()}
+        except ValueError:
+            return None
+
+    for prepare in (lambda text: text, json_text.json_skeleton):
+        found = apply(spark, json_text.json_members, apply(spark, prepare, texts))
+        assert [pairs and dict(pairs) for pairs in found] == list(map(members, texts))
+
+
 def test_csv_documents_split_as_the_standard_library_wrote_them(spark):
     chance = random.Random(1)
     records = [
@@ -104,12 +128,11 @@ def test_a_broken_csv_line_does_not_swallow_the_next(spark):
 def test_time_arithmetic_ignores_the_session_zone(spark):
     # The test session's clocks skip this hour.
     moment = datetime(2026, 3, 8, 2, 40, 0, 123_000)
-    millis = (moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-    times = apply(
-        spark, lambda n: dates.from_epoch(n, timedelta(milliseconds=1)), [millis, -1, 2**62], "bigint"
-    )
+    millisecond, hour = timedelta(milliseconds=1), timedelta(hours=1)
+    counts = [(moment - datetime(1970, 1, 1)) // millisecond, -1, 2**62]
+    times = apply(spark, lambda count: dates.from_epoch(count, millisecond), counts, "bigint")
     assert times == [moment, datetime(1969, 12, 31, 23, 59, 59, 999_000), None]
-    hours = apply(spark, lambda t: dates.period_start(t, timedelta(hours=1)), times, "timestamp_ntz")
+    hours = apply(spark, lambda time: dates.period_start(time, hour), times, "timestamp_ntz")
     assert hours == [datetime(2026, 3, 8, 2), datetime(1969, 12, 31, 23), None]
 
 

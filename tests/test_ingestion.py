@@ -11,9 +11,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from crosstally import tables
 from crosstally.functions.tokens import ZERO_ADDRESS
 from crosstally.plans.ingestion import jobs
-from crosstally.sources import exports, fx_feed, tables
+from crosstally.sources import exports, fx_feed
 from tests.builders import (
     FRIDAY,
     HEADER,

@@ -60,9 +60,10 @@ def test_asof_join_equals_a_search_through_all_points(spark, strictly_before, ro
         ]
         return max(candidates, default=(None, None))
 
+    point_rows = [(*place, value) for place, value in points.items()]
     joined = asof_join(
         frame(spark, "key string, at timestamp_ntz", rows),
-        frame(spark, "key string, since timestamp_ntz, value int", [(*k, v) for k, v in points.items()]),
+        frame(spark, "key string, since timestamp_ntz, value int", point_rows),
         ["key"],
         "at",
         "since",

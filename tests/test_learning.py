@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.operators import bridge_choice, farms, segments, trends
 from crosstally.plans.learning import jobs
 from crosstally.plans.modelling.jobs import valued_transfers
 from crosstally.plans.models import Models
-from crosstally.sources import tables
 from tests.builders import NOON, frame, land_all
 from tests.comparing import assert_same_rows, twin_rows
 
@@ -61,13 +61,12 @@ def test_the_forecast_keeps_up_with_its_baseline_without_seeing_the_week(spark,
     def count(chain, days_after_start):
         return counts.get((chain, start + timedelta(days_after_start)), 0)
 
+    def baseline(chain, days_after_start):
+        return sum(count(chain, days_after_start - 7 * weeks) for weeks in (1, 2, 3, 4)) / 4
+
     assert_same_rows(
         forecast.drop("predicted_count"),
-        [
-            (c, start + timedelta(n), count(c, n), sum(count(c, n - 7 * w) for w in range(1, 5)) / 4)
-            for c in chains
-            for n in range(7)
-        ],
+        [(c, start + timedelta(n), count(c, n), baseline(c, n)) for c in chains for n in range(7)],
     )
     past = Models.over(spark, sample_dir).events.filter(F.col("evt_block_date") < start)
     blind = trends.forecast_chain_activity(past, start)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from crosstally import tables
 from crosstally.functions.tokens import ZERO_ADDRESS
 from crosstally.operators import marts, profiling, staging
 from crosstally.operators.checks import Verdict
@@ -12,7 +13,6 @@ from crosstally.plans.models import Models
 from crosstally.plans.quality.jobs import quality_report
 from crosstally.plans.quality.suite import QualityError
 from crosstally.plans.reports.jobs import volume_by_sentiment
-from crosstally.sources import tables
 from tests.builders import (
     FRIDAY,
     LOOKUP_ROWS,
@@ -90,7 +90,8 @@ def test_a_warehouse_built_in_place_answers_sql_and_passes_its_tests(spark, case
     report = quality_report(spark, case_dir, strict=True)
     assert Verdict.of(report) == Verdict(passes=39, warnings=1, errors=0)
     assert_same_rows(
-        report.filter("failures > 0"), [("fct_transfers_enriched", "volume_usd", "not_null", 2, "WARN")]
+        report.filter("failures > 0"),
+        [("fct_transfers_enriched", "volume_usd", "not_null", 2, "WARN")],
     )
 
 

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally import tables
 from crosstally.catalog import all_jobs
 from crosstally.plans.models import Models
-from crosstally.sources import exports, tables
+from crosstally.sources import exports
 from crosstally.sources.warehouse import on_dates
 from tests.builders import FRIDAY, SATURDAY, frame
 from tests.comparing import plan_of
@@ -15,7 +16,9 @@ from tests.comparing import plan_of
 
 @pytest.fixture
 def models(spark, sample_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"}
+    )
     return Models.over(spark, sample_dir)
 
 

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from crosstally import tables
 from crosstally.plans.modelling.builds import MARTS
+from crosstally.plans.modelling.jobs import build_warehouse, valued_transfers
 from crosstally.plans.refresh import jobs
-from crosstally.sources import tables
 from crosstally.sql_twins import twin
 from tests.awkward_inputs import AWKWARD_TABLES
 from tests.builders import (
@@ -62,6 +63,14 @@ def test_a_merge_moves_corrected_events_and_recovers_from_a_crash(spark, data_di
     assert_same_rows(quarantined, [(lines[-1], "incomplete event key")])
 
 
+def test_merged_events_can_be_valued(spark, data_dir):
+    lines = landed_lines(csv_line(transfer("new")))
+    land_all(data_dir, {tables.RAW_TRANSFERS: [transfer("old")], tables.TRANSFER_CSV_LINES: lines})
+    jobs.merge_transfer_exports(spark, data_dir, data_dir)
+    valued = valued_transfers(spark, data_dir, from_merged_events=True)
+    assert_same_rows(valued.select("tx_hash", "amount_adjusted"), [("old", 100.0), ("new", 100.0)])
+
+
 def test_a_price_upsert_keeps_history_through_a_crash_and_a_repeat(spark, data_dir, warehouse):
     history = [("north", STABLE, STABLE, day, 1.0) for day in (FRIDAY - DAY, FRIDAY)]
     ticks = [(NOON, 2.0), (NOON.replace(hour=13), 4.0), (NOON + DAY, 5.0)]
@@ -107,6 +116,17 @@ def test_a_restarted_refresh_equals_a_full_build(spark, data_dir, warehouse, vic
         assert_matches_sql(warehouse.read(mart), twin(mart.name.removeprefix("agg_")), data_dir)
 
 
+def test_a_refresh_takes_over_from_a_full_build(spark, data_dir, warehouse):
+    land_all(data_dir, {tables.RAW_TRANSFERS: [transfer("a"), transfer("b", NOON - DAY)]})
+    build_warehouse(spark, data_dir, warehouse.root)
+    land(data_dir, tables.RAW_TRANSFERS, [transfer("late", loaded_at=NOON + DAY)])
+    summary = jobs.incremental_fact_refresh(spark, data_dir, warehouse.root, cutoff=NOON + DAY)
+    assert_same_rows(
+        summary.select("block_date", "transfer_count", "was_rebuilt"),
+        [(FRIDAY - DAY, 1, False), (FRIDAY, 2, True)],
+    )
+
+
 def test_the_full_run_stores_every_table_and_can_be_repeated(spark, data_dir, warehouse):
     land_all(data_dir, AWKWARD_TABLES)
     first = jobs.end_to_end_refresh(spark, data_dir, warehouse.root).collect()

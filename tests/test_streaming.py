@@ -6,21 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from crosstally.sources import tables
+from crosstally import tables
 from crosstally.sql_twins import twin
 from crosstally.streaming import batches, jobs
 from tests.awkward_inputs import AWKWARD_TABLES
-from tests.builders import (
-    FRIDAY,
-    HEADER,
-    NOON,
-    STABLE,
-    csv_line,
-    frame,
-    land,
-    land_all,
-    transfer,
-)
+from tests.builders import FRIDAY, HEADER, NOON, STABLE, csv_line, frame, land, land_all, transfer
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import crash_while_replacing
 
