@@ -4,7 +4,7 @@
 helpers use intervals instead, so results are the same in every session.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ _EPOCH = datetime(1970, 1, 1)
 
 def time_literal(moment: datetime) -> Column:
     """A zoneless timestamp constant; ``lit`` would apply the local time zone."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 

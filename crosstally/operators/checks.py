@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
 from crosstally.functions.dates import seconds_between, time_literal
-from crosstally.operators.joins import lookup, union_all
+from crosstally.operators.joins import union_all
 
 AcceptedValues = Sequence[str] | DataFrame
 
@@ -38,7 +38,7 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: AcceptedValues
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The child rows whose column names no row of the parent."""
     known = parent.select(F.col(key).alias(column))
-    return lookup(child.filter(all_present(column)), known, [column], "left_anti")
+    return child.filter(all_present(column)).join(known, column, "left_anti").select(child.columns)
 
 
 def check_expression(rows: DataFrame, rule: Column) -> DataFrame:

@@ -92,29 +92,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes, so an iteration only has to store the inflows and observe their sum.
     """
     edges = snapshot(edges)
-    # Iterating on numbers instead of names makes every shuffle several times smaller.
-    nodes, node_count = measured_snapshot(
-        edges.selectExpr("stack(2, src, weight, dst, double(NULL)) AS (node, out_weight)")
-        .groupBy("node")
-        .agg(
-            F.expr("count_if(out_weight IS NULL) AS in_degree"),
-            F.count("out_weight").alias("out_degree"),
-            F.sum("out_weight").alias("out_weight"),
-        )
-        .withColumn("id", F.monotonically_increasing_id()),
-        F.count("*"),
-    )
-    edges = lookup(edges, nodes.selectExpr("node AS src", "id", "out_weight"), ["src"])
-    edges = lookup(edges, nodes.selectExpr("node AS dst", "id AS target"), ["dst"])
-    shares = snapshot(edges.selectExpr("id", "target", "weight / out_weight AS share"))
+    nodes, node_count = measured_snapshot(_numbered_nodes(edges), F.count("*"))
+    shares = snapshot(_edge_shares(edges, nodes))
+    condensed = snapshot(_condense(shares))
 
     even_share = 1 / max(node_count, 1)
     inflows = nodes.selectExpr("id", "0D AS inflow").limit(0)
     passed_on = F.zeroifnull("inflow") * damping
     rank = passed_on + even_share
-    for _ in range(iterations):
+    for remaining in reversed(range(iterations)):
         inflows, total_inflow = measured_snapshot(
-            lookup(shares, inflows, ["id"])
+            lookup(condensed if remaining else shares, inflows, ["id"])
             .groupBy(F.col("target").alias("id"))
             .agg(F.sum(rank * F.col("share")).alias("inflow")),
             F.sum("inflow"),
@@ -126,6 +114,40 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
 
 
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Degrees, and an ``id`` that makes every later shuffle several times smaller than names."""
+    return (
+        edges.selectExpr("stack(2, src, weight, dst, double(NULL)) AS (node, out_weight)")
+        .groupBy("node")
+        .agg(
+            F.expr("count_if(out_weight IS NULL) AS in_degree"),
+            F.count("out_weight").alias("out_degree"),
+            F.sum("out_weight").alias("out_weight"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _edge_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its rank that the node ``id`` passes to the node ``target``."""
+    sources = nodes.selectExpr("node AS src", "id", "out_weight", "in_degree > 0 AS is_fed")
+    targets = nodes.selectExpr("node AS dst", "id AS target", "out_degree > 0 AS leads_on")
+    return lookup(lookup(edges, sources, ["src"]), targets, ["dst"]).selectExpr(
+        "id", "target", "weight / out_weight AS share", "is_fed", "leads_on"
+    )
+
+
+def _condense(shares: DataFrame) -> DataFrame:
+    """Merge all nodes without incoming edges into one, and likewise all without outgoing ones.
+
+    The former have equal ranks, and of the latter only the total matters before the last
+    iteration. In a payment graph they are most of the nodes.
+    """
+    return shares.groupBy(
+        F.expr("if(is_fed, id, NULL) AS id"), F.expr("if(leads_on, target, NULL) AS target")
+    ).agg(F.sum("share").alias("share"))
+
+
 def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """When each ``node`` is first reached from the seeds, along edges in strict time order.
 

@@ -34,6 +34,9 @@ def lookup(
     table that was just grouped by its key does not. Joining on a hash of the keys as well gives
     each side a shuffle of its own, and a cheap leading sort key.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unequal := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"the keys {unequal} differ in type, so their hashes would not match")
     renamed = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
     conditions = [f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"]

@@ -36,7 +36,7 @@ def least_squares(
             F.count("*").alias("row_count"),
             F.expr(f"count(*) >= {min_rows:d} AS solvable"),
             *(F.expr(f"avg(v{i}) AS mean{i}") for i in (*x, y)),
-            *(F.expr(f"var_pop(v{i}) AS variance{i}") for i in (*x, y)),
+            *(_variance(f"v{i}").alias(f"variance{i}") for i in (*x, y)),
             *(F.expr(f"covar_pop(v{i}, v{j}) AS a{i}_{j}") for i in (*x, y) for j in (*x, y)),
         )
     )
@@ -53,6 +53,11 @@ def least_squares(
     return system.selectExpr(*keys, "row_count", *results)
 
 
+def _variance(column: str) -> Column:
+    """Null for a constant, whose variance need not come out as exactly zero across tasks."""
+    return F.expr(f"if(min({column}) < max({column}), var_pop({column}), NULL)")
+
+
 def _eliminate(system: DataFrame, pivot: int, size: int) -> DataFrame:
     """One Gauss-Jordan step on the covariance matrix, held in the columns ``a<row>_<column>``."""
     diagonal = f"a{pivot}_{pivot}"

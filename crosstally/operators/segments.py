@@ -14,6 +14,7 @@ FEATURES = ("log_transfers", "log_size", "swap_share")
 
 _WALLETS_PER_TASK = 100_000
 _SEEDS = range(8)
+_NOISE = 1e-12  # A feature that varies by less is constant but for floating-point error.
 
 
 def wallet_features(valued: DataFrame, min_volume_usd: float) -> DataFrame:
@@ -38,6 +39,7 @@ def assign_segments(features: DataFrame, k: int) -> DataFrame:
     features, (wallet_count, *spreads) = measured_snapshot(
         features, F.struct(F.count("*"), *map(F.stddev_pop, finite))
     )
+    spreads = [spread if spread and spread > _NOISE else None for spread in spreads]
     if not any(spreads):
         return features.withColumn("segment", F.lit(0))
     points = features.withColumn("point", array_to_vector(F.array(*map(_scaled, finite, spreads))))

@@ -34,7 +34,9 @@ def end_to_end_refresh(
     ``strict`` they raise ``QualityError`` after everything is stored.
     """
     landed, warehouse = Warehouse(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
-    lookups = [table for table in tables.LOOKUPS if landed.exists(table)]
+    lookups = [tables.CHAIN_NATIVE_TOKENS, tables.CHAIN_PLATFORMS, tables.TOKEN_DECIMALS]
+    if landed.exists(tables.CHAIN_IDS):
+        lookups.append(tables.CHAIN_IDS)
     run_together(
         spark,
         loads.Loader(landed, warehouse, exports_dir).run,

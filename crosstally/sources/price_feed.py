@@ -65,6 +65,11 @@ def raw_prices(answered: DataFrame) -> DataFrame:
     )
 
 
+def decode_price_feed(responses: DataFrame) -> DataFrame:
+    """The raw price rows of all successful responses, whether or not a transfer needs them."""
+    return raw_prices(_with_pairs(responses.filter("status = 200")))
+
+
 def skipped_tokens(answered: DataFrame) -> DataFrame:
     """The requests that end without prices, with the reason and the address it applies to."""
     was_requested = F.col("skip_reason").isNull()

@@ -32,6 +32,8 @@ def test_accepted_values(rows):
 def test_relationship(spark, rows):
     parent = frame(spark, "id string", [("a",), ("a",), (None,)])
     assert_same_rows(checks.check_relationship(rows, "name", parent, "id"), [("b", None)])
+    wider_keys = spark.range(1, 4)
+    assert_same_rows(checks.check_relationship(rows, "amount", wider_keys, "id"), [("a", -2)])
 
 
 def test_expression(rows):

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from crosstally import tables
 from crosstally.functions.tokens import ZERO_ADDRESS
 from crosstally.plans.ingestion import jobs
-from crosstally.sources import exports, fx_feed
+from crosstally.sources import exports, fx_feed, price_feed
 from tests.builders import (
     FRIDAY,
     HEADER,
@@ -123,6 +123,13 @@ def test_every_token_ends_with_prices_or_a_reason(spark, data_dir, warehouse):
     )
 
 
+def test_decoding_the_whole_price_feed_keeps_overlaps_and_skips_failures(spark):
+    responses = [price_response(number, [(NOON, 1.0)]) for number in (1, 2)]
+    responses += [price_response(3, "{}"), price_response(4, [(NOON, 9.0)], status=404)]
+    decoded = price_feed.decode_price_feed(frame(spark, tables.PRICE_RESPONSES, responses))
+    assert_same_rows(decoded, [("north", STABLE, STABLE, FRIDAY, 1.0)] * 2)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "old_row"),
     [

@@ -21,6 +21,11 @@ def test_lookup_matches_nulls_only_on_request(spark):
     assert_same_rows(lookup(rows, table, ["key"], match_nulls=True), [*common, (None, 3)])
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="differ in type"):
+        lookup(frame(spark, "id int", [(1,)]), spark.range(2), ["id"])
+
+
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
     configure(
         {

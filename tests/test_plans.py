@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from crosstally import tables
 from crosstally.catalog import all_jobs
+from crosstally.operators import marts
 from crosstally.plans.models import Models
 from crosstally.sources import exports
 from crosstally.sources.warehouse import on_dates
-from tests.builders import FRIDAY, SATURDAY, frame
+from tests.builders import FRIDAY, SATURDAY, address, frame, land, land_all, transfer
 from tests.comparing import plan_of
 
 
@@ -49,6 +50,30 @@ def test_only_calendars_are_broadcast_regardless_of_their_size(models, configure
     assert sorted(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == ["block_date", "rate_date"]
 
 
+def test_both_facts_split_a_hot_token_when_prices_are_too_large_to_broadcast(
+    spark, data_dir, configure
+):
+    tokens = [address(number) for number in range(3_000)]
+    land_all(data_dir, {tables.RAW_TOKEN_PRICES: [("north", t, t, FRIDAY, 1.0) for t in tokens]})
+    for part in range(4):
+        hot = [transfer(f"{part}-{number}", usd=number) for number in range(2_000)]
+        land(data_dir, tables.RAW_TRANSFERS, hot)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "5k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "5k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    models = Models.over(spark, data_dir)
+    for fact in (models.enriched(), models.valued(eur=True, sentiment=True)):
+        mart = marts.daily_volume_by_chain(fact)
+        assert [row.transfer_count for row in mart.collect()] == [8_000]
+        assert re.search(r"skew=true\) \[xxhash64\(source_chain", plan_of(mart))
+
+
 def test_the_largest_transfers_are_cut_before_the_shuffle(spark, sample_dir):
     plan = plan_of(all_jobs()["largest_transfers"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -57,7 +57,7 @@ def test_least_squares_equals_numpy_and_refuses_ambiguous_fits(spark):
     rows += [("constant predictor", 0.1, b, response) for (_, b), response in zip(x, y)]
     rows += [("constant response", a, b, 0.1) for a, b in x]
     fits = least_squares(
-        frame(spark, "name string, a double, b double, y double", rows),
+        frame(spark, "name string, a double, b double, y double", rows).repartition(7),
         ["name"],
         F.col("y"),
         {"slope_a": F.col("a"), "slope_b": F.col("b")},
