@@ -178,3 +178,29 @@ def event_revisions(raw: DataFrame) -> DataFrame:
         )
         .filter("delivery_count > 1")
     )
+
+
+def reused_transaction_ids(transfers: DataFrame) -> DataFrame:
+    """The payload ids that more than one of the ``transfers``, which are distinct events, carry."""
+    return (
+        transfers.filter("transaction_id IS NOT NULL")
+        .groupBy("transaction_id")
+        .agg(F.count("*").alias("event_count"), *date_span("block_date"))
+        .filter("event_count > 1")
+    )
+
+
+def name_variants(transfers: DataFrame) -> DataFrame:
+    """Chain, bridge and integrator names that differ from a commoner one only in case or padding.
+
+    Names are compared exactly everywhere, so each variant takes rows away from its usual spelling.
+    """
+    spellings = Window.partitionBy("column_name", F.lower(F.trim("name")))
+    usual = F.first("name").over(spellings.orderBy(F.desc("transfer_count"), "name"))
+    return (
+        transfers.unpivot([], ["source_chain", "bridge_name", "integrator"], "column_name", "name")
+        .groupBy("column_name", "name")
+        .agg(transfer_count())
+        .withColumn("usual_name", usual)
+        .filter("name != usual_name")
+    )

@@ -57,6 +57,38 @@ def journey_adjusted_volume(
     )
 
 
+def return_transfers(valued: DataFrame, chain_ids: DataFrame, max_wait: timedelta) -> DataFrame:
+    """The transfers that undo an earlier one: same two wallets and chains, opposite direction.
+
+    Each is matched with the latest such outbound transfer, at most ``max_wait`` before it.
+    """
+    crossings = _numbered_events(valued, chain_ids, "volume_usd").filter(
+        "chain_id != destination_chain_id"
+    )
+    way = ["sender", "receiver", "chain_id", "destination_chain_id"]
+    ways_back = crossings.groupBy(
+        F.col("receiver").alias("sender"),
+        F.col("sender").alias("receiver"),
+        F.col("destination_chain_id").alias("chain_id"),
+        F.col("chain_id").alias("destination_chain_id"),
+        F.col("block_time").alias("outbound_time"),
+    ).agg(F.min(F.struct("tx_hash", "log_index", "volume_usd")).alias("outbound"))
+    matched = asof_join(
+        crossings, ways_back, way, "block_time", "outbound_time", max_wait, strictly_before=True
+    )
+    return matched.filter("outbound IS NOT NULL").selectExpr(
+        "tx_hash",
+        "log_index",
+        "block_time",
+        "sender",
+        "volume_usd",
+        "outbound.tx_hash AS outbound_tx_hash",
+        "outbound.log_index AS outbound_log_index",
+        "outbound_time",
+        "outbound.volume_usd AS outbound_volume_usd",
+    )
+
+
 def _numbered_events(transfers: DataFrame, chain_ids: DataFrame, *kept: str) -> DataFrame:
     """Give each event a ``node`` number, fixed by a snapshot, to stand in for its long key."""
     ids = chain_ids.selectExpr("chain_name AS source_chain", "chain_id")
@@ -70,7 +102,7 @@ def _numbered_events(transfers: DataFrame, chain_ids: DataFrame, *kept: str) ->
             "chain_id",
             "sender",
             "receiver",
-            "destination_chain_id",
+            F.col("destination_chain_id").cast("bigint"),
             *kept,
         )
     )
@@ -84,7 +116,7 @@ def _predecessors(events: DataFrame, max_wait: timedelta) -> DataFrame:
     )
     arrivals = events.groupBy(
         F.col("receiver").alias("sender"),
-        F.col("destination_chain_id").cast("bigint").alias("chain_id"),
+        F.col("destination_chain_id").alias("chain_id"),
         F.col("block_time").alias("arrived_at"),
     ).agg(F.min_by("node", F.struct("tx_hash", "log_index")).alias("parent"))
     matched = asof_join(

@@ -73,10 +73,14 @@ def ingest_all_sources(
     warehouse_dir: str | None = None,
     exports_dir: str | None = None,
     sources: tuple[str, ...] = loads.SOURCES,
+    fallback_start: date = FallbackCalendar.start,
+    fallback_end: date = FallbackCalendar.end,
+    fallback_rate: float = FallbackCalendar.eur_usd_rate,
 ) -> DataFrame:
     """Run the four raw loads, or some of them, and audit the rows and dates of each table."""
     warehouse = Warehouse.for_output(spark, warehouse_dir)
-    loads.Loader(Warehouse(spark, data_dir), warehouse, exports_dir).run(sources)
+    fallback = FallbackCalendar(fallback_start, fallback_end, fallback_rate)
+    loads.Loader(Warehouse(spark, data_dir), warehouse, exports_dir, fallback).run(sources)
     return union_all(
         profiling.date_coverage(warehouse.read_or_empty(table), date_column).selectExpr(
             f"'{table.name}' AS table_name", "total_rows AS row_count", "earliest", "latest"

@@ -153,3 +153,15 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell harmless repeats of an event from corrections that change figures already reported."""
     return audits.event_revisions(Models.over(spark, data_dir).raw_transfers)
+
+
+def reused_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transfer ids that several events claim, which breaks matching with partners."""
+    events = Models.over(spark, data_dir).events
+    return audits.reused_transaction_ids(staging.unpack_transfers(events, parse_once=True))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the odd spellings that split a chain, bridge or front end over several mart rows."""
+    raw = Models.over(spark, data_dir).raw_transfers
+    return audits.name_variants(staging.unpack_transfers(raw, parse_once=True))

@@ -1,6 +1,6 @@
 """Jobs that bring a warehouse up to date. Each can be repeated, or restarted after a stop."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from crosstally.plans.quality import suite
 from crosstally.plans.running import log, run_together
 from crosstally.scratch import snapshot
 from crosstally.sources import exports, price_feed
+from crosstally.sources.fx_feed import FallbackCalendar
 from crosstally.sources.upserts import upsert
 from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
 from crosstally.tables import Table
@@ -26,6 +27,9 @@ def end_to_end_refresh(
     warehouse_dir: str | None = None,
     exports_dir: str | None = None,
     strict: bool = False,
+    fallback_start: date = FallbackCalendar.start,
+    fallback_end: date = FallbackCalendar.end,
+    fallback_rate: float = FallbackCalendar.eur_usd_rate,
 ) -> DataFrame:
     """Go from landed exports and responses to tested marts, and return the chain mart.
 
@@ -37,9 +41,10 @@ def end_to_end_refresh(
     lookups = [tables.CHAIN_NATIVE_TOKENS, tables.CHAIN_PLATFORMS, tables.TOKEN_DECIMALS]
     if landed.exists(tables.CHAIN_IDS):
         lookups.append(tables.CHAIN_IDS)
+    fallback = FallbackCalendar(fallback_start, fallback_end, fallback_rate)
     run_together(
         spark,
-        loads.Loader(landed, warehouse, exports_dir).run,
+        loads.Loader(landed, warehouse, exports_dir, fallback).run,
         lambda: builds.copy_lookups(landed, warehouse, *lookups),
     )
     # A feed that has never been loaded leaves the transfers unvalued; it does not end the run.

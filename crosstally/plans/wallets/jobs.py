@@ -54,6 +54,14 @@ def journey_adjusted_volume(
     )
 
 
+def return_transfers(spark: SparkSession, data_dir: str, max_wait_hours: float = 24) -> DataFrame:
+    """Find funds that are bridged out and straight back, which adds volume but moves nothing."""
+    models = Models.over(spark, data_dir)
+    return fund_tracing.return_transfers(
+        models.valued(), models.read(tables.CHAIN_IDS), timedelta(hours=max_wait_hours)
+    )
+
+
 def wallet_clusters(spark: SparkSession, data_dir: str, max_neighbours: int = 50) -> DataFrame:
     """Group addresses that pay each other into likely owners, leaving services out."""
     raw = Models.over(spark, data_dir).raw_transfers

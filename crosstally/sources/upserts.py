@@ -1,6 +1,6 @@
 """Restartable upserts into date-partitioned Parquet tables.
 
-Only the dates that an upsert touches are rewritten. Overwriting them is not atomic, and their
+Only the dates on which a row changes are rewritten. Overwriting them is not atomic, and their
 new rows depend on the old ones, so those rows are staged next to the table first. A run that
 stops while copying them in leaves a note, and the next one completes the copy before it reads.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally import files
+from crosstally.scratch import snapshot
 from crosstally.sources.warehouse import Day, Warehouse, distinct_dates, on_dates
 from crosstally.tables import Table
 
@@ -32,47 +33,52 @@ def upsert(
 
     ``merge`` takes the stored rows that share a key with incoming ones, and the incoming rows.
     It returns one row per key, and must change nothing when given its own result again.
+
+    ``update_dependent`` gets the changed dates and all their new rows before any old row is gone.
+    A table derived from this one is therefore never left behind by a run that stops in between.
     """
     stored = read_settled(warehouse, table)
     key, day = list(table.key), table.partition_by
-    keys = incoming.select(key).distinct()
-    days = incoming.select(day)
-    if day not in key:
-        # A new version may move a row to another date. Searching the whole table for the old
-        # one reads only keys and joins only their hashes; a collision rewrites a date needlessly.
-        key_hash = F.xxhash64(*key).alias("key_hash")
-        superseded = stored.select(day, key_hash).join(keys.select(key_hash), "key_hash", "semi")
-        days = days.union(superseded.select(day))
-    dates = distinct_dates(days, day)
-    touched = stored.filter(on_dates(day, dates))
-    merged = merge(touched.join(keys, key, "left_semi"), incoming).select(table.columns)
-    rows = touched.join(keys, key, "left_anti").unionByName(merged)
-    rewrite_dates(warehouse, table, rows, dates, update_dependent)
+    if warehouse.exists(table):
+        current = snapshot(_rows_with_keys(stored, table, incoming.select(key).distinct()))
+        changed = snapshot(merge(current, incoming).select(table.columns).subtract(current))
+        superseded = current.join(changed, key, "left_semi")
+        dates = distinct_dates(changed.select(day).union(superseded.select(day)), day)
+    else:
+        changed = snapshot(merge(stored, incoming).select(table.columns))
+        dates = distinct_dates(changed, day)
+    if not dates:
+        return
+    rows = stored.filter(on_dates(day, dates)).join(changed, key, "left_anti").unionByName(changed)
+    if update_dependent:
+        update_dependent(rows, dates)
+    rewrite_dates(warehouse, table, rows, dates)
+
+
+def _rows_with_keys(stored: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
+    """Look up stored rows by key, reading whole rows only on the dates that have a match."""
+    day, matches = table.partition_by, keys
+    if day not in table.key:
+        # The row may be on any date. The search reads only keys and joins only their hashes.
+        key_hash = F.xxhash64(*table.key).alias("key_hash")
+        matches = stored.select(day, key_hash).join(keys.select(key_hash), "key_hash", "left_semi")
+    candidates = stored.filter(on_dates(day, distinct_dates(matches, day)))
+    return candidates.join(keys, list(table.key), "left_semi").select(table.columns)
 
 
 def rewrite_dates(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    dates: Collection[Day],
-    update_dependent: Dependent | None = None,
+    warehouse: Warehouse, table: Table, rows: DataFrame, dates: Collection[Day]
 ) -> None:
-    """Make ``rows``, which may derive from ``read_settled``, the whole content of ``dates``.
-
-    ``update_dependent`` gets the new rows and the dates before any old row is gone. A table
-    derived from this one is therefore never left behind by a run that stops in between.
-    """
+    """Make ``rows``, which may derive from ``read_settled``, the whole content of ``dates``."""
+    _complete_rewrite(warehouse, table)
+    if not warehouse.exists(table):
+        warehouse.replace(table, rows)
+        return
+    warehouse.replace(_staging(table), rows)
+    filled = distinct_dates(warehouse.read(_staging(table)), table.partition_by)
+    note = json.dumps({"emptied": list(set(dates) - set(filled))}, default=date.isoformat)
+    files.write_text(warehouse.spark, _note_path(warehouse, table), note)
     _complete_rewrite(warehouse, table)
-    is_new = not warehouse.exists(table)
-    destination = table if is_new else _staging(table)
-    warehouse.replace(destination, rows)
-    if update_dependent:
-        update_dependent(warehouse.read(destination), dates)
-    if not is_new:
-        filled = distinct_dates(warehouse.read(destination), table.partition_by)
-        note = json.dumps({"emptied": list(set(dates) - set(filled))}, default=date.isoformat)
-        files.write_text(warehouse.spark, _note_path(warehouse, table), note)
-        _complete_rewrite(warehouse, table)
 
 
 def read_settled(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -103,6 +103,7 @@ TRANSFERS = [
     _hop("hop 2", T + DAY + 30 * MINUTE, CAL, CAL),
     _hop("hop 3", T + DAY + HOUR, CAL, ANN, destinationChainId=2),
     _hop("wrong chain", T + DAY + 90 * MINUTE + SECOND, CAL, None, chain="south"),
+    _hop("back again", T + DAY + 2 * HOUR, ANN, CAL, chain="south"),
     _hop("nobody", T, "", ANN),
 ]
 

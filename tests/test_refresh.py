@@ -57,7 +57,9 @@ def test_a_merge_moves_corrected_events_and_recovers_from_a_crash(spark, data_di
         ("new", FRIDAY, "inserted"),
     ]
     assert_same_rows(merge(), expected)
+    merged_files = files_of(warehouse, FRIDAY)
     assert_same_rows(merge(), expected)
+    assert files_of(warehouse, FRIDAY) == merged_files
     assert untouched and files_of(warehouse, FRIDAY - 9 * DAY) == untouched
     quarantined = warehouse.read(tables.UNMERGED_LINES).select("line_text", "reason")
     assert_same_rows(quarantined, [(lines[-1], "incomplete event key")])
