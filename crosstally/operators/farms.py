@@ -142,7 +142,7 @@ def _members(visits: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> Dat
 
 def _score_groups(members: DataFrame, visits: DataFrame) -> DataFrame:
     """The evidence against each campaign, from its members' visits alone."""
-    # Quartiles, because one token with wrong decimals would swamp a standard deviation.
+    # Quartiles and a median, because one token with wrong decimals would swamp any mean.
     quartiles = F.percentile_approx(F.expr("ln(total_volume_usd / transfer_count)"), [0.25, 0.75])
     waves = (
         lookup(visits, members.select("wallet", "campaign"), ["wallet", "campaign"], "left_semi")
@@ -156,7 +156,7 @@ def _score_groups(members: DataFrame, visits: DataFrame) -> DataFrame:
             F.count("*").alias("wave_count"),
             F.min("started_at").alias("first_wave_at"),
             F.max("started_at").alias("last_wave_at"),
-            F.expr("exp(-avg(size_spread)) AS size_similarity"),
+            F.expr("exp(-percentile_approx(size_spread, 0.5)) AS size_similarity"),
         )
     )
     score = "attendance * (1 - pow(2, 1 - wave_count)) * (1 + coalesce(size_similarity, 0)) / 2"

@@ -1,5 +1,7 @@
 """Staging: one cleaned and typed model per raw table. Repeats and gaps are left as they are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,14 @@ def with_payload(raw: DataFrame, *keys: str) -> DataFrame:
     return raw.withColumn("payload", once_per_row(payload(*keys)))
 
 
-def unpack_transfers(raw: DataFrame, parse_once: bool = False) -> DataFrame:
+def unpack_transfers(
+    raw: DataFrame, parse_once: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Rename an event's envelope and turn its payload into typed columns; bad values are null.
 
     By default a query that uses no payload column does not read the payload at all. Set
-    ``parse_once`` where payload columns are filtered on, or each filter parses it again.
+    ``parse_once`` where payload columns are filtered on, or each filter parses it again. The
+    columns in ``keep`` are passed through.
     """
     parsed = payload(*PAYLOAD_KEYS)
     converted = {
@@ -76,12 +81,13 @@ def unpack_transfers(raw: DataFrame, parse_once: bool = False) -> DataFrame:
             "evt_tx_from AS tx_from",
             "evt_tx_to AS tx_to",
             "evt_tx_index AS tx_index",
+            *keep,
         )
     )
 
 
 def stage_transfers(
-    raw: DataFrame, native_tokens: DataFrame, parse_once: bool = False
+    raw: DataFrame, native_tokens: DataFrame, parse_once: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Unpack the events and name native coins by their wrapped token, which has a price.
 
@@ -91,11 +97,11 @@ def stage_transfers(
     wrapped = native_tokens.selectExpr("chain_name AS source_chain", "wrapped_native_token_address")
     stand_in = F.when(F.col("is_native_token"), F.col("wrapped_native_token_address"))
     return (
-        unpack_transfers(raw, parse_once)
+        unpack_transfers(raw, parse_once, keep)
         .join(wrapped, "source_chain", "left")
         .withColumn("is_native_token", F.col("sending_asset_id_raw").eqNullSafe(ZERO_ADDRESS))
         .withColumn("sending_asset_id", F.coalesce(stand_in, "sending_asset_id_raw"))
-        .select(STAGED_TRANSFER_COLUMNS)
+        .selectExpr(*STAGED_TRANSFER_COLUMNS, *keep)
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
@@ -34,6 +34,16 @@ def keyless_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~all_present(*EVENT_KEY))
 
 
+def outdated_versions(logged: DataFrame) -> DataFrame:
+    """All but the newest version of each event, in a log with one per event and ``batch_id``.
+
+    Of equal versions the one that was logged first stands.
+    """
+    newest_first = [*map(F.desc, _EVENT_PRECEDENCE), "batch_id"]
+    rank = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(*newest_first))
+    return logged.withColumn("rank", rank).filter("rank > 1").drop("rank")
+
+
 def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The newest version of each stored or incoming event, with its ``change_type``.
 

@@ -1,5 +1,6 @@
 """The models that jobs build on, defined over the tables of one folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -107,16 +108,22 @@ class Models:
         selected = self.enriched().select(*columns)
         return selected if self.store.is_built(tables.ENRICHED_FACT) else snapshot(selected)
 
-    def value(self, events: DataFrame, eur: bool = False, sentiment: bool = False) -> DataFrame:
+    def value(
+        self,
+        events: DataFrame,
+        eur: bool = False,
+        sentiment: bool = False,
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
         """Value the given events in USD, and join the other two feeds only on request."""
-        staged = staging.stage_transfers(events, self.native_tokens, parse_once=True)
+        staged = staging.stage_transfers(events, self.native_tokens, parse_once=True, keep=keep)
         valued = valuation.value_in_usd(staged, self.daily_prices, self.token_decimals)
         if eur:
             valued = valuation.with_eur(valued, self.read(tables.RAW_EUR_RATES))
         if sentiment:
             valued = valuation.with_sentiment(valued, self.read(tables.RAW_FEAR_GREED))
-        available = set(valued.columns)
-        return valued.select([name for name in tables.VALUED_FACT.columns if name in available])
+        present = [name for name in tables.VALUED_FACT.columns if name in valued.columns]
+        return valued.selectExpr(*present, *keep)
 
     def valued(self, eur: bool = False, sentiment: bool = False) -> DataFrame:
         """The valued fact, each event once, with at least the requested parts."""

@@ -19,51 +19,39 @@ from crosstally.sources.warehouse import Day, Warehouse, distinct_dates, on_date
 from crosstally.tables import Table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
-Dependent = Callable[[DataFrame, Collection[Day]], None]
 
 
-def upsert(
-    warehouse: Warehouse,
-    table: Table,
-    incoming: DataFrame,
-    merge: Merge,
-    update_dependent: Dependent | None = None,
-) -> None:
+def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, merge: Merge) -> None:
     """Merge ``incoming``, which is read several times and should be stored, into the table.
 
     ``merge`` takes the stored rows that share a key with incoming ones, and the incoming rows.
     It returns one row per key, and must change nothing when given its own result again.
-
-    ``update_dependent`` gets the changed dates and all their new rows before any old row is gone.
-    A table derived from this one is therefore never left behind by a run that stops in between.
     """
     stored = read_settled(warehouse, table)
     key, day = list(table.key), table.partition_by
     if warehouse.exists(table):
-        current = snapshot(_rows_with_keys(stored, table, incoming.select(key).distinct()))
+        current = snapshot(matching_rows(stored, table, incoming))
         changed = snapshot(merge(current, incoming).select(table.columns).subtract(current))
         superseded = current.join(changed, key, "left_semi")
         dates = distinct_dates(changed.select(day).union(superseded.select(day)), day)
     else:
         changed = snapshot(merge(stored, incoming).select(table.columns))
         dates = distinct_dates(changed, day)
-    if not dates:
-        return
-    rows = stored.filter(on_dates(day, dates)).join(changed, key, "left_anti").unionByName(changed)
-    if update_dependent:
-        update_dependent(rows, dates)
-    rewrite_dates(warehouse, table, rows, dates)
+    if dates:
+        unchanged = stored.filter(on_dates(day, dates)).join(changed, key, "left_anti")
+        rewrite_dates(warehouse, table, unchanged.unionByName(changed), dates)
 
 
-def _rows_with_keys(stored: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
-    """Look up stored rows by key, reading whole rows only on the dates that have a match."""
+def matching_rows(stored: DataFrame, table: Table, incoming: DataFrame) -> DataFrame:
+    """The stored rows with an incoming key. Whole rows are read only on dates that have one."""
+    keys = incoming.select(*table.key).distinct()
     day, matches = table.partition_by, keys
     if day not in table.key:
         # The row may be on any date. The search reads only keys and joins only their hashes.
         key_hash = F.xxhash64(*table.key).alias("key_hash")
         matches = stored.select(day, key_hash).join(keys.select(key_hash), "key_hash", "left_semi")
     candidates = stored.filter(on_dates(day, distinct_dates(matches, day)))
-    return candidates.join(keys, list(table.key), "left_semi").select(table.columns)
+    return candidates.join(keys, list(table.key), "left_semi").select(stored.columns)
 
 
 def rewrite_dates(

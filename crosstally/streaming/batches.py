@@ -2,10 +2,9 @@
 
 No row may be dropped for being late, so no watermark could ever free state that is kept per event.
 That state therefore lives in date-partitioned tables instead of executor memory, and a batch
-rewrites only the dates that it touches. Every function here can safely be repeated.
+works only on the dates that it touches. Every function here can safely be repeated.
 """
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,8 @@ from crosstally.operators import activity, marts, versions
 from crosstally.plans.models import Models
 from crosstally.scratch import snapshot
 from crosstally.sources import exports
-from crosstally.sources.upserts import read_settled, rewrite_dates, upsert
-from crosstally.sources.warehouse import Day, Warehouse, distinct_dates, on_dates
+from crosstally.sources.upserts import matching_rows, read_settled, rewrite_dates, upsert
+from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
 
 
 def merge_export_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
@@ -27,22 +26,46 @@ def merge_export_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) ->
     upsert(warehouse, tables.STREAMED_EVENTS, snapshot(exports.loaded_rows(parsed)), _newest)
 
 
-def recount_chain_volume(warehouse: Warehouse, models: Models, raw: DataFrame, _: int) -> None:
-    """Upsert the events, and recompute the mart for each date that gains or loses one.
-
-    Subtracting a withdrawn version from a running sum would be cheaper, but one absurd amount
-    that is later corrected would then wipe out all the other digits of that sum.
-    """
-
-    def update_mart(events: DataFrame, dates: Collection[Day]) -> None:
-        totals = marts.volume_totals(models.value(events, eur=True), "source_chain", "block_date")
-        rewrite_dates(warehouse, tables.LIVE_CHAIN_VOLUME, totals, dates)
+def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return versions.newest_events(stored.unionByName(incoming))
 
-    upsert(warehouse, tables.COUNTED_EVENTS, raw, _newest, update_mart)
 
+def recount_chain_volume(
+    warehouse: Warehouse, models: Models, raw: DataFrame, batch_id: int
+) -> None:
+    """Log the events with their volumes, and total again each date that gains or loses one.
 
-def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return versions.newest_events(stored.unionByName(incoming))
+    An event is valued and written once; a version that loses to another is only noted as
+    withdrawn. Subtracting it from a running sum would be cheaper still, but one absurd amount
+    that is later corrected would then wipe out all the other digits of that sum.
+    """
+    key, day = list(tables.EVENT_KEY), "evt_block_date"
+    events = snapshot(versions.newest_events(raw))
+    outdated = snapshot(_versions_outdated_by(warehouse, events, batch_id))
+    valued = models.value(events.withColumn("version", F.struct("*")), eur=True, keep=["version"])
+    with_volumes = valued.select("version.*", "volume_usd", "volume_eur")
+    warehouse.write_batch(tables.EVENT_VERSIONS, with_volumes, batch_id)
+    warehouse.write_batch(tables.WITHDRAWN_VERSIONS, outdated, batch_id)
+
+    dates = distinct_dates(events.select(day).union(outdated.select(day)), day)
+    logged = warehouse.read_batches(tables.EVENT_VERSIONS).filter(on_dates(day, dates))
+    withdrawn = warehouse.read(tables.WITHDRAWN_VERSIONS).filter(on_dates(day, dates))
+    standing = logged.withColumnsRenamed(
+        {"batch_id": "version_batch_id", "chain": "source_chain", day: "block_date"}
+    ).join(withdrawn, [*key, "version_batch_id"], "left_anti")
+    totals = marts.volume_totals(standing, "source_chain", "block_date")
+    rewrite_dates(warehouse, tables.LIVE_CHAIN_VOLUME, totals, dates)
+
+
+def _versions_outdated_by(warehouse: Warehouse, events: DataFrame, batch_id: int) -> DataFrame:
+    """The losers, on either side, where the batch's events meet versions logged earlier."""
+    earlier = warehouse.read_batches(tables.EVENT_VERSIONS).filter(F.col("batch_id") < batch_id)
+    rivals = snapshot(matching_rows(earlier, tables.EVENT_VERSIONS, events))
+    challengers = events.join(rivals, list(tables.EVENT_KEY), "left_semi")
+    contest = challengers.withColumn("batch_id", F.lit(batch_id)).unionByName(
+        rivals, allowMissingColumns=True
+    )
+    return versions.outdated_versions(contest).withColumnRenamed("batch_id", "version_batch_id")
 
 
 def recount_bridge_hours(

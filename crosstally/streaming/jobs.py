@@ -2,7 +2,8 @@
 
 Each reads the files that have landed since its last run on the same ``warehouse_dir``, at most
 ``files_per_batch`` at a time, then stops and returns its table. The result depends neither on the
-order of arrival nor on batch boundaries or restarts.
+order of arrival nor on batch boundaries or restarts. Input tables must only ever gain files: one
+that is replaced looks like a second delivery of all its rows.
 """
 
 from datetime import timedelta

@@ -177,7 +177,15 @@ QUALITY_REPORT = Table(
 STREAMED_EVENTS = replace(TRANSFER_EVENTS, name="streamed_events", schema=RAW_TRANSFERS.schema)
 STREAM_REJECTED_LINES = replace(REJECTED_LINES, name="stream_rejected_lines")
 STREAMED_FACT = replace(ENRICHED_FACT, name="fct_transfers_streamed")
-COUNTED_EVENTS = replace(STREAMED_EVENTS, name="counted_events")
+EVENT_VERSIONS = replace(
+    TRANSFER_EVENTS,
+    name="event_versions",
+    schema=f"{RAW_TRANSFERS.schema}, volume_usd double, volume_eur double",
+)
+WITHDRAWN_VERSIONS = Table(
+    "withdrawn_versions",
+    "evt_tx_hash string, evt_index bigint, evt_block_date date, version_batch_id bigint",
+)
 LIVE_CHAIN_VOLUME = Table(
     "live_daily_volume_by_chain",
     """source_chain string, block_date date, transfer_count bigint, priced_transfer_count bigint,

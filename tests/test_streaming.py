@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -28,7 +29,6 @@ def land_in_parts(data_dir, source):
     ("job", "source", "victim"),
     [
         (jobs.stream_transfer_exports, tables.TRANSFER_CSV_LINES, tables.STREAMED_EVENTS),
-        (jobs.stream_daily_chain_volume, tables.RAW_TRANSFERS, tables.COUNTED_EVENTS),
         (jobs.stream_daily_chain_volume, tables.RAW_TRANSFERS, tables.LIVE_CHAIN_VOLUME),
         (jobs.stream_hourly_bridge_activity, tables.RAW_TRANSFERS, tables.HOURLY_BRIDGE_ACTIVITY),
         (jobs.stream_latest_prices, tables.PRICE_RESPONSES, tables.LATEST_PRICES),
@@ -67,6 +67,21 @@ def test_a_correction_withdraws_an_absurd_amount_and_an_emptied_day(spark, data_
     assert_same_rows(mart, [("north", FRIDAY, 3, 3, 5.0, None)])
 
 
+def test_versions_of_an_event_may_arrive_in_any_order(spark, data_dir, warehouse):
+    deliveries = {
+        "old": {"at": NOON - DAY, "loaded_at": NOON},
+        "new": {"usd": 7, "loaded_at": NOON + DAY},
+        "lesser tie": {"usd": 5, "loaded_at": NOON + DAY},
+    }
+    orders = list(product(deliveries, repeat=3))
+    land_all(data_dir, {tables.RAW_TOKEN_PRICES: [("north", STABLE, STABLE, FRIDAY, 1.0)]})
+    for turn in range(3):
+        rows = [transfer(str(order), **deliveries[order[turn]]) for order in orders]
+        land(data_dir, tables.RAW_TRANSFERS, rows)
+    mart = jobs.stream_daily_chain_volume(spark, data_dir, warehouse.root, files_per_batch=1)
+    assert_matches_sql(mart, twin("stream_daily_chain_volume"), data_dir)
+
+
 def test_a_late_action_unites_sessions_across_midnight_even_if_replayed(spark, warehouse):
     midnight = NOON.replace(hour=0)
 
