@@ -28,10 +28,17 @@ def folder(request, sample_dir, tmp_path_factory):
     if request.param == "sample":
         return sample_dir
     path = str(tmp_path_factory.mktemp("crowd"))
-    query(path, f"COPY ({_CROWD}) TO '{path}/raw_transfers.parquet'")
+    query(path, f"COPY ({_CROWD}) TO '{path}/raw_transfers.parquet' (ROW_GROUP_SIZE 50000)")
     return path
 
 
+@pytest.fixture(autouse=True)
+def more_tasks_than_shards(configure, monkeypatch):
+    """As on a cluster, both levels then have several sketches to merge."""
+    configure({"spark.sql.files.maxPartitionBytes": "500k"})
+    monkeypatch.setattr(estimates, "_MERGE_SHARDS", 3)
+
+
 def query(folder, statement):
     with connect(folder) as connection:
         return connection.execute(statement).fetchall()
