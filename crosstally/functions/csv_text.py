@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # Spark's default escape character is the backslash, which is ordinary text in this dialect.
 CSV_OPTIONS = {"escape": '"'}
 
-# Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+# A quoted field is a run of quoted pieces, because a doubled quote ends one and starts the next.
+# Atomic groups keep matching linear, and off the stack, on fields of any length.
+_FIELD = r'(?>(?>"[^"]*")++|[^",\r\n]*)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 

@@ -11,7 +11,7 @@ _STRICT_OPTIONS = {
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 # A quote after a word character ends a string, so in valid JSON a member's value follows it.
-_PLAIN_VALUE = r'":(?<=\w":) *+(?:(")[\w.-]++(")|([1-9])\d*+)'
+_PLAIN_VALUE = r'":(?<=\w":) *(?:(")[\w.-]+(")|([1-9])\d*)'
 
 
 def json_object(text: Column, data_type: str) -> Column:

@@ -54,10 +54,10 @@ class Loader:
     def transfers(self) -> None:
         """Store the readable export lines and quarantine the others."""
         warehouse = self.warehouse
-        parsed = exports.parse_export_lines(export_lines(self.landed, self.exports_dir))
+        loaded, rejected = exports.split_export_lines(export_lines(self.landed, self.exports_dir))
 
         def store() -> None:
-            warehouse.replace(tables.RAW_TRANSFERS, exports.loaded_rows(parsed))
+            warehouse.replace(tables.RAW_TRANSFERS, loaded)
             counts = (
                 warehouse.read(tables.RAW_TRANSFERS)
                 .rollup("chain")
@@ -66,8 +66,7 @@ class Loader:
             report("transfers loaded", counts.orderBy(F.desc("transfer_count")))
 
         def quarantine() -> None:
-            warehouse.replace(tables.REJECTED_LINES, exports.rejected_lines(parsed))
-            rejected = warehouse.read(tables.REJECTED_LINES)
+            warehouse.replace(tables.REJECTED_LINES, rejected)
             report("lines rejected", rejected.groupBy("reason").count())
 
         run_together(warehouse.spark, store, quarantine)

@@ -78,11 +78,10 @@ def merge_transfer_exports(
     """
     models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
     lines = loads.export_lines(models.store, exports_dir)
-    parsed = exports.parse_export_lines(lines, require_key=True)
+    incoming, rejected = exports.split_export_lines(lines, require_key=True)
     if not warehouse.is_built(tables.TRANSFER_EVENTS):
         _store_starting_rows(warehouse, tables.TRANSFER_EVENTS, models.events)
-    warehouse.replace(tables.UNMERGED_LINES, exports.rejected_lines(parsed))
-    incoming = snapshot(exports.loaded_rows(parsed))
+    warehouse.replace(tables.UNMERGED_LINES, rejected)
     upsert(warehouse, tables.TRANSFER_EVENTS, incoming, versions.merge_events)
     return warehouse.read(tables.TRANSFER_EVENTS)
 

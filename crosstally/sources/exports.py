@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.casts import parse_date, parse_long, parse_time
 from crosstally.functions.columns import all_present, once_per_row
 from crosstally.functions.csv_text import CSV_OPTIONS, is_csv_record
+from crosstally.scratch import snapshot
 from crosstally.tables import EVENT_KEY, RAW_TRANSFERS, REJECTED_LINES, TRANSFER_EXPORT
 
 _HEADER = r'\A(?:bridgeData|"bridgeData")(?:,|\z)'
@@ -41,8 +42,7 @@ def _as_landed_lines(text: DataFrame) -> DataFrame:
 def parse_export_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
     """Add the typed export columns to each line, and the ``reason`` if it must be rejected.
 
-    Empty lines and headers are dropped. Split the result with ``loaded_rows`` and
-    ``rejected_lines``. With ``require_key``, a line must also name its event in full.
+    Empty lines and headers are dropped. With ``require_key``, a line must also name its event.
     """
     line = F.col("line_text")
     as_text = ", ".join(f"{name} string" for name in TRANSFER_EXPORT.columns)
@@ -78,14 +78,18 @@ def _rejection_reason(require_key: bool) -> Column:
     return reason
 
 
-def loaded_rows(parsed: DataFrame) -> DataFrame:
-    """The accepted lines, as rows of the raw transfer table."""
-    return parsed.filter("reason IS NULL").select(RAW_TRANSFERS.columns)
+def split_export_lines(lines: DataFrame, require_key: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines as raw transfers, and the rejected ones with their file and reason.
 
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected lines as they landed, with their file and the reason."""
-    return parsed.filter("reason IS NOT NULL").select(REJECTED_LINES.columns)
+    Both are read from one snapshot, so the exports are scanned and parsed only once.
+    """
+    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed = parse_export_lines(lines, require_key).withColumn("line_text", text_if_rejected)
+    stored = snapshot(parsed)
+    return (
+        stored.filter("reason IS NULL").select(RAW_TRANSFERS.columns),
+        stored.filter("reason IS NOT NULL").select(REJECTED_LINES.columns),
+    )
 
 
 def outcomes_per_file(parsed: DataFrame) -> DataFrame:

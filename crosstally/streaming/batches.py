@@ -21,9 +21,9 @@ from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
 
 def merge_export_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Quarantine the lines that are unreadable or name no event, and upsert the others."""
-    parsed = exports.parse_export_lines(lines, require_key=True)
-    warehouse.write_batch(tables.STREAM_REJECTED_LINES, exports.rejected_lines(parsed), batch_id)
-    upsert(warehouse, tables.STREAMED_EVENTS, snapshot(exports.loaded_rows(parsed)), _newest)
+    incoming, rejected = exports.split_export_lines(lines, require_key=True)
+    warehouse.write_batch(tables.STREAM_REJECTED_LINES, rejected, batch_id)
+    upsert(warehouse, tables.STREAMED_EVENTS, incoming, _newest)
 
 
 def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:

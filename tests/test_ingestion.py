@@ -48,7 +48,7 @@ def test_any_text_survives_an_export_line(spark):
         for number, (first, second) in enumerate(zip(texts, reversed(texts)))
     ]
     lines = frame(spark, tables.TRANSFER_CSV_LINES, landed_lines(*map(csv_line, rows)))
-    loaded = exports.loaded_rows(exports.parse_export_lines(lines))
+    loaded, _ = exports.split_export_lines(lines)
     assert_same_rows(loaded, frame(spark, tables.RAW_TRANSFERS, rows))
 
 

@@ -34,7 +34,7 @@ def test_payloads_and_export_lines_are_parsed_once(models):
     assert plan_of(filtered).count("from_json") == 1
     assert plan_of(models.enriched()).count("from_json") == 1
     parsed = exports.parse_export_lines(models.read(tables.TRANSFER_CSV_LINES))
-    assert plan_of(exports.loaded_rows(parsed)).count("from_csv") == 1
+    assert plan_of(parsed.filter("reason IS NULL")).count("from_csv") == 1
 
 
 def test_copies_of_an_event_are_reduced_before_the_only_shuffle(models):
