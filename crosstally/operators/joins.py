@@ -62,7 +62,8 @@ def asof_join(
 
     Rows and points are sorted together and the last point is carried down, so no row is ever
     paired with more than one point. The sort is per key and period of ``max_age``; a point
-    serves its own period and the next.
+    serves its own period and the next. A task thus sorts about ``rows_per_part`` rows of a busy
+    key with its points of two periods, which at times of whole seconds are bounded as well.
     """
     point_columns = [name for name in points.columns if name not in keys]
     own_period = period_number(F.col(point_time), max_age)

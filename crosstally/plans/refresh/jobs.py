@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally import tables
@@ -16,7 +16,7 @@ from crosstally.plans.running import log, run_together
 from crosstally.scratch import snapshot
 from crosstally.sources import exports, price_feed
 from crosstally.sources.fx_feed import FallbackCalendar
-from crosstally.sources.upserts import upsert
+from crosstally.sources.upserts import take_incoming, upsert
 from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
 from crosstally.tables import Table
 
@@ -149,3 +149,28 @@ def incremental_fact_refresh(
         "total_volume_eur",
         on_dates("block_date", dates).eqNullSafe(True).alias("was_rebuilt"),
     )
+
+
+def incremental_valued_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: datetime = datetime(2026, 1, 25),
+) -> DataFrame:
+    """Bring the stored valued fact up to date by valuing only the rows loaded since ``cutoff``.
+
+    Such a row is newer than every version behind the stored fact, so it simply replaces its
+    event, even on another date. Other events keep their volumes, whatever prices have landed
+    since. A fact that is not there yet is first built from the older rows.
+    """
+    models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
+    is_new = F.col("loaded_at") >= time_literal(cutoff)
+
+    def valued(loaded: Column) -> DataFrame:
+        events = versions.newest_events(models.raw_transfers.filter(loaded))
+        return models.value(events, eur=True, sentiment=True)
+
+    if not warehouse.is_built(tables.VALUED_FACT):
+        warehouse.replace(tables.VALUED_FACT, valued(~is_new))
+    upsert(warehouse, tables.VALUED_FACT, snapshot(valued(is_new)), take_incoming)
+    return warehouse.read(tables.VALUED_FACT)

@@ -42,6 +42,11 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, merge: Merge
         rewrite_dates(warehouse, table, unchanged.unionByName(changed), dates)
 
 
+def take_incoming(_: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The merge for incoming rows that are unique per key and always newer than stored ones."""
+    return incoming
+
+
 def matching_rows(stored: DataFrame, table: Table, incoming: DataFrame) -> DataFrame:
     """The stored rows with an incoming key. Whole rows are read only on dates that have one."""
     keys = incoming.select(*table.key).distinct()
@@ -88,4 +93,5 @@ def _staging(table: Table) -> Table:
 
 
 def _note_path(warehouse: Warehouse, table: Table) -> str:
-    return f"{warehouse.root}/staging/{table.name}.pending.json"
+    """Readers skip the note, and replacing the table in full takes it away with the old rows."""
+    return f"{warehouse.path(table)}/_pending.json"

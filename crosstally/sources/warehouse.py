@@ -122,7 +122,8 @@ def distinct_dates(rows: DataFrame, column: str) -> list[Day]:
 
 def on_dates(column: str, dates: Collection[Day]) -> Column:
     """A filter that prunes partitions and row groups. ``None`` selects rows without a date."""
-    listed = F.col(column).isin([day for day in dates if day is not None])
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
+    listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
     return listed | F.col(column).isNull() if None in dates else listed
 
 

@@ -15,7 +15,13 @@ from crosstally.operators import activity, marts, versions
 from crosstally.plans.models import Models
 from crosstally.scratch import snapshot
 from crosstally.sources import exports
-from crosstally.sources.upserts import matching_rows, read_settled, rewrite_dates, upsert
+from crosstally.sources.upserts import (
+    matching_rows,
+    read_settled,
+    rewrite_dates,
+    take_incoming,
+    upsert,
+)
 from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
 
 
@@ -85,7 +91,7 @@ def recount_bridge_hours(
 def store_latest_prices(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
     """Overwrite the stored price of each token whose running latest price was updated."""
     dated = snapshot(changed.withColumn("price_date", F.col("price_time").cast("date")))
-    upsert(warehouse, tables.LATEST_PRICES, dated, lambda stored, incoming: incoming)
+    upsert(warehouse, tables.LATEST_PRICES, dated, take_incoming)
 
 
 def extend_wallet_sessions(

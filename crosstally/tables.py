@@ -139,6 +139,7 @@ VALUED_FACT = Table(
     price_usd double, volume_usd double, usd_to_eur double, volume_eur double,
     fear_greed_score int, fear_greed_label string""",
     partition_by="block_date",
+    key=("tx_hash", "log_index"),
 )
 TOKEN_DIMENSION = Table(
     "dim_tokens",

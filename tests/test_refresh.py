@@ -129,6 +129,20 @@ def test_a_refresh_takes_over_from_a_full_build(spark, data_dir, warehouse):
     )
 
 
+def test_a_full_build_overrides_an_interrupted_valued_refresh(spark, data_dir, warehouse):
+    def refresh():
+        fact = jobs.incremental_valued_refresh(spark, data_dir, warehouse.root, cutoff=NOON + DAY)
+        return fact.select("tx_hash", "block_date").collect()
+
+    land_all(data_dir, {tables.RAW_TRANSFERS: [transfer("moved", NOON - DAY)]})
+    land(data_dir, tables.RAW_TRANSFERS, [transfer("moved", loaded_at=NOON + DAY)])
+    with crash_while_replacing(tables.VALUED_FACT):
+        refresh()
+    land(data_dir, tables.RAW_TRANSFERS, [transfer("backfilled")])
+    valued_transfers(spark, data_dir, warehouse.root)
+    assert_same_rows(refresh(), [("moved", FRIDAY), ("backfilled", FRIDAY)])
+
+
 def test_the_full_run_stores_every_table_and_can_be_repeated(spark, data_dir, warehouse):
     land_all(data_dir, AWKWARD_TABLES)
     first = jobs.end_to_end_refresh(spark, data_dir, warehouse.root).collect()
