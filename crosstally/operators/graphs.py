@@ -170,25 +170,32 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def _advance(legs: DataFrame) -> DataFrame:
     """Confirm the legs whose source is reached in time, and drop those that never can be.
 
-    A leg whose source has a single pending way in takes over that way's condition. This halves
-    every relay chain per iteration, where following it would take an iteration per hop.
+    If all pending legs into a leg's source come from one feeder and arrive in time, the leg holds
+    exactly if the last of them does, and takes over its condition. This halves every relay chain
+    per iteration, where following it would take an iteration per hop.
     """
+    is_pending = "FILTER (WHERE src IS NOT NULL)"
     inbound = snapshot(
         legs.groupBy("dst").agg(
             F.expr("min(arrives) FILTER (WHERE src IS NULL) AS reached_at"),
-            F.count("src").alias("ways_in"),
-            F.expr("min(struct(arrives, src, departs)) FILTER (WHERE src IS NOT NULL) AS way_in"),
+            F.expr("if(min(src) = max(src), min(src), NULL) AS only_feeder"),
+            F.expr(f"min(arrives) {is_pending} AS first_arrival"),
+            F.expr(f"max(arrives) {is_pending} AS last_arrival"),
+            F.expr(f"max(departs) {is_pending} AS last_departure"),
         )
     )
-    condition = """CASE WHEN is_new THEN NULL
-                        WHEN ways_in = 1 THEN way_in
-                        ELSE struct(arrives, src, departs) END"""
     pending = (
         lookup(legs.filter("src IS NOT NULL"), inbound.withColumnRenamed("dst", "src"), ["src"])
         .withColumn("is_new", F.expr("reached_at < departs"))
-        .filter("is_new OR way_in.arrives < departs")
-        .withColumn("condition", F.expr(condition))
-        .select("condition.src", "dst", "condition.departs", "arrives", "is_new")
+        .withColumn("takes_over", F.expr("only_feeder IS NOT NULL AND last_arrival < departs"))
+        .filter("is_new OR first_arrival < departs")
+        .selectExpr(
+            "CASE WHEN is_new THEN NULL WHEN takes_over THEN only_feeder ELSE src END AS src",
+            "dst",
+            "if(takes_over, last_departure, departs) AS departs",
+            "arrives",
+            "is_new",
+        )
     )
     reached = inbound.filter("reached_at IS NOT NULL").selectExpr("dst", "reached_at AS arrives")
     return pending.unionByName(reached, allowMissingColumns=True)

@@ -81,8 +81,9 @@ def test_page_rank_equals_the_textbook_iteration(spark):
 def test_arrivals_equal_a_sweep_through_time(spark, iterations, edge_count):
     chance = random.Random(edge_count)
     edges = [(*edge, chance.randrange(40)) for edge in random_edges(10, 300, edge_count)]
-    edges += [(a, b, a) for a, b in zip(PATH, PATH[1:])]
-    edges += [(None, 1, 5), (PATH[-1], -1, PATH[-2])]
+    # Along the path, every other hop is paid in two instalments.
+    edges += [(a, b, 2 * a + n) for a, b in zip(PATH, PATH[1:]) for n in range(1 + a % 2)]
+    edges += [(None, 1, 5), (PATH[-1], -1, 2 * PATH[-2])]
     seeds = [(node, chance.randrange(30)) for node in [*range(25), 0, PATH[0]]]
 
     reached = defaultdict(lambda: math.inf)
