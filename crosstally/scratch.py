@@ -7,6 +7,7 @@ be read in part, and its true size tells Spark whether it is small enough to bro
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from crosstally import files
 
 # The snapshot folders that this process has created; nothing else is ever removed.
-_created: list[str] = []
+_created: set[str] = set()
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -41,8 +43,10 @@ def snapshot(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_scratch_dir(spark, "snapshot")
     rows.write.parquet(path, mode="errorifexists")
-    _created.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _created.add(path)
+    _folders[written] = path
+    return written
 
 
 def measured_snapshot(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -52,15 +56,27 @@ def measured_snapshot(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]
     return written, observation.get["measure"]
 
 
+def release(*snapshots: DataFrame) -> None:
+    """Remove snapshots that nothing will read again. Any other DataFrame is left alone."""
+    for written in snapshots:
+        if _folders.get(written) in _created:
+            _remove(written.sparkSession, _folders[written])
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    _created.remove(path)
+    files.remove_folder(spark, path)
+
+
 @contextmanager
 def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
     """Remove the snapshots that the process takes during the block, once it ends.
 
     A job's result may still read them, so write or collect it inside the block.
     """
-    earlier = len(_created)
+    earlier = set(_created)
     try:
         yield
     finally:
-        while len(_created) > earlier:
-            files.remove_folder(spark, _created.pop())
+        for path in _created - earlier:
+            _remove(spark, path)
