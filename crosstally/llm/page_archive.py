@@ -71,10 +71,13 @@ def index_archive(spark: SparkSession, path: str) -> DataFrame:
     Size and digest are measured on the stored bytes, for a revisit on those of its response, and
     are null if that response is not in the folder.
     """
-    shared = "warc_type string, page_id bigint, warc_target_uri string"
+
+    def records(kind: str, columns: str) -> DataFrame:
+        schema = f"warc_type string, page_id bigint, warc_target_uri string, {columns}"
+        return read_warc(spark, path, schema, where=F.col("warc_type") == kind)
+
     responses = snapshot(
-        read_warc(spark, path, f"{shared}, warc_record_id string, payload binary")
-        .filter("warc_type = 'response'")
+        records("response", "warc_record_id string, payload binary")
         .withColumn("payload_bytes", F.octet_length("payload").cast("long"))
         .withColumn("payload_digest", payload_digest("payload"))
         .drop("payload")
@@ -85,9 +88,9 @@ def index_archive(spark: SparkSession, path: str) -> DataFrame:
         "payload_bytes",
         "payload_digest",
     )
-    revisits = read_warc(spark, path, f"{shared}, warc_refers_to string")
+    revisits = records("revisit", "warc_refers_to string")
     return (
-        lookup(revisits.filter("warc_type = 'revisit'"), originals.distinct(), ["warc_refers_to"])
+        lookup(revisits, originals.distinct(), ["warc_refers_to"])
         .unionByName(responses, allowMissingColumns=True)
         .selectExpr(
             "page_id",

@@ -3,6 +3,9 @@
 ``http_header`` (string) and ``payload`` (binary) are the two parts of a record's block. Any other
 column, a string or a bigint, is the header field of that name, as ``warc_type`` is ``WARC-Type``.
 Paths are local or URIs that ``pyarrow.fs`` can open.
+
+Prefer ``read_warc`` to ``spark.read.format("warc")``. Spark 4.1 keeps the filters last pushed into
+a Python source with the loaded DataFrame, and applies them to its other uses as well.
 """
 
 import io
@@ -17,10 +20,12 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
+from crosstally.functions.columns import once_per_row
 from crosstally.llm.warc_records import Fields, encode_record, scan_records, split_block
 
 RECORDS = (
@@ -58,18 +63,24 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = RECORDS, partition_bytes: int = _FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: str = RECORDS,
+    where: Column | str = "true",
+    partition_bytes: int = _FILE_BYTES,
 ) -> DataFrame:
-    """The records of an archive, or of all under a folder; ``schema`` picks the columns.
+    """The records of an archive, or of all under a folder, that satisfy ``where``.
 
-    Filters on header columns are applied before a block is decoded, and without a block column
-    none is. A field that is missing, or is no number in a bigint column, is null. An empty folder
-    has no records, and a damaged file fails the read with its name.
+    Its predicates on header columns are pushed down and applied before a block is decoded. Without
+    a block column in ``schema`` none is. A field that is missing, or is no number in a bigint
+    column, is null. An empty folder has no records, and a damaged file fails the read by name.
     """
     register(spark)
     slots = spark.sparkContext.defaultParallelism
     reader = spark.read.options(partition_bytes=partition_bytes, min_partitions=slots)
-    return reader.load(path, "warc", schema)
+    records = reader.load(path, "warc", schema).filter(where)
+    # The generator keeps later filters out of the source, so the result is safe to use repeatedly.
+    return records.select(once_per_row(F.struct("*")).alias("record")).select("record.*")
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = _FILE_BYTES) -> None:
