@@ -34,8 +34,9 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """A decimal number, with or without an exponent, or a spelled-out infinity or NaN."""
-    return _cast_matching(text, _NUMBER, "double")
+    """A decimal number within a double's range, or a spelled-out infinity or NaN."""
+    overflows = (F.abs(text.try_cast("double")) == float("inf")) & text.rlike(r"\d")
+    return F.when(~overflows, _cast_matching(text, _NUMBER, "double"))
 
 
 def parse_flag(text: Column) -> Column:

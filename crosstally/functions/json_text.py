@@ -1,5 +1,7 @@
 """All-or-nothing reading of JSON objects."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A member name that no input can know, and so none can forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 # A quote after a word character ends a string, so in valid JSON a member's value follows it.
@@ -18,19 +22,21 @@ def json_object(text: Column, data_type: str) -> Column:
     """``text`` as a struct or map, or null unless all of it is one JSON object of that type.
 
     ``from_json`` alone ignores whatever follows the closing brace and keeps the readable part
-    of a damaged document. Here the text is read from inside an envelope, whose last member is
-    only reached if the text ends where its object does.
+    of a damaged document. Here the text is read between two seals in an envelope. Text that
+    closes the envelope or adds members to it does not leave exactly these three.
     """
+    seal = f'"{_SEAL}":null'
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}')),
-        f"content array<{data_type}>, sealed boolean, damage string",
+        F.concat(F.lit('{"content":{' + seal + ',"text":'), text, F.lit("," + seal + "}}")),
+        f"content map<string, {data_type}>, damage string",
         _STRICT_OPTIONS,
     )
     intact = F.filter(
         F.array(envelope),
-        lambda read: read["sealed"] & read["damage"].isNull() & (F.size(read["content"]) == 1),
+        lambda read: read["damage"].isNull()
+        & (F.map_keys(read["content"]) == F.lit([_SEAL, "text", _SEAL])),
     )
-    return F.get(F.get(intact, 0)["content"], 0)
+    return F.get(intact, 0)["content"]["text"]
 
 
 def json_skeleton(text: Column) -> Column:

@@ -39,7 +39,7 @@ def apply(spark, function, values, data_type="string"):
         (
             casts.parse_double,
             {"1e3": 1000.0, " -.5 ": -0.5, "9" * 45: 1e45, "Infinity": float("inf")},
-            ["12f", "1d", "0x1p3", "1.2.3", ".", "n/a"],
+            ["12f", "1d", "0x1p3", "1.2.3", ".", "n/a", "1e999", "-" + "9" * 400],
         ),
         (casts.parse_flag, {"TRUE": True, "y": True, "No": False, "0": False}, [" true", "2"]),
     ],
@@ -58,6 +58,11 @@ def test_a_json_object_is_read_whole_or_not_at_all(spark):
         '{"a": "x"} and more',
         '{"a": "x"}, {"a": "y"}',
         '{"a": "x"}]}',
+        '{"a": "x"}],"k":[1',
+        '{"a": "x"}}}',
+        '{"a": "x"},"text":{"a": "y"}',
+        '{"a": "x"}},"k":{"k":1',
+        '{"a": "x"}},"content":{"text":{"a": "y"}',
         '{"a": "x", "b": ',
         '{"a": "x", "b": "\\q"}',
         '{"a": "x", "b": NaN}',
