@@ -1,16 +1,18 @@
 """Finding farms: groups of wallets that one script drives in lockstep.
 
-A *wave* is a sudden crowd of wallets on one lane, that is one route through one front end. Crowds
-form by chance too, but the same crowd does not come back. So two waves are linked if much of one
-goes on to the other, linked waves make a *campaign*, and its regulars are the farm.
+A *cell* is a short stretch of time on one lane, that is one route through one front end, either
+for all transfers or for those of one size. However busy a cell is, its wallets scatter afterwards.
+So two cells are linked if far more wallets step from one to the other than make the same step a
+little earlier or later. Wallets that keep using such links are regulars, regulars who share links
+make a *campaign*, and each of its appearances on a lane is a *wave*.
 
-Wallets are never compared in pairs: every step counts per wallet, wave or campaign.
+Wallets are never compared in pairs: every step counts per wallet, cell, link or campaign.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
@@ -19,7 +21,9 @@ from crosstally.functions.measures import sums, total_volume_usd, transfer_count
 from crosstally.operators import graphs
 from crosstally.operators.joins import lookup
 from crosstally.operators.versions import greatest_row
-from crosstally.scratch import snapshot
+from crosstally.scratch import release, snapshot
+
+_LINK = ["step", "start"]
 
 
 @dataclass(frozen=True)
@@ -28,19 +32,27 @@ class FarmCriteria:
 
     Attributes:
         period: Wallets act together if they fall into the same or neighbouring periods.
-        min_wallets: The smallest wave, link between waves, and farm.
+        min_wallets: The smallest link between cells, and the smallest farm.
         min_waves: How many of a campaign's waves a member must have joined.
-        surge_factor: How many times busier than its surroundings a lane is during a wave.
-        surrounding_periods: How many periods before and after make up those surroundings.
-        min_lockstep_share: The part of a member's transfers that must lie in the waves. It keeps
-            out relayers, which are in every crowd because they are everywhere.
+        min_surprise: How unlikely a link must be by chance, as a log-likelihood ratio.
+        surrounding_periods: How many periods before and after a cell show what chance gives.
+        lookahead: A wallet steps to this many next moves, so its private ones hide nothing.
+        size_ratio: How much larger each size band is than the one before.
+        service_moves_per_day: A wallet with more moves on one day is a relayer or a market maker,
+            which is in every crowd because it is everywhere.
+        min_attendance: The waves that a member must have joined, relative to the median member.
+        min_lockstep_share: The part of a member's transfers that must lie in the waves.
     """
 
     period: timedelta = timedelta(minutes=10)
     min_wallets: int = 4
     min_waves: int = 3
-    surge_factor: float = 3
+    min_surprise: float = 12
     surrounding_periods: int = 36
+    lookahead: int = 3
+    size_ratio: float = 1.25
+    service_moves_per_day: int = 100
+    min_attendance: float = 0.6
     min_lockstep_share: float = 0.02
 
 
@@ -51,11 +63,11 @@ def coordinated_wallets(valued: DataFrame, criteria: FarmCriteria = FarmCriteria
     average member joined, and ``size_similarity`` is 1 if all send the same USD value in a wave.
     ``score``, from 0 to 1, grows with both and with the number of waves.
     """
-    moves = snapshot(_moves(valued, criteria.period))
-    visits = snapshot(lookup(moves, _waves(moves, criteria), ["lane", "period"], "inner"))
-    links = snapshot(_wave_links(visits, criteria.min_wallets))
-    campaigns = graphs.connected_components(links).toDF("wave", "campaign")
-    visits = snapshot(lookup(visits, campaigns, ["wave"], "inner"))
+    moves = _without_rare_and_service_wallets(snapshot(_moves(valued, criteria.period)), criteria)
+    steps = snapshot(_steps(moves, criteria))
+    linked = snapshot(lookup(steps, _links(steps, criteria), _LINK, "left_semi"))
+    release(steps)
+    visits = snapshot(_visits(linked, moves, criteria))
     members = snapshot(_members(visits, moves, criteria))
     groups = _score_groups(members, visits).filter(F.col("group_size") >= criteria.min_wallets)
     return lookup(members, groups, ["campaign"], "inner").select(
@@ -88,38 +100,85 @@ def _moves(valued: DataFrame, period: timedelta) -> DataFrame:
     )
 
 
-def _waves(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
-    """The ``wave`` of each crowded lane and period; a run of such periods is one wave."""
-    timeline = Window.partitionBy("lane").orderBy("period")
-    reach = criteria.surrounding_periods
+def _without_rare_and_service_wallets(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """The moves of wallets that could be members. The calendar bounds how many each of them has."""
+    eligible = (
+        moves.groupBy("wallet", F.to_date("moved_at"))
+        .count()
+        .groupBy("wallet")
+        .agg(F.sum("count").alias("all_moves"), F.max("count").alias("busiest_day"))
+        .filter(F.col("all_moves") >= criteria.min_waves)
+        .filter(F.col("busiest_day") <= criteria.service_moves_per_day)
+    )
+    return snapshot(lookup(moves, eligible, ["wallet"], "left_semi"))
+
 
-    def wallets_in(first: int, last: int) -> Column:
-        return F.sum("count").over(timeline.rangeBetween(first, last))
+def _steps(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """Each wallet's steps between cells: when the first cell opens, and the kind of ``step``.
 
-    # A crowd may straddle the border of two periods, so each is counted with its busier neighbour.
-    crowd = F.greatest(wallets_in(-1, 0), wallets_in(0, 1))
-    usual = (wallets_in(-reach, reach) - crowd) / reach
-    is_crowded = (crowd >= criteria.min_wallets) & (crowd >= usual * criteria.surge_factor)
-    run = F.col("period") - F.row_number().over(timeline)
+    The kind is both lanes, both size bands if any, and the time between the cells.
+    Cells span two periods and overlap, so a crowd on the border of two periods is whole in one.
+    """
+    size = F.ln(F.expr("total_volume_usd / transfer_count")) / F.ln(F.lit(criteria.size_ratio))
+    move = F.struct("lane", "period", F.rint(size).alias("band"))
+    itinerary = Window.partitionBy("wallet").orderBy("period", "lane")
+    following = [F.lead("origin", 1 + ahead).over(itinerary) for ahead in range(criteria.lookahead)]
     return (
-        moves.groupBy("lane", "period")
-        .count()
-        .withColumn("is_crowded", is_crowded)
-        .filter("is_crowded")
-        .select("lane", "period", F.xxhash64("lane", run).alias("wave"))
+        moves.withColumn("origin", move)
+        .withColumn("following", F.array(*following))
+        .withColumn("target", F.explode("following"))
+        .filter("target.period > origin.period + 1")
+        .withColumn("by_size", F.expr("explode(array(false, true))"))
+        .withColumn("bands", F.expr("if(by_size, array(origin.band, target.band), NULL)"))
+        .withColumn("start", F.expr("explode(array(origin.period - 1, origin.period))"))
+        .withColumn("end", F.expr("explode(array(target.period - 1, target.period))"))
+        .withColumn("lag", F.col("end") - F.col("start"))
+        .withColumn("step", F.xxhash64("origin.lane", "target.lane", "by_size", "bands", "lag"))
+        .select("wallet", "origin", "target", *_LINK)
     )
 
 
-def _wave_links(visits: DataFrame, min_wallets: int) -> DataFrame:
-    """The pairs of waves that enough wallets visit one after the other."""
-    # With one stop per period, the calendar bounds even a relayer's itinerary.
-    stops = visits.groupBy("wallet", "period").agg(F.min("wave").alias("dst"))
-    steps = (
-        stops.withColumn("src", F.lag("dst").over(Window.partitionBy("wallet").orderBy("period")))
-        .groupBy("src", "dst")
-        .count()
+def _links(steps: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """The pairs of cells that surprisingly many wallets step between.
+
+    In dense traffic, chance gives what the nearest steps of the kind that share no period have.
+    In sparse traffic it gives the mean of the surroundings, in which other waves count for little.
+    """
+    reach, wallets = criteria.surrounding_periods, F.col("wallets")
+    timeline = Window.partitionBy("step").orderBy("start")
+    earlier, later = (F.sum(wallets).over(timeline.rangeBetween(at, at)) for at in (-2, 2))
+    few = F.sum(F.least(wallets, F.lit(criteria.min_wallets - 1)))
+    around, overlapping = (few.over(timeline.rangeBetween(-span, span)) for span in (reach, 1))
+    # Half a wallet, spread over the surroundings, keeps the expectation above zero.
+    expected = F.greatest(earlier, later, (around - overlapping + 0.5) / (2 * reach))
+    return (
+        steps.groupBy(_LINK)
+        .agg(F.count_distinct("wallet").alias("wallets"))
+        .withColumn("expected", expected)
+        .filter((wallets >= criteria.min_wallets) & (wallets > 3 * F.col("expected")))
+        .filter(f"wallets * ln(wallets / expected) - wallets + expected >= {criteria.min_surprise}")
+        .select(_LINK)
+    )
+
+
+def _visits(linked: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """The moves that regulars made in a ``wave`` of their ``campaign``."""
+    move = ["wallet", "lane", "period"]
+    stops = linked.selectExpr("wallet", "inline(array(origin, target))").select(move).distinct()
+    regulars = stops.groupBy("wallet").count().filter(F.col("count") >= criteria.min_waves)
+    uses = linked.join(regulars, "wallet", "left_semi").select(
+        F.xxhash64("wallet").alias("src"), F.xxhash64(*_LINK).alias("dst")
+    )
+    campaigns = graphs.connected_components(snapshot(graphs.undirected(uses)))
+    by_regulars = snapshot(
+        moves.withColumn("node", F.xxhash64("wallet"))
+        .join(campaigns.toDF("node", "campaign"), "node")
+        .drop("node")
     )
-    return graphs.undirected(steps.filter(F.col("count") >= min_wallets))
+    cell = ["campaign", "lane", "period"]
+    run = F.col("period") - F.row_number().over(Window.partitionBy(cell[:2]).orderBy("period"))
+    waves = by_regulars.join(stops, move, "left_semi").select(cell).distinct()
+    return lookup(by_regulars, waves.withColumn("wave", F.xxhash64("lane", run)), cell, "inner")
 
 
 def _members(visits: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
@@ -133,8 +192,11 @@ def _members(visits: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> Dat
         ["waves_joined", "campaign", "transfer_count", "total_volume_usd"],
     )
     activity = moves.groupBy("wallet").agg(F.sum("transfer_count").alias("all_transfers"))
+    usual = regulars.groupBy("campaign").agg(F.median("waves_joined").alias("usual_waves"))
     return (
-        regulars.join(activity, "wallet")
+        lookup(regulars, usual, ["campaign"])
+        .filter(F.col("waves_joined") >= F.col("usual_waves") * criteria.min_attendance)
+        .join(activity, "wallet")
         .withColumn("lockstep_share", F.expr("transfer_count / all_transfers"))
         .filter(F.col("lockstep_share") >= criteria.min_lockstep_share)
     )

@@ -72,5 +72,5 @@ def _fit(points: DataFrame, k: int) -> KMeansModel:
         model = k_means.setSeed(seed).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == k or filled == points.distinct().count():
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left a segment empty in {len(_SEEDS)} starts; ask for fewer")

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -170,6 +171,35 @@ def test_planted_farms_are_found_among_crowds_and_a_relayer(spark):
     assert 1 >= scores[tidy[0]] > scores[sloppy[0]] > 0
 
 
+@pytest.mark.parametrize("others_per_period", [0.2, 20, 2_000])
+def test_a_farm_is_found_however_busy_its_lane_is(spark, others_per_period):
+    # Made-up traffic on one lane, in which the average stranger also moves three times.
+    periods, farm = 60, [f"farm {n:02}" for n in range(20)]
+    count, chance = int(others_per_period * periods), random.Random(12)
+    waves = range(9, 10 * periods - 95, 95)
+    sent = [(wallet, wave + chance.uniform(0, 2), 50.0) for wallet in farm for wave in waves]
+    for _ in range(count):
+        stranger, minute = f"public {chance.randrange(count // 3)}", chance.uniform(0, 10 * periods)
+        sent.append((stranger, minute, chance.lognormvariate(4, 2)))
+    rows = [
+        {"sender": wallet, "block_time": NOON + timedelta(minutes=minute), "volume_usd": usd}
+        for wallet, minute, usd in sent
+    ]
+    valued = frame(spark, tables.VALUED_FACT, rows).withColumn("source_chain", F.lit("north"))
+    found = {row.wallet for row in farms.coordinated_wallets(valued).collect()}
+    assert found >= set(farm)
+    assert len(farm) / len(found) >= 0.9
+
+
+def test_segments_fail_rather_than_come_back_empty(spark):
+    schema = "sender string, log_transfers double, log_size double, swap_share double"
+    features = frame(spark, schema, [(str(n), 0.1, float(n), 0.0) for n in range(9)])
+    with mock.patch.object(segments.KMeans, "fit") as fit:
+        fit.return_value.summary.clusterSizes = [9, 0]
+        with pytest.raises(RuntimeError, match="left a segment empty"):
+            segments.assign_segments(features, 2)
+
+
 @pytest.mark.parametrize(
     "job",
     [
