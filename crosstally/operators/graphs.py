@@ -1,14 +1,15 @@
 """Iterative graph algorithms over edge tables with the columns ``src`` and ``dst``.
 
 Every iteration is a join and an aggregation that ends in a snapshot, so plans stay short and a
-lost executor costs one iteration at most. No algorithm gathers a node's neighbours into a list.
+lost executor costs one iteration at most. A snapshot is released once the next has replaced it.
+No algorithm gathers a node's neighbours into a list.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.joins import lookup
-from crosstally.scratch import measured_snapshot, snapshot
+from crosstally.operators.joins import lookup, union_all
+from crosstally.scratch import measured_snapshot, release, snapshot
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -41,10 +42,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min_by("candidate", priority).alias("component"))
         )
+        contracted = undirected(_relabel(_relabel(edges, "src", merge), "dst", merge))
+        contracted, remaining = measured_snapshot(contracted, F.count("*"))
+        if merges:
+            release(edges)
         merges.append(merge)
-        for end in ("src", "dst"):
-            edges = _relabel(edges, end, merge)
-        edges, remaining = measured_snapshot(undirected(edges), F.count("*"))
+        edges = contracted
         if not remaining:
             break
 
@@ -64,24 +67,26 @@ def forest_roots(links: DataFrame) -> DataFrame:
     """The ``root`` of each ``node`` that has a ``parent``, and its ``depth`` below that root.
 
     Each iteration moves a node's pointer to wherever its ancestor points, which doubles the
-    distance covered. ``links`` must have one row per node and no cycles.
+    distance covered. A pointer that has reached its root is set aside for good. ``links``
+    must have one row per node and no cycles.
     """
-    pointers = snapshot(
-        links.selectExpr("node", "parent AS root", "1 AS depth", "false AS is_settled")
-    )
+    pointers = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS is_settled")
+    moving, settled = snapshot(pointers), []
     while True:
-        onward = pointers.toDF("root", "next_root", "next_depth", "next_is_settled")
-        jumped = lookup(pointers.filter("NOT is_settled"), onward, ["root"]).selectExpr(
+        unsettled = moving.filter("NOT is_settled")
+        onward = union_all([unsettled, *settled]).toDF("root", "next", "next_depth", "is_final")
+        jumped = lookup(unsettled, onward, ["root"]).selectExpr(
             "node",
-            "coalesce(next_root, root) AS root",
+            "coalesce(next, root) AS root",
             "depth + coalesce(next_depth, 0) AS depth",
-            "coalesce(next_is_settled, true) AS is_settled",
-        )
-        pointers, unsettled = measured_snapshot(
-            jumped.unionByName(pointers.filter("is_settled")), F.expr("count_if(NOT is_settled)")
+            "coalesce(is_final, true) AS is_settled",
         )
-        if not unsettled:
-            return pointers.drop("is_settled")
+        jumped, remaining = measured_snapshot(jumped, F.expr("count_if(NOT is_settled)"))
+        release(moving)
+        if not remaining:
+            return union_all([jumped, *settled]).drop("is_settled")
+        settled.append(snapshot(jumped.filter("is_settled")))
+        moving = jumped
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -95,22 +100,27 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes, node_count = measured_snapshot(_numbered_nodes(edges), F.count("*"))
     shares = snapshot(_edge_shares(edges, nodes))
     condensed = snapshot(_condense(shares))
+    release(edges)
 
-    even_share = 1 / max(node_count, 1)
+    base = even_share = 1 / max(node_count, 1)
     inflows = nodes.selectExpr("id", "0D AS inflow").limit(0)
     passed_on = F.zeroifnull("inflow") * damping
-    rank = passed_on + even_share
     for remaining in reversed(range(iterations)):
+        # Nothing flows into an unfed source, so its edges stay out of the join.
+        current, earlier = condensed if remaining else shares, inflows
         inflows, total_inflow = measured_snapshot(
-            lookup(condensed if remaining else shares, inflows, ["id"])
+            lookup(current.filter("is_fed"), earlier, ["id"])
+            .unionByName(current.filter("NOT is_fed"), allowMissingColumns=True)
             .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(rank * F.col("share")).alias("inflow")),
+            .agg(F.sum((passed_on + base) * F.col("share")).alias("inflow")),
             F.sum("inflow"),
         )
+        release(earlier)
         # Ranks add up to one, and whatever does not travel along an edge is spread evenly.
-        rank = passed_on + (1 - damping * (total_inflow or 0)) * even_share
+        base = (1 - damping * (total_inflow or 0)) * even_share
+    release(shares, condensed)
     return nodes.join(inflows, "id", "left").select(
-        "node", rank.alias("rank"), "in_degree", "out_degree"
+        "node", (passed_on + base).alias("rank"), "in_degree", "out_degree"
     )
 
 
@@ -144,7 +154,9 @@ def _condense(shares: DataFrame) -> DataFrame:
     iteration. In a payment graph they are most of the nodes.
     """
     return shares.groupBy(
-        F.expr("if(is_fed, id, NULL) AS id"), F.expr("if(leads_on, target, NULL) AS target")
+        "is_fed",
+        F.expr("if(is_fed, id, NULL) AS id"),
+        F.expr("if(leads_on, target, NULL) AS target"),
     ).agg(F.sum("share").alias("share"))
 
 
@@ -154,48 +166,58 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     ``seeds`` and the result have ``node`` and ``reached_at``; ``edges`` also have a ``time``.
 
     The state is a table of legs, each meaning "if ``src`` is reached before ``departs``, then
-    ``dst`` is reached at ``arrives``". A leg without ``src`` holds unconditionally.
+    ``dst`` is reached at ``arrives``". A confirmed leg leaves the state. The next iteration sees
+    only the two nodes of each such leg, not all that were ever reached.
     """
-    arrived = seeds.selectExpr("node AS dst", "reached_at AS arrives")
-    pending = edges.filter("src != dst").selectExpr(
-        "src", "dst", "time AS departs", "time AS arrives"
-    )
-    legs = pending.unionByName(arrived, allowMissingColumns=True)
+    found = [snapshot(seeds.select("node", "reached_at"))]
+    legs = edges.filter("src != dst").selectExpr("src", "dst", "time AS departs", "time AS arrives")
+    pending = legs
     while True:
-        legs, advanced = measured_snapshot(_advance(legs), F.count_if("is_new"))
-        if not advanced:
-            return legs.filter("src IS NULL").selectExpr("dst AS node", "arrives AS reached_at")
+        inbound = snapshot(_inbound(pending, found[-1]))
+        advanced, confirmed = measured_snapshot(_advance(pending, inbound), F.count_if("holds"))
+        release(legs, inbound)
+        if not confirmed:
+            release(advanced)
+            return union_all(found).groupBy("node").agg(F.min("reached_at").alias("reached_at"))
+        both_ends = "stack(2, src, reached_at, dst, arrives) AS (node, reached_at)"
+        found.append(snapshot(advanced.filter("holds").selectExpr(both_ends)))
+        legs, pending = advanced, advanced.filter("NOT holds").drop("holds", "reached_at")
+
+
+def _inbound(legs: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per node, when it is known to be reached, and what its pending legs could bring."""
+    return (
+        legs.unionByName(reached.withColumnRenamed("node", "dst"), allowMissingColumns=True)
+        .groupBy("dst")
+        .agg(
+            F.min("reached_at").alias("reached_at"),
+            F.expr("if(min(src) = max(src), min(src), NULL) AS only_feeder"),
+            F.min("arrives").alias("first_arrival"),
+            F.max("arrives").alias("last_arrival"),
+            F.max("departs").alias("last_departure"),
+        )
+    )
 
 
-def _advance(legs: DataFrame) -> DataFrame:
+def _advance(legs: DataFrame, inbound: DataFrame) -> DataFrame:
     """Confirm the legs whose source is reached in time, and drop those that never can be.
 
     If all pending legs into a leg's source come from one feeder and arrive in time, the leg holds
     exactly if the last of them does, and takes over its condition. This halves every relay chain
     per iteration, where following it would take an iteration per hop.
     """
-    is_pending = "FILTER (WHERE src IS NOT NULL)"
-    inbound = snapshot(
-        legs.groupBy("dst").agg(
-            F.expr("min(arrives) FILTER (WHERE src IS NULL) AS reached_at"),
-            F.expr("if(min(src) = max(src), min(src), NULL) AS only_feeder"),
-            F.expr(f"min(arrives) {is_pending} AS first_arrival"),
-            F.expr(f"max(arrives) {is_pending} AS last_arrival"),
-            F.expr(f"max(departs) {is_pending} AS last_departure"),
-        )
-    )
-    pending = (
-        lookup(legs.filter("src IS NOT NULL"), inbound.withColumnRenamed("dst", "src"), ["src"])
-        .withColumn("is_new", F.expr("reached_at < departs"))
-        .withColumn("takes_over", F.expr("only_feeder IS NOT NULL AND last_arrival < departs"))
-        .filter("is_new OR first_arrival < departs")
+    takes_over = "NOT holds AND only_feeder IS NOT NULL AND last_arrival < departs"
+    return (
+        lookup(legs, inbound.withColumnRenamed("dst", "src"), ["src"])
+        .withColumn("holds", F.expr("(reached_at < departs) IS TRUE"))
+        .withColumn("takes_over", F.expr(takes_over))
+        .filter("holds OR first_arrival < departs")
         .selectExpr(
-            "CASE WHEN is_new THEN NULL WHEN takes_over THEN only_feeder ELSE src END AS src",
+            "if(takes_over, only_feeder, src) AS src",
             "dst",
             "if(takes_over, last_departure, departs) AS departs",
             "arrives",
-            "is_new",
+            "holds",
+            "reached_at",
         )
     )
-    reached = inbound.filter("reached_at IS NOT NULL").selectExpr("dst", "reached_at AS arrives")
-    return pending.unionByName(reached, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from crosstally import scratch
 from crosstally.operators import graphs
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -99,3 +100,11 @@ def test_arrivals_equal_a_sweep_through_time(spark, iterations, edge_count):
     )
     assert_same_rows(arrivals, [entry for entry in reached.items() if entry[1] < math.inf])
     assert iterations.call_count <= 12
+
+
+def test_iterations_leave_no_superseded_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_dir", lambda _: str(tmp_path))
+    edges = frame(spark, "src int, dst int, weight double", [(1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0)])
+    ranks = graphs.page_rank(edges, iterations=5, damping=0.8)
+    assert len(list(tmp_path.glob("*/snapshot-*"))) == 2
+    assert sum(row.rank for row in ranks.collect()) == pytest.approx(1)
