@@ -195,7 +195,8 @@ def name_variants(transfers: DataFrame) -> DataFrame:
 
     Names are compared exactly everywhere, so each variant takes rows away from its usual spelling.
     """
-    spellings = Window.partitionBy("column_name", F.lower(F.trim("name")))
+    unpadded = F.regexp_replace("name", r"\A[\s\x85\p{Z}]+|[\s\x85\p{Z}]+\z", "")
+    spellings = Window.partitionBy("column_name", F.lower(unpadded))
     usual = F.first("name").over(spellings.orderBy(F.desc("transfer_count"), "name"))
     return (
         transfers.unpivot([], ["source_chain", "bridge_name", "integrator"], "column_name", "name")
