@@ -112,11 +112,8 @@ def rate_observations(raw_rates: DataFrame) -> DataFrame:
     return raw_rates.filter(all_present("rate_date", "usd_to_eur"))
 
 
-def forward_fill_fx(raw_rates: DataFrame, end: date | None = None) -> DataFrame:
-    """A rate for every day from the first observation through ``end``, or through the last one.
-
-    A day takes the mean rate of the latest observed date on or before it.
-    """
+def rate_spans(raw_rates: DataFrame, end: date | None = None) -> DataFrame:
+    """The mean rate of each ``observed_date``, and the ``last_day`` on which it is the latest."""
     observed = (
         rate_observations(raw_rates)
         .groupBy(F.col("rate_date").alias("observed_date"))
@@ -124,14 +121,29 @@ def forward_fill_fx(raw_rates: DataFrame, end: date | None = None) -> DataFrame:
     )
     if end:
         observed = observed.filter(F.col("observed_date") <= end)
-    # One entry per date, so the calendar bounds the series whatever the size of the table.
-    series = F.sort_array(F.collect_list(F.struct("observed_date", "usd_to_eur")))
-    next_date = F.expr("get(series, position + 1).observed_date")
-    last_day = F.coalesce(F.date_sub(next_date, 1), F.lit(end), "quote.observed_date")
+    # Each year is filled on its own, up to a marker at the next year's first observation.
+    observed = observed.withColumn("year", F.year("observed_date"))
+    markers = (
+        observed.groupBy("year")
+        .agg(F.min("observed_date").alias("observed_date"))
+        .withColumn("year", F.lag("year").over(Window.orderBy("year")))
+    )
+    next_date = F.lead("observed_date").over(Window.partitionBy("year").orderBy("observed_date"))
+    return (
+        observed.unionByName(markers, allowMissingColumns=True)
+        .withColumn("last_day", F.coalesce(F.date_sub(next_date, 1), F.lit(end), "observed_date"))
+        .filter("usd_to_eur IS NOT NULL")
+        .drop("year")
+    )
+
+
+def forward_fill_fx(raw_rates: DataFrame, end: date | None = None) -> DataFrame:
+    """A rate for every day from the first observation through ``end``, or through the last one.
+
+    A day takes the mean rate of the latest observed date on or before it.
+    """
     return (
-        observed.agg(series.alias("series"))
-        .select("series", F.posexplode("series").alias("position", "quote"))
-        .select("quote.*", last_day.alias("last_day"))
+        rate_spans(raw_rates, end)
         .withColumn("rate_date", F.explode(F.sequence("observed_date", "last_day")))
         .withColumn("age_days", F.datediff("rate_date", "observed_date"))
         .select("rate_date", "usd_to_eur", "observed_date", "age_days")

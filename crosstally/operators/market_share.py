@@ -1,9 +1,10 @@
 """How volume divides among chains, bridges and front ends.
 
-Transfers are aggregated first; shares and ranks are windows over the aggregated rows.
+Transfers are aggregated first. Shares among bridges are windows over the aggregated rows; front
+ends grow with the data, so their totals are joined instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.measures import (
@@ -13,6 +14,7 @@ from crosstally.functions.measures import (
     total_volume_usd,
     transfer_count,
 )
+from crosstally.operators.joins import lookup
 from crosstally.scratch import snapshot
 
 DIMENSIONS = {"chain": "source_chain", "bridge": "bridge_name", "integrator": "integrator"}
@@ -24,13 +26,13 @@ SIZE_BANDS = {"dust": 10, "retail": 1_000, "large": 100_000}
 def volume_share(valued: DataFrame) -> DataFrame:
     """Each chain's, bridge's and integrator's share of the day's USD volume."""
     members = [f"{column} AS {dimension}" for dimension, column in DIMENSIONS.items()]
-    return (
+    volumes = (
         valued.selectExpr("block_date", "volume_usd", *members)
         .unpivot(["block_date", "volume_usd"], list(DIMENSIONS), "dimension", "member")
         .groupBy("dimension", "member", "block_date")
         .agg(transfer_count(), total_volume_usd())
-        .withColumn("volume_share", share_within("total_volume_usd", "dimension", "block_date"))
     )
+    return _with_volume_share(volumes, "total_volume_usd", "dimension", "block_date")
 
 
 def bridge_share_shift(valued: DataFrame) -> DataFrame:
@@ -76,7 +78,11 @@ def bridge_size_bands(valued: DataFrame) -> DataFrame:
 
 
 def monthly_volume_report(valued: DataFrame) -> DataFrame:
-    """Monthly volume and distinct senders by chain and bridge, by each alone, and in total."""
+    """Monthly volume and distinct senders by chain and bridge, by each alone, and in total.
+
+    Only the finest level is computed from the transfers. A sender is marked once per level, so
+    that distinct senders can be rolled up by summing like everything else.
+    """
     month, chain, bridge = "month_start", "source_chain", "bridge_name"
     detail_level = F.expr(
         """CASE WHEN grouping(source_chain) = 0 AND grouping(bridge_name) = 0 THEN 'chain_bridge'
@@ -85,18 +91,27 @@ def monthly_volume_report(valued: DataFrame) -> DataFrame:
                 ELSE 'total' END AS detail_level"""
     )
     levels = [[month, chain, bridge], [month, chain], [month, bridge], [month]]
-    figures = ["transfer_count", "sender_count", "total_volume_usd", "total_volume_eur"]
+    figures = ["transfer_count", "total_volume_usd", "total_volume_eur"]
+
+    def once_per(*level: str) -> Column:
+        own_rows = Window.partitionBy(month, "sender", *level).orderBy(chain, bridge)
+        return (F.col("sender").isNotNull() & (F.row_number().over(own_rows) == 1)).cast("long")
+
+    marks = {"total": once_per(), "chain": once_per(chain), "bridge": once_per(bridge)}
+    sender_count = F.expr(
+        """CASE grouping_id() WHEN 0 THEN sum(chain_bridge) WHEN 1 THEN sum(chain)
+                WHEN 2 THEN sum(bridge) ELSE sum(total) END AS sender_count"""
+    )
     return (
         _by_month(valued)
+        .groupBy(month, "sender", chain, bridge)
+        .agg(transfer_count(), total_volume_usd(), total_volume_eur())
+        .withColumns(marks)
+        .groupBy(month, chain, bridge)
+        .agg(*sums(*figures, *marks), F.count("sender").alias("chain_bridge"))
         .groupingSets(levels, month, chain, bridge)
-        .agg(
-            detail_level,
-            transfer_count(),
-            F.count_distinct("sender").alias("sender_count"),
-            total_volume_usd(),
-            total_volume_eur(),
-        )
-        .select(month, "detail_level", chain, bridge, *figures)
+        .agg(detail_level, sender_count, *sums(*figures))
+        .select(month, "detail_level", chain, bridge, figures[0], "sender_count", *figures[1:])
     )
 
 
@@ -117,7 +132,7 @@ def integrator_scorecard(valued: DataFrame) -> DataFrame:
     # Even a relayer now has just one row per integrator and month.
     is_debut = F.col("earliest") == F.min("earliest").over(Window.partitionBy("sender"))
     figures = ["transfer_count", "swap_count", "destination_call_count", "total_volume_eur"]
-    return (
+    months = (
         per_wallet.withColumn("new_wallet", F.when(is_debut, F.col("sender")))
         .groupBy("integrator", "month_start")
         .agg(
@@ -125,14 +140,9 @@ def integrator_scorecard(valued: DataFrame) -> DataFrame:
             F.count("sender").alias("wallet_count"),
             F.count("new_wallet").alias("new_wallet_count"),
         )
-        .select(
-            "integrator",
-            "month_start",
-            *figures,
-            share_within("total_volume_eur", "month_start").alias("volume_share"),
-            "wallet_count",
-            "new_wallet_count",
-        )
+    )
+    return _with_volume_share(months, "total_volume_eur", "month_start").select(
+        "integrator", "month_start", *figures, "volume_share", "wallet_count", "new_wallet_count"
     )
 
 
@@ -154,6 +164,14 @@ def largest_transfers(valued: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _with_volume_share(rows: DataFrame, volume: str, *group: str) -> DataFrame:
+    rows = snapshot(rows)
+    totals = rows.groupBy(*group).agg(F.sum(volume).alias("group_volume"))
+    return lookup(rows, totals, group, match_nulls=True).select(
+        *rows.columns, F.try_divide(volume, "group_volume").alias("volume_share")
+    )
+
+
 def _by_month(valued: DataFrame) -> DataFrame:
     dated = valued.filter("block_date IS NOT NULL")
     return dated.withColumn("month_start", F.trunc("block_date", "month"))

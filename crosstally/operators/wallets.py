@@ -8,35 +8,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
-from crosstally.functions.measures import total_volume_usd, transfer_count
+from crosstally.functions.measures import sums, total_volume_usd, transfer_count
 
 
 def wallet_summary(valued: DataFrame) -> DataFrame:
     """Activity, volume, reach and favourite bridge of every sender.
 
-    One pass counts a wallet's transfers per transaction, per day, per chain and per bridge. The
-    other columns are null in each of these facets, so counting a column counts its distinct values.
+    Transfers are totalled per wallet and bridge, and those totals per wallet. The sets that travel
+    between the two hold days and chains, which do not grow with a wallet's transfers.
     """
-    facets = ["tx_hash", "block_date", "source_chain", "bridge_name"]
-    per_facet = (
+    transaction = Window.partitionBy("sender", "tx_hash").orderBy("log_index")
+    per_bridge = (
         valued.filter("sender IS NOT NULL")
-        .groupingSets([["sender", facet] for facet in facets], "sender", *facets)
+        .withColumn("opens_transaction", F.row_number().over(transaction) == 1)
+        .groupBy("sender", "bridge_name")
         .agg(
-            F.expr("grouping(bridge_name) = 0 AS is_by_bridge"),
             transfer_count(),
+            F.count_if("opens_transaction").alias("transaction_count"),
             total_volume_usd(),
             F.min("block_time").alias("first_seen"),
             F.max("block_time").alias("last_seen"),
+            F.collect_set("block_date").alias("days"),
+            F.collect_set("source_chain").alias("chains"),
         )
     )
-    return per_facet.groupBy("sender").agg(
-        F.expr("sum(transfer_count) FILTER (WHERE is_by_bridge) AS transfer_count"),
-        F.count("tx_hash").alias("transaction_count"),
+    return per_bridge.groupBy("sender").agg(
+        *sums("transfer_count", "transaction_count"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.count("block_date").alias("active_days"),
-        F.count("source_chain").alias("chains_used"),
-        F.expr("sum(total_volume_usd) FILTER (WHERE is_by_bridge) AS total_volume_usd"),
+        F.expr("bigint(size(array_distinct(flatten(collect_list(days))))) AS active_days"),
+        F.expr("bigint(size(array_distinct(flatten(collect_list(chains))))) AS chains_used"),
+        *sums("total_volume_usd"),
         F.expr(
             """min_by(bridge_name, struct(-transfer_count, bridge_name))
                FILTER (WHERE bridge_name IS NOT NULL) AS top_bridge"""
