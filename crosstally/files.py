@@ -56,6 +56,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made."""
     file_system, location = _locate(spark, path)

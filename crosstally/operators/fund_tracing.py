@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import all_present
+from crosstally.functions.columns import all_present, is_finite
 from crosstally.functions.measures import total_volume_usd, transfer_count
 from crosstally.operators import graphs
 from crosstally.operators.joins import asof_join, lookup
@@ -42,50 +42,81 @@ def multi_hop_journeys(
 def journey_adjusted_volume(
     valued: DataFrame, chain_ids: DataFrame, max_wait: timedelta
 ) -> DataFrame:
-    """Each chain day's USD volume, split into new funds and funds that only move on."""
+    """Each chain day's USD volume, split into new funds and funds that only move on.
+
+    No more can move on than the earlier transfer is known to have delivered. If the transfers
+    that continue it carry more, they share its volume in proportion, and the rest is new.
+    """
     events = _numbered_events(valued, chain_ids, "block_date", "volume_usd")
+    volumes = events.select("node", "volume_usd")
+    hops = snapshot(_predecessors(events, max_wait).join(volumes, "node"))
+    funded = (
+        hops.groupBy("parent")
+        .agg(F.sum("volume_usd").alias("sent_on"))
+        .join(volumes.toDF("parent", "delivered"), "parent")
+        .selectExpr("parent", "least(coalesce(try_divide(delivered, sent_on), 0), 1) AS share")
+    )
     return (
-        events.join(_predecessors(events, max_wait), "node", "left")
+        events.join(lookup(hops.drop("volume_usd"), funded, ["parent"]), "node", "left")
         .groupBy("source_chain", "block_date")
         .agg(
             transfer_count(),
             F.count("parent").alias("onward_transfer_count"),
             total_volume_usd(),
-            F.expr("sum(volume_usd) FILTER (WHERE parent IS NULL) AS new_volume_usd"),
-            F.expr("sum(volume_usd) FILTER (WHERE parent IS NOT NULL) AS onward_volume_usd"),
+            F.expr("sum(volume_usd * (1 - coalesce(share, 0))) AS new_volume_usd"),
+            F.expr("sum(volume_usd * coalesce(share, 0)) AS onward_volume_usd"),
         )
     )
 
 
-def return_transfers(valued: DataFrame, chain_ids: DataFrame, max_wait: timedelta) -> DataFrame:
-    """The transfers that undo an earlier one: same two wallets and chains, opposite direction.
+def return_transfers(
+    valued: DataFrame, chain_ids: DataFrame, max_wait: timedelta, tolerance: float
+) -> DataFrame:
+    """The transfers that undo an earlier one: same wallets, chains and value, opposite direction.
 
-    Each is matched with the latest such outbound transfer, at most ``max_wait`` before it.
+    A transfer is held against the latest opposite one, at most ``max_wait`` before it, in its own
+    or a neighbouring size band. It is that one's return if neither USD volume exceeds the other
+    by more than the share ``tolerance`` and no earlier transfer has returned it already.
     """
-    crossings = _numbered_events(valued, chain_ids, "volume_usd").filter(
+    ratio = F.lit(1.0 + tolerance)
+    sized = valued.filter((F.col("volume_usd") > 0) & is_finite(F.col("volume_usd"))).withColumn(
+        "band", F.floor(F.ln("volume_usd") / F.ln(ratio))
+    )
+    crossings = _numbered_events(sized, chain_ids, "volume_usd", "band").filter(
         "chain_id != destination_chain_id"
     )
-    way = ["sender", "receiver", "chain_id", "destination_chain_id"]
-    ways_back = crossings.groupBy(
-        F.col("receiver").alias("sender"),
-        F.col("sender").alias("receiver"),
-        F.col("destination_chain_id").alias("chain_id"),
-        F.col("chain_id").alias("destination_chain_id"),
-        F.col("block_time").alias("outbound_time"),
-    ).agg(F.min(F.struct("tx_hash", "log_index", "volume_usd")).alias("outbound"))
+    way = ["sender", "receiver", "chain_id", "destination_chain_id", "band"]
+    ways_back = (
+        crossings.withColumn("band", F.expr("explode(sequence(band - 1, band + 1))"))
+        .groupBy(
+            F.col("receiver").alias("sender"),
+            F.col("sender").alias("receiver"),
+            F.col("destination_chain_id").alias("chain_id"),
+            F.col("chain_id").alias("destination_chain_id"),
+            "band",
+            F.col("block_time").alias("outbound_time"),
+        )
+        .agg(F.min(F.struct("tx_hash", "log_index", "volume_usd")).alias("outbound"))
+    )
     matched = asof_join(
         crossings, ways_back, way, "block_time", "outbound_time", max_wait, strictly_before=True
     )
-    return matched.filter("outbound IS NOT NULL").selectExpr(
-        "tx_hash",
-        "log_index",
-        "block_time",
-        "sender",
-        "volume_usd",
-        "outbound.tx_hash AS outbound_tx_hash",
-        "outbound.log_index AS outbound_log_index",
-        "outbound_time",
-        "outbound.volume_usd AS outbound_volume_usd",
+    back, out = F.col("volume_usd"), F.col("outbound.volume_usd")
+    return (
+        matched.filter((back <= out * ratio) & (out <= back * ratio))
+        .groupBy("outbound", "outbound_time")
+        .agg(F.expr("min(struct(block_time, tx_hash, log_index, sender, volume_usd)) AS back"))
+        .selectExpr(
+            "back.tx_hash",
+            "back.log_index",
+            "back.block_time",
+            "back.sender",
+            "back.volume_usd",
+            "outbound.tx_hash AS outbound_tx_hash",
+            "outbound.log_index AS outbound_log_index",
+            "outbound_time",
+            "outbound.volume_usd AS outbound_volume_usd",
+        )
     )
 
 

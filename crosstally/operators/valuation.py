@@ -38,15 +38,16 @@ def enrich_transfers(
         "decimals",
     )
     rates = rates.selectExpr("rate_date AS eur_rate_date", "usd_to_eur")
-    return (
+    enriched = (
         lookup(transfers, prices, ["source_chain", "sending_asset_id", "block_date"])
         .join(rates, F.expr("block_date = eur_rate_date"), "left")
         .join(sentiment, F.expr("block_date = fear_greed_date"), "left")
         .withColumn("amount_adjusted", amount_adjusted(F.col("amount_raw"), F.col("decimals")))
         .transform(_with_volume_usd)
         .transform(_with_volume_eur)
-        .select(ENRICHED_FACT.columns)
     )
+    present = set(enriched.columns)
+    return enriched.select([name for name in ENRICHED_FACT.columns if name in present])
 
 
 def value_in_usd(staged: DataFrame, prices: DataFrame, token_decimals: DataFrame) -> DataFrame:
@@ -67,21 +68,23 @@ def value_in_usd(staged: DataFrame, prices: DataFrame, token_decimals: DataFrame
 
 def with_eur(valued: DataFrame, raw_rates: DataFrame) -> DataFrame:
     """Convert ``volume_usd`` at the last rate published on or before the transfer's date."""
-    calendar = market_data.forward_fill_fx(raw_rates).select("rate_date", "usd_to_eur")
+    # A rate is listed once per month that it serves, so a stray date cannot inflate the table much.
+    months = F.explode(F.expr("sequence(trunc(observed_date, 'MM'), last_day, INTERVAL 1 MONTH)"))
+    spans = market_data.rate_spans(raw_rates).withColumn("rate_month", months)
     last_published = market_data.rate_observations(raw_rates).agg(F.max("rate_date")).scalar()
     rate_date = F.when(F.col("block_date").isNotNull(), F.least("block_date", last_published))
-    # The calendar has one row per day by construction, which bounds the broadcast.
+    serves = "rate_month = trunc(rate_date, 'MM') AND rate_date BETWEEN observed_date AND last_day"
     return _with_volume_eur(
         valued.withColumn("rate_date", rate_date)
-        .join(F.broadcast(calendar), "rate_date", "left")
-        .drop("rate_date")
+        .join(spans, F.expr(serves), "left")
+        .select(*valued.columns, "usd_to_eur")
     )
 
 
 def with_sentiment(valued: DataFrame, raw_sentiment: DataFrame) -> DataFrame:
     """Add the score and label of the transfer's date, from a table of one row per day."""
     readings = market_data.daily_sentiment(raw_sentiment)
-    return valued.join(F.broadcast(readings), "block_date", "left")
+    return valued.join(readings, "block_date", "left")
 
 
 def carry_forward_valuation(valued: DataFrame, prices: DataFrame, max_age_days: int) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_present
-from crosstally.tables import EVENT_KEY, PRICE_KEY, RAW_TRANSFERS, TRANSFER_EXPORT
+from crosstally.tables import EVENT_KEY, PRICE_KEY, RAW_TRANSFERS, TRANSFER_EXPORT, VALUED_FACT
 
 # The latest delivery of an event wins. Comparing all other columns next makes the choice
 # independent of the order in which rows arrive.
 _EVENT_PRECEDENCE = ["loaded_at", *(c for c in TRANSFER_EXPORT.columns if c not in EVENT_KEY)]
 
+# Events with conflicting versions are marked in a bitmap of this many 64-bit words, which bounds
+# its broadcast. A false mark only makes an event carry more than it needs.
+_BITMAP_WORDS = 2**22
+
 
 def greatest_row(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the greatest values of the ``precedence`` columns taken together, nulls lowest.
@@ -29,6 +33,42 @@ def newest_events(raw: DataFrame) -> DataFrame:
     return greatest_row(keyed, EVENT_KEY, _EVENT_PRECEDENCE).select(RAW_TRANSFERS.columns)
 
 
+def with_precedence(raw: DataFrame) -> DataFrame:
+    """The raw rows that name an event, with the ``precedence`` by which ``newest`` chooses.
+
+    The load time nearly always decides. Only an event that has different rows with one load time
+    carries them whole, so the payload can be parsed and dropped before versions are shuffled.
+    """
+    keyed = raw.filter(all_present(*EVENT_KEY)).withColumn("event", F.xxhash64(*EVENT_KEY))
+    word = F.expr(f"pmod(shiftright(event, 6), {_BITMAP_WORDS})")
+    bit = "shiftleft(1L, int(event & 63))"
+    # A hash skips nulls, so their places are hashed as well.
+    content = F.xxhash64(*_EVENT_PRECEDENCE, *map(F.isnull, _EVENT_PRECEDENCE))
+    conflicts = (
+        keyed.withColumn("content", content)
+        .groupBy("event", "loaded_at")
+        .agg(F.expr("min(content) != max(content) AS differ"))
+        .filter("differ")
+        .groupBy(word.alias("word"))
+        .agg(F.expr(f"bit_or({bit}) AS marks"))
+    )
+    tie_break = F.when(F.expr(f"marks & {bit} != 0"), F.struct(*_EVENT_PRECEDENCE))
+    return (
+        keyed.withColumn("word", word)
+        .join(F.broadcast(conflicts), "word", "left")
+        .select(*raw.columns, F.struct("loaded_at", tie_break.alias("row")).alias("precedence"))
+    )
+
+
+def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the row of greatest ``precedence``.
+
+    Spark keeps one row per key and task before the shuffle, and only the columns that are used.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("precedence")))
+    return rows.withColumn("rank", rank).filter("rank = 1").drop("rank", "precedence")
+
+
 def keyless_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that ``newest_events`` leaves out because they name no event."""
     return raw.filter(~all_present(*EVENT_KEY))
@@ -64,6 +104,15 @@ def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def merge_valued(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each valued event in the version that was loaded last; the incoming one if they tie."""
+    sides = [
+        side.withColumn("precedence", F.struct("loaded_at", F.lit(rank).alias("side")))
+        for rank, side in enumerate([stored, incoming])
+    ]
+    return newest(sides[0].unionByName(sides[1]), VALUED_FACT.key)
+
+
 def merge_prices(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming daily prices, with the price that each key had when first stored."""
     first_prices = stored.select(*PRICE_KEY, "previous_price_usd")

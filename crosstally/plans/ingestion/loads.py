@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally import tables
+from crosstally import files, tables
 from crosstally.functions.measures import transfer_count
 from crosstally.operators import profiling
 from crosstally.operators.tokens import distinct_tokens
@@ -23,7 +23,7 @@ SOURCES = ("transfers", "prices", "rates", "sentiment")
 def export_lines(landed: Warehouse, exports_dir: str | None) -> DataFrame:
     """The lines of the CSV files in ``exports_dir`` or, without one, the landed table of lines."""
     if exports_dir:
-        return exports.read_export_files(landed.spark, exports_dir)
+        return exports.with_headers(exports.read_export_files(landed.spark, exports_dir))
     return landed.read(tables.TRANSFER_CSV_LINES)
 
 
@@ -52,24 +52,39 @@ class Loader:
     fallback: fx_feed.FallbackCalendar = fx_feed.FallbackCalendar()
 
     def transfers(self) -> None:
-        """Store the readable export lines and quarantine the others."""
-        warehouse = self.warehouse
-        loaded, rejected = exports.split_export_lines(export_lines(self.landed, self.exports_dir))
-
-        def store() -> None:
-            warehouse.replace(tables.RAW_TRANSFERS, loaded)
-            counts = (
-                warehouse.read(tables.RAW_TRANSFERS)
-                .rollup("chain")
-                .agg(F.expr("grouping(chain) = 1 AS is_total"), transfer_count())
-            )
-            report("transfers loaded", counts.orderBy(F.desc("transfer_count")))
-
-        def quarantine() -> None:
-            warehouse.replace(tables.REJECTED_LINES, rejected)
-            report("lines rejected", rejected.groupBy("reason").count())
+        """Store the readable export lines by date and quarantine the others.
 
-        run_together(warehouse.spark, store, quarantine)
+        Each line is parsed and written once, into a folder per outcome, and the folder of accepted
+        lines becomes the table. If there are none, a stored table stays and the load fails.
+        """
+        warehouse, raw = self.warehouse, tables.RAW_TRANSFERS
+        lines = exports.judge_export_lines(export_lines(self.landed, self.exports_dir))
+        with warehouse.draft(raw) as folder:
+            lines.withColumn("accepted", F.col("reason").isNull()).write.parquet(
+                folder, partitionBy=["accepted", raw.partition_by]
+            )
+            rejected, accepted = (f"{folder}/accepted={flag}" for flag in ("false", "true"))
+            quarantined = lines.limit(0)
+            if files.exists(warehouse.spark, rejected):
+                quarantined = warehouse.spark.read.schema(lines.schema).parquet(rejected)
+            warehouse.replace(tables.REJECTED_LINES, quarantined)
+            if files.exists(warehouse.spark, accepted):
+                warehouse.promote(raw, accepted)
+            elif warehouse.exists(raw) and not warehouse.read(raw).isEmpty():
+                raise exports.EmptyExportError(
+                    f"no record could be loaded; see {warehouse.path(tables.REJECTED_LINES)}"
+                )
+            else:
+                warehouse.replace(raw, lines.limit(0))
+
+        is_total = F.expr("grouping(chain) = 1 AS is_total")
+        loaded = warehouse.read(raw).rollup("chain").agg(is_total, transfer_count())
+        reasons = warehouse.read(tables.REJECTED_LINES).groupBy("reason").count()
+        run_together(
+            warehouse.spark,
+            lambda: report(warehouse, "transfers_loaded", loaded),
+            lambda: report(warehouse, "lines_rejected", reasons),
+        )
 
     def prices(self, raw_transfers: DataFrame) -> None:
         """Store the prices of the transferred tokens, and list the tokens left without."""
@@ -82,7 +97,7 @@ class Loader:
             return
         self.warehouse.replace(tables.RAW_TOKEN_PRICES, price_feed.raw_prices(answered))
         stored = self.warehouse.read(tables.RAW_TOKEN_PRICES)
-        report("prices loaded", profiling.price_feed_coverage(stored))
+        report(self.warehouse, "prices_loaded", profiling.price_feed_coverage(stored))
 
     def rates(self) -> None:
         """Store the rates of the newest response or, if it failed, the fallback calendar."""
@@ -94,7 +109,8 @@ class Loader:
         if fell_back:
             log.warning("the exchange-rate feed failed; loaded %s", self.fallback)
         coverage = profiling.date_coverage(rates, "rate_date")
-        report("rates loaded", coverage.withColumn("is_fallback", F.lit(fell_back)))
+        coverage = coverage.withColumn("is_fallback", F.lit(bool(fell_back)))
+        report(self.warehouse, "rates_loaded", coverage)
 
     def sentiment(self) -> None:
         """Store the history of the newest usable response, in date order."""
@@ -106,14 +122,14 @@ class Loader:
             log.warning("the sentiment feed failed; the stored history stays as it is")
             return
         self.warehouse.replace(tables.RAW_FEAR_GREED, history.orderBy("index_date"))
-        report("sentiment loaded", profiling.date_coverage(history, "index_date"))
-        report("sentiment labels", profiling.sentiment_distribution(history))
+        report(self.warehouse, "sentiment_loaded", profiling.date_coverage(history, "index_date"))
+        report(self.warehouse, "sentiment_labels", profiling.sentiment_distribution(history))
 
     def run(self, sources: Collection[str] = SOURCES) -> None:
         """Run the named loads side by side; prices wait for the transfers that name their tokens.
 
-        A feed that cannot be loaded is logged and stops nothing. A failed transfer load is raised
-        once the independent feeds are in, because nothing downstream makes sense without it.
+        A feed that cannot be read is logged and stops nothing. A failed transfer load, and any
+        table that cannot be written, is raised once the other loads have ended.
         """
         if unknown := set(sources) - set(SOURCES):
             raise ValueError(f"unknown sources {sorted(unknown)}; choose from {SOURCES}")

@@ -1,4 +1,4 @@
-"""Jobs that fit a model to the transfers. Those that predict log their error on held-out data."""
+"""Jobs that fit a model to the transfers. Each prediction's held-out error is reported."""
 
 from datetime import date, timedelta
 
@@ -8,6 +8,7 @@ from crosstally.operators import bridge_choice, farms, segments, sentiment, tren
 from crosstally.plans.models import Models
 from crosstally.plans.running import report
 from crosstally.scratch import snapshot
+from crosstally.sources.warehouse import Warehouse
 
 
 def sentiment_effect_model(
@@ -19,33 +20,46 @@ def sentiment_effect_model(
 
 
 def forecast_chain_activity(
-    spark: SparkSession, data_dir: str, start: date = date(2026, 1, 25)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2026, 1, 25),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each chain's daily transfers for the week from ``start``, next to the outcome."""
     forecast = snapshot(trends.forecast_chain_activity(Models.over(spark, data_dir).events, start))
-    report("mean absolute error", trends.forecast_errors(forecast))
+    warehouse = Warehouse.for_output(spark, warehouse_dir)
+    report(warehouse, "forecast_errors", trends.forecast_errors(forecast))
     return forecast
 
 
 def predict_bridge_choice(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 18)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2026, 1, 18),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Learn the choice of bridge from the transfers before ``cutoff`` and score the later ones."""
     valued = Models.over(spark, data_dir).valued(sentiment=True)
     training, held_out = bridge_choice.split_examples(valued, cutoff)
     model = bridge_choice.train(training)
     predictions = snapshot(bridge_choice.predict(model, held_out))
-    report("bridge choice", bridge_choice.accuracy(model, predictions))
+    warehouse = Warehouse.for_output(spark, warehouse_dir)
+    report(warehouse, "bridge_choice_accuracy", bridge_choice.accuracy(model, predictions))
     return predictions
 
 
 def wallet_segments(
-    spark: SparkSession, data_dir: str, k: int = 6, min_volume_usd: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 6,
+    min_volume_usd: float = 0.01,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Segment wallets by behaviour, to tell dust farmers and retail users from institutions."""
     features = segments.wallet_features(Models.over(spark, data_dir).valued(), min_volume_usd)
     segmented = segments.assign_segments(features, k)
-    report("wallet segment", segments.describe_segments(segmented))
+    warehouse = Warehouse.for_output(spark, warehouse_dir)
+    report(warehouse, "wallet_segments", segments.describe_segments(segmented))
     return segmented
 
 

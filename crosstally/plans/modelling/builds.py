@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from crosstally import files, tables
 from crosstally.operators import marts
+from crosstally.plans.lineage import Lineage
 from crosstally.plans.running import log, run_together
 from crosstally.sources.warehouse import Day, Warehouse, on_dates
 from crosstally.tables import Table
@@ -31,24 +32,30 @@ def copy_lookups(source: Warehouse, warehouse: Warehouse, *lookups: Table) -> No
             warehouse.replace(table, source.read(table))
 
 
-def store_fact(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def store_fact(warehouse: Warehouse, table: Table, lineage: Lineage, rows: DataFrame) -> DataFrame:
     """Replace a fact and return it as stored. Unpriced rows are expected, and only warned of."""
     warehouse.replace(table, rows)
+    lineage.record(warehouse, table)
     stored = warehouse.read(table)
     if unpriced := stored.filter("volume_usd IS NULL").count():
         log.warning("%s: %d rows have no USD volume", table.name, unpriced)
     return stored
 
 
-def store_marts(warehouse: Warehouse, fact: DataFrame, by_date: bool = False) -> None:
-    """Replace the three marts in full, from a stored fact."""
-    _build_together(warehouse.replace, MARTS_BY_DATE if by_date else MARTS, fact)
+def store_marts(warehouse: Warehouse, fact: Table, by_date: bool = False) -> None:
+    """Replace the three marts in full from a stored fact, whose lineage they take on."""
+    for other in {Lineage.of_table(warehouse, mart).fact for mart in MARTS} - {"", fact.name}:
+        log.warning("marts of %s give way to marts of %s, which counts otherwise", other, fact.name)
+    _build_together(warehouse.replace, MARTS_BY_DATE if by_date else MARTS, warehouse.read(fact))
+    Lineage.of_table(warehouse, fact).record(warehouse, *MARTS)
 
 
-def refresh_marts(warehouse: Warehouse, fact: DataFrame, dates: Collection[Day]) -> None:
+def refresh_marts(
+    warehouse: Warehouse, fact: DataFrame, dates: Collection[Day], emptied: Collection[Day]
+) -> None:
     """Replace the given dates of the three marts, which must be stored by date."""
     touched = fact.filter(on_dates("block_date", dates))
-    _build_together(warehouse.replace_partitions, MARTS_BY_DATE, touched)
+    _build_together(partial(warehouse.replace_partitions, emptied=emptied), MARTS_BY_DATE, touched)
 
 
 def _build_together(

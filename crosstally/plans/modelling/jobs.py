@@ -7,6 +7,7 @@ from crosstally import tables
 from crosstally.functions import measures
 from crosstally.operators import marts, profiling, versions
 from crosstally.operators.joins import union_all
+from crosstally.plans.lineage import Lineage
 from crosstally.plans.modelling import builds
 from crosstally.plans.models import Models
 from crosstally.plans.running import run_together
@@ -44,7 +45,9 @@ def build_transfer_fact(
 ) -> DataFrame:
     """Store the enriched fact: every loaded transfer with its price, volumes and sentiment."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
-    return builds.store_fact(warehouse, tables.ENRICHED_FACT, models.enrich(models.raw_transfers))
+    fact = tables.ENRICHED_FACT
+    lineage = Lineage.of_inputs(models.store, fact)
+    return builds.store_fact(warehouse, fact, lineage, models.enrich(models.raw_transfers))
 
 
 def daily_volume_by_chain(
@@ -93,7 +96,7 @@ def build_warehouse(
         lambda: build_transfer_fact(spark, data_dir, warehouse.root),
     )
     fact = warehouse.read(tables.ENRICHED_FACT)
-    builds.store_marts(warehouse, fact)
+    builds.store_marts(warehouse, tables.ENRICHED_FACT)
     stored_marts = {table.name: warehouse.read(table) for table in builds.MARTS}
     publish_views({**models.staging_views, tables.ENRICHED_FACT.name: fact, **stored_marts})
 
@@ -123,7 +126,7 @@ def dedup_transfers(
     """Keep the newest version of each event, and quarantine the rows that name no event."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
     warehouse.replace(tables.KEYLESS_TRANSFERS, versions.keyless_rows(models.raw_transfers))
-    return models.events
+    return versions.newest_events(models.raw_transfers)
 
 
 def valued_transfers(
@@ -136,11 +139,14 @@ def valued_transfers(
 
     The events are the deduplicated raw transfers or, with ``from_merged_events``, the table that
     ``merge_transfer_exports`` maintains. The fact is stored only if ``warehouse_dir`` is given.
-    Reports that are run on that folder then read it instead of valuing the events again.
+    Reports that are run on that folder read it for as long as its inputs stay unchanged.
     """
-    models = Models.over(spark, data_dir)
-    events = models.read(tables.TRANSFER_EVENTS) if from_merged_events else models.events
-    valued = models.value(events, eur=True, sentiment=True)
-    if warehouse_dir is None:
-        return valued
-    return builds.store_fact(Warehouse(spark, warehouse_dir), tables.VALUED_FACT, valued)
+    models, fact = Models.over(spark, data_dir), tables.VERSIONED_VALUED_FACT
+    lineage = Lineage.of_inputs(models.store, fact) if warehouse_dir else None
+    valued = models.versioned(models.read(tables.TRANSFER_EVENTS) if from_merged_events else None)
+    if lineage:
+        if from_merged_events:
+            # Raw rows may have landed since the merged table began, so a refresh must see them all.
+            lineage = Lineage(lineage.fact, lineage.source, lineage.inputs)
+        valued = builds.store_fact(Warehouse(spark, warehouse_dir), fact, lineage, valued)
+    return valued.drop("loaded_at")

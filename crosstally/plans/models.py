@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import tables
 from crosstally.operators import market_data, staging, valuation, versions
+from crosstally.plans.lineage import is_current
 from crosstally.scratch import snapshot
 from crosstally.sources.warehouse import Warehouse
 from crosstally.tables import Table
@@ -17,8 +18,8 @@ from crosstally.tables import Table
 class Models:
     """Lazy plans for the staging models and the two facts.
 
-    A fact that is stored in the folder is read as of its last build. Otherwise it is derived
-    from the raw tables, so every report also works before anything has been built.
+    A fact is derived from the raw tables. One that is stored in the folder stands in for that
+    only while its lineage shows that no input has changed since it was built.
     """
 
     store: Warehouse
@@ -33,6 +34,10 @@ class Models:
         """One of the folder's tables."""
         return self.store.read_or_empty(table) if self.missing_is_empty else self.store.read(table)
 
+    def has_current(self, table: Table, fact: Table | None = None) -> bool:
+        """Whether a fact, or a mart of ``fact``, is stored and up to date."""
+        return is_current(self.store, table, fact or table)
+
     @cached_property
     def raw_transfers(self) -> DataFrame:
         """Every delivery of every transfer event."""
@@ -40,8 +45,15 @@ class Models:
 
     @cached_property
     def events(self) -> DataFrame:
-        """The newest delivery of each event."""
-        return versions.newest_events(self.raw_transfers)
+        """The newest delivery of each event; only the columns that are used get shuffled."""
+        return versions.newest(versions.with_precedence(self.raw_transfers), tables.EVENT_KEY)
+
+    @cached_property
+    def transfers(self) -> DataFrame:
+        """The newest delivery of each event, staged, with ``loaded_at``."""
+        deliveries = versions.with_precedence(self.raw_transfers)
+        staged = self._stage(deliveries, ["loaded_at", "precedence"])
+        return versions.newest(staged, tables.VALUED_FACT.key)
 
     @cached_property
     def native_tokens(self) -> DataFrame:
@@ -99,14 +111,15 @@ class Models:
 
     def enriched(self) -> DataFrame:
         """The enriched fact: every delivery with every matching price, rate and score."""
-        if self.store.is_built(tables.ENRICHED_FACT):
+        if self.has_current(tables.ENRICHED_FACT):
             return self.read(tables.ENRICHED_FACT)
         return self.enrich(self.raw_transfers)
 
     def stored_enriched(self, *columns: str) -> DataFrame:
         """Columns of the enriched fact for reading repeatedly: stored, or else a snapshot."""
-        selected = self.enriched().select(*columns)
-        return selected if self.store.is_built(tables.ENRICHED_FACT) else snapshot(selected)
+        if self.has_current(tables.ENRICHED_FACT):
+            return self.read(tables.ENRICHED_FACT).select(*columns)
+        return snapshot(self.enrich(self.raw_transfers).select(*columns))
 
     def value(
         self,
@@ -116,7 +129,19 @@ class Models:
         keep: Sequence[str] = (),
     ) -> DataFrame:
         """Value the given events in USD, and join the other two feeds only on request."""
-        staged = staging.stage_transfers(events, self.native_tokens, parse_once=True, keep=keep)
+        return self._value_staged(self._stage(events, keep), eur, sentiment, keep)
+
+    def versioned(self, events: DataFrame | None = None) -> DataFrame:
+        """The given events, or else all, as rows of the valued fact as it is stored."""
+        staged = self.transfers if events is None else self._stage(events, ["loaded_at"])
+        return self._value_staged(staged, eur=True, sentiment=True, keep=["loaded_at"])
+
+    def _stage(self, events: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return staging.stage_transfers(events, self.native_tokens, parse_once=True, keep=keep)
+
+    def _value_staged(
+        self, staged: DataFrame, eur: bool, sentiment: bool, keep: Sequence[str] = ()
+    ) -> DataFrame:
         valued = valuation.value_in_usd(staged, self.daily_prices, self.token_decimals)
         if eur:
             valued = valuation.with_eur(valued, self.read(tables.RAW_EUR_RATES))
@@ -127,6 +152,6 @@ class Models:
 
     def valued(self, eur: bool = False, sentiment: bool = False) -> DataFrame:
         """The valued fact, each event once, with at least the requested parts."""
-        if self.store.is_built(tables.VALUED_FACT):
+        if self.has_current(tables.VALUED_FACT):
             return self.read(tables.VALUED_FACT)
-        return self.value(self.events, eur, sentiment)
+        return self._value_staged(self.transfers, eur, sentiment)

@@ -1,18 +1,18 @@
 """Jobs that test the models, list what fails, and explain gaps and distortions."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally import tables
 from crosstally.functions.columns import all_present
-from crosstally.operators import audits, checks, marts, staging
+from crosstally.operators import audits, checks, marts, staging, valuation
 from crosstally.operators.joins import union_all
 from crosstally.plans.modelling.builds import MARTS
 from crosstally.plans.models import Models
 from crosstally.plans.quality import suite
+from crosstally.scratch import snapshot
 from crosstally.sources.warehouse import Warehouse
 
 
@@ -21,20 +21,26 @@ def quality_report(
 ) -> DataFrame:
     """Run the forty data tests over the eight models and grade each as PASS, WARN or ERROR.
 
-    Stored models are tested as they are and missing ones are derived. The overall verdict is
-    logged; with ``strict``, an ERROR also raises ``QualityError`` once the report is stored.
+    Stored models that are up to date are tested as they are, and others are derived. The verdict
+    is logged; with ``strict``, an ERROR also raises ``QualityError`` once the report is stored.
     """
     models, fact_table = Models.over(spark, data_dir), tables.ENRICHED_FACT
-    needed = dict.fromkeys([*suite.REQUIRED_COLUMNS[fact_table.name], *marts.MART_INPUTS])
-    fact = models.stored_enriched(*needed)
-    # No test looks at the median, so a derived mart is spared the passes that make it exact.
-    builders = MARTS | {tables.BRIDGE_MART: partial(marts.daily_volume_by_bridge, exact=False)}
+    needed = list(dict.fromkeys([*suite.REQUIRED_COLUMNS[fact_table.name], *marts.MART_INPUTS]))
+    views = models.staging_views
+    if models.has_current(fact_table):
+        fact = models.read(fact_table)
+    else:
+        # Payloads are parsed once, for the tests of the staging view and for the fact.
+        staged = [name for name in models.stg_transfers.columns if name in {*needed, "amount_raw"}]
+        views["stg_transfers"] = snapshot(models.stg_transfers.select(staged))
+        fact = snapshot(valuation.enrich_transfers(*views.values()).select(needed))
     built = {
-        table: models.read(table) if models.store.is_built(table) else build(fact)
-        for table, build in builders.items()
+        table: models.read(table) if models.has_current(table, fact_table) else build(fact)
+        for table, build in MARTS.items()
     }
+    tested = views | {table.name: rows for table, rows in {fact_table: fact, **built}.items()}
     warehouse = Warehouse.for_output(spark, warehouse_dir)
-    return suite.run_suite(models, warehouse, fact_table, {fact_table: fact, **built}, strict)
+    return suite.run_suite(models, warehouse, fact_table, tested, strict)
 
 
 def transfer_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +166,7 @@ def event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reused_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transfer ids that several events claim, which breaks matching with partners."""
-    events = Models.over(spark, data_dir).events
-    return audits.reused_transaction_ids(staging.unpack_transfers(events, parse_once=True))
+    return audits.reused_transaction_ids(Models.over(spark, data_dir).transfers)
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,10 +59,9 @@ def accepted_chains(models: Models) -> DataFrame:
 
 
 def run_suite(
-    models: Models, warehouse: Warehouse, fact: Table, built: dict[Table, DataFrame], strict: bool
+    models: Models, warehouse: Warehouse, fact: Table, tested: dict[str, DataFrame], strict: bool
 ) -> DataFrame:
-    """Test the staging views and the ``built`` fact and marts; store and log the outcome."""
-    tested = {**models.staging_views, **{table.name: rows for table, rows in built.items()}}
+    """Test the staging views, the fact and the marts, given by name; store and log the outcome."""
     suite = [
         *(Check(name, column, "not_null") for name in tested for column in REQUIRED_COLUMNS[name]),
         # The price service does not cover every token, so gaps are tracked but tolerated.

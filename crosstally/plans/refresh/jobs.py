@@ -1,14 +1,16 @@
 """Jobs that bring a warehouse up to date. Each can be repeated, or restarted after a stop."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally import tables
 from crosstally.functions.dates import time_literal
 from crosstally.operators import market_data, valuation, versions
 from crosstally.plans.ingestion import loads
+from crosstally.plans.lineage import Lineage
 from crosstally.plans.modelling import builds
 from crosstally.plans.models import Models
 from crosstally.plans.quality import suite
@@ -16,8 +18,8 @@ from crosstally.plans.running import log, run_together
 from crosstally.scratch import snapshot
 from crosstally.sources import exports, price_feed
 from crosstally.sources.fx_feed import FallbackCalendar
-from crosstally.sources.upserts import take_incoming, upsert
-from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
+from crosstally.sources.upserts import upsert
+from crosstally.sources.warehouse import Warehouse, on_dates
 from crosstally.tables import Table
 
 
@@ -49,12 +51,12 @@ def end_to_end_refresh(
     )
     # A feed that has never been loaded leaves the transfers unvalued; it does not end the run.
     models = Models(warehouse, missing_is_empty=True)
-    valued = models.value(models.events, eur=True, sentiment=True)
-    fact = builds.store_fact(warehouse, tables.VALUED_FACT, valued)
-    builds.store_marts(warehouse, fact)
-    built = {tables.VALUED_FACT: fact, **{table: warehouse.read(table) for table in builds.MARTS}}
-    suite.run_suite(models, warehouse, tables.VALUED_FACT, built, strict)
-    return built[tables.CHAIN_MART].select(
+    lineage = Lineage.of_inputs(warehouse, tables.VALUED_FACT)
+    builds.store_fact(warehouse, tables.VERSIONED_VALUED_FACT, lineage, models.versioned())
+    builds.store_marts(warehouse, tables.VALUED_FACT)
+    built = {table.name: warehouse.read(table) for table in (tables.VALUED_FACT, *builds.MARTS)}
+    suite.run_suite(models, warehouse, tables.VALUED_FACT, models.staging_views | built, strict)
+    return built[tables.CHAIN_MART.name].select(
         "source_chain",
         "block_date",
         "transfer_count",
@@ -80,7 +82,8 @@ def merge_transfer_exports(
     lines = loads.export_lines(models.store, exports_dir)
     incoming, rejected = exports.split_export_lines(lines, require_key=True)
     if not warehouse.is_built(tables.TRANSFER_EVENTS):
-        _store_starting_rows(warehouse, tables.TRANSFER_EVENTS, models.events)
+        events = versions.newest_events(models.raw_transfers)
+        _store_starting_rows(warehouse, tables.TRANSFER_EVENTS, events)
     warehouse.replace(tables.UNMERGED_LINES, rejected)
     upsert(warehouse, tables.TRANSFER_EVENTS, incoming, versions.merge_events)
     return warehouse.read(tables.TRANSFER_EVENTS)
@@ -123,31 +126,36 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Rebuild only the days of the enriched fact and its marts that new or late rows touch.
 
-    ``cutoff`` is the load time up to which the stored tables are current. Tables that are not
-    there yet are first built from the rows loaded before it. The touched days are found in the
-    raw table, not in what is stored, so a restart redoes exactly the same days.
+    Each table records which raw rows it holds, and that record advances only after all writes.
+    A restart thus redoes the same days, and a run with nothing new rewrites nothing. ``cutoff``
+    matters only without a stored fact, which is then first built from the rows loaded before it.
     """
     models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
-    raw, fact = models.raw_transfers, tables.ENRICHED_FACT
-    is_new = F.col("loaded_at") >= time_literal(cutoff)
+    fact = tables.ENRICHED_FACT
+    target, raw = Lineage.of_inputs(models.store, fact), models.raw_transfers
     if not warehouse.is_built(fact):
-        warehouse.replace(fact, models.enrich(raw.filter(~is_new)))
-    if not all(map(warehouse.is_built, builds.MARTS_BY_DATE)):
-        builds.store_marts(warehouse, warehouse.read(fact), by_date=True)
-
-    dates = distinct_dates(raw.filter(is_new), "evt_block_date")
-    log.info("rebuilding %d days that have rows loaded since %s", len(dates), cutoff)
+        _store_rows_before(cutoff, models, warehouse, fact, models.enrich)
+    held, marts = Lineage.of_table(warehouse, fact), builds.MARTS_BY_DATE
+    is_in_step = all(Lineage.of_table(warehouse, mart) == held for mart in marts)
+    if not (is_in_step and all(map(warehouse.is_built, marts))):
+        builds.store_marts(warehouse, fact, by_date=True)
+
+    dates = set.union(*held.backlog(raw))
+    log.info("rebuilding %d days", len(dates))
     if dates:
+        emptied = dates - set(target.dates)
         touched = raw.filter(on_dates("evt_block_date", dates))
-        warehouse.replace_partitions(fact, models.enrich(touched))
-        builds.refresh_marts(warehouse, warehouse.read(fact), dates)
+        warehouse.replace_partitions(fact, models.enrich(touched), emptied)
+        builds.refresh_marts(warehouse, warehouse.read(fact), dates, emptied)
+    lineage = held.caught_up(target, dates)
+    lineage.record(warehouse, *marts, fact)
     return warehouse.read(tables.CHAIN_MART).select(
         "block_date",
         "source_chain",
         "transfer_count",
         "total_volume_usd",
         "total_volume_eur",
-        on_dates("block_date", dates).eqNullSafe(True).alias("was_rebuilt"),
+        on_dates("block_date", lineage.rebuilt_dates).eqNullSafe(True).alias("was_rebuilt"),
     )
 
 
@@ -157,20 +165,43 @@ def incremental_valued_refresh(
     warehouse_dir: str | None = None,
     cutoff: datetime = datetime(2026, 1, 25),
 ) -> DataFrame:
-    """Bring the stored valued fact up to date by valuing only the rows loaded since ``cutoff``.
+    """Bring the stored valued fact up to date by valuing only the rows that it does not hold yet.
 
-    Such a row is newer than every version behind the stored fact, so it simply replaces its
-    event, even on another date. Other events keep their volumes, whatever prices have landed
-    since. A fact that is not there yet is first built from the older rows.
+    Those are the rows past its high-water mark, and any that landed behind it. A row replaces its
+    event, even on another date, unless the stored version was loaded later. Other events keep
+    their volumes, whatever prices have landed since. ``cutoff`` matters only without a stored
+    fact, which is then first built from the rows loaded before it.
     """
     models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
-    is_new = F.col("loaded_at") >= time_literal(cutoff)
+    fact = tables.VERSIONED_VALUED_FACT
+    target, raw = Lineage.of_inputs(models.store, fact), models.raw_transfers
 
-    def valued(loaded: Column) -> DataFrame:
-        events = versions.newest_events(models.raw_transfers.filter(loaded))
-        return models.value(events, eur=True, sentiment=True)
+    def value(deliveries: DataFrame) -> DataFrame:
+        return models.versioned(versions.newest_events(deliveries))
 
-    if not warehouse.is_built(tables.VALUED_FACT):
-        warehouse.replace(tables.VALUED_FACT, valued(~is_new))
-    upsert(warehouse, tables.VALUED_FACT, snapshot(valued(is_new)), take_incoming)
+    if not warehouse.is_built(fact):
+        _store_rows_before(cutoff, models, warehouse, fact, value)
+    held = Lineage.of_table(warehouse, fact)
+    with_new_rows, backfilled = held.backlog(raw)
+    due = raw.filter(on_dates("evt_block_date", with_new_rows) & held.is_past_mark)
+    if backfilled:
+        # A row behind the mark may lose to another version of its event, on any date.
+        due = due.union(raw.filter(on_dates("evt_block_date", backfilled)))
+        due = raw.join(due.select(*tables.EVENT_KEY), list(tables.EVENT_KEY), "left_semi")
+    if with_new_rows or backfilled:
+        upsert(warehouse, fact, snapshot(value(due)), versions.merge_valued)
+    held.caught_up(target, with_new_rows | backfilled).record(warehouse, fact)
     return warehouse.read(tables.VALUED_FACT)
+
+
+def _store_rows_before(
+    cutoff: datetime,
+    models: Models,
+    warehouse: Warehouse,
+    fact: Table,
+    build: Callable[[DataFrame], DataFrame],
+) -> None:
+    lineage = Lineage.of_inputs(models.store, fact, before=cutoff)
+    older = models.read(tables.RAW_TRANSFERS).filter(F.col("loaded_at") < time_literal(cutoff))
+    warehouse.replace(fact, build(older))
+    lineage.record(warehouse, fact)

@@ -1,4 +1,4 @@
-"""What the jobs share while they run: concurrent steps and reports in the log."""
+"""What the jobs share while they run: concurrent steps and reports."""
 
 import logging
 from collections.abc import Callable
@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger("crosstally")
+from crosstally.sources.warehouse import Warehouse
+from crosstally.tables import Table
 
-_MAX_LOGGED_ROWS = 200
+log = logging.getLogger("crosstally")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
@@ -20,10 +21,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
         future.result()
 
 
-def report(title: str, summary: DataFrame) -> None:
-    """Log a small summary table, a line per row."""
-    rows = summary.take(_MAX_LOGGED_ROWS + 1)
-    for row in rows[:_MAX_LOGGED_ROWS]:
-        log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
-    if len(rows) > _MAX_LOGGED_ROWS:
-        log.info("%s: further rows are not logged", title)
+def report(warehouse: Warehouse, name: str, summary: DataFrame) -> None:
+    """Store a summary as the table ``reports/<name>``, and log it, a line per row."""
+    table = Table(f"reports/{name}", ", ".join(map(" ".join, summary.dtypes)))
+    warehouse.overwrite(table, summary)
+    if log.isEnabledFor(logging.INFO):
+        for row in warehouse.read(table).toLocalIterator():
+            log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))

@@ -38,7 +38,7 @@ def multi_hop_journeys(spark: SparkSession, data_dir: str, max_wait_hours: float
     """Chain consecutive transfers into journeys, so that funds moved on are not taken as new."""
     models = Models.over(spark, data_dir)
     return fund_tracing.multi_hop_journeys(
-        staging.unpack_transfers(models.events),
+        models.transfers,
         models.read(tables.CHAIN_IDS),
         timedelta(hours=max_wait_hours),
     )
@@ -54,11 +54,13 @@ def journey_adjusted_volume(
     )
 
 
-def return_transfers(spark: SparkSession, data_dir: str, max_wait_hours: float = 24) -> DataFrame:
+def return_transfers(
+    spark: SparkSession, data_dir: str, max_wait_hours: float = 24, tolerance: float = 0.1
+) -> DataFrame:
     """Find funds that are bridged out and straight back, which adds volume but moves nothing."""
     models = Models.over(spark, data_dir)
     return fund_tracing.return_transfers(
-        models.valued(), models.read(tables.CHAIN_IDS), timedelta(hours=max_wait_hours)
+        models.valued(), models.read(tables.CHAIN_IDS), timedelta(hours=max_wait_hours), tolerance
     )
 
 

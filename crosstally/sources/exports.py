@@ -1,4 +1,7 @@
-"""CSV exports of transfer events: one record per line, with headers anywhere."""
+"""CSV exports of transfer events: one record per line, with headers anywhere.
+
+The landed table of lines has the documented column order. A file's own header decides its order.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +9,19 @@ from pyspark.sql import functions as F
 from crosstally.functions.casts import parse_date, parse_long, parse_time
 from crosstally.functions.columns import all_present, once_per_row
 from crosstally.functions.csv_text import CSV_OPTIONS, is_csv_record
+from crosstally.operators.joins import lookup
 from crosstally.scratch import snapshot
 from crosstally.tables import EVENT_KEY, RAW_TRANSFERS, REJECTED_LINES, TRANSFER_EXPORT
 
 _HEADER = r'\A(?:bridgeData|"bridgeData")(?:,|\z)'
+_ANY_HEADER = r'(?i)\A(?=[\w", ]++\z).*\bbridgeData\b'
 _PARSERS = {"date": parse_date, "timestamp_ntz": parse_time, "bigint": parse_long}
 
 
+class EmptyExportError(Exception):
+    """The exports hold no loadable record, so they must not replace a table that has some."""
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of export files, shaped like the table ``transfer_csv_lines``."""
     return _as_landed_lines(spark.read.text(path))
@@ -39,6 +48,21 @@ def _as_landed_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Drop the header lines of files, and give every other line its file's ``header``.
+
+    That is the list of column names, null if the file has no header, and empty if its headers
+    name other columns or contradict each other.
+    """
+    is_header = F.col("line_text").rlike(_ANY_HEADER)
+    names = F.split(F.lower(F.translate("line_text", '" ', "")), ",")
+    is_complete = F.sort_array(names) == F.lit(sorted(TRANSFER_EXPORT.columns))
+    order = F.when(is_complete, names)
+    header = F.when(F.min(order) == F.max(order), F.min(order)).otherwise(F.array())
+    headers = snapshot(lines.filter(is_header).groupBy("file_name").agg(header.alias("header")))
+    return lookup(lines.filter(~is_header), headers, ["file_name"])
+
+
 def parse_export_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
     """Add the typed export columns to each line, and the ``reason`` if it must be rejected.
 
@@ -49,15 +73,27 @@ def parse_export_lines(lines: DataFrame, require_key: bool = False) -> DataFrame
     fields = F.when(
         is_csv_record(line, len(TRANSFER_EXPORT.columns)), F.from_csv(line, as_text, CSV_OPTIONS)
     )
+    records = lines.filter((line != "") & ~line.rlike(_HEADER))
+    records = records.withColumn("fields", once_per_row(fields))
+    reason = _rejection_reason(require_key)
+    if "header" in lines.columns:
+        records = records.withColumn("fields", once_per_row(_fields_by_header()))
+        reason = F.when(F.array_size("header") == 0, "unusable header").otherwise(reason)
     return (
-        lines.filter((line != "") & ~line.rlike(_HEADER))
-        .withColumn("fields", once_per_row(fields))
-        .withColumns({name: _typed_field(name) for name in TRANSFER_EXPORT.columns})
-        .withColumn("reason", _rejection_reason(require_key))
-        .drop("fields")
+        records.withColumns({name: _typed_field(name) for name in TRANSFER_EXPORT.columns})
+        .withColumn("reason", reason)
+        .drop("fields", "header")
     )
 
 
+def _fields_by_header() -> Column:
+    names = TRANSFER_EXPORT.columns
+    values = F.array(*(f"fields.{name}" for name in names))
+    named = [F.get(values, F.array_position("header", name) - 1).alias(name) for name in names]
+    has_order = F.col("fields").isNotNull() & F.col("header").isNotNull()
+    return F.when(has_order, F.struct(*named)).otherwise(F.col("fields"))
+
+
 def _typed_field(name: str) -> Column:
     text = F.col(f"fields.{name}")
     parse = _PARSERS.get(TRANSFER_EXPORT.types[name])
@@ -78,14 +114,18 @@ def _rejection_reason(require_key: bool) -> Column:
     return reason
 
 
+def judge_export_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
+    """Like ``parse_export_lines``, but only rejected lines keep their text."""
+    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return parse_export_lines(lines, require_key).withColumn("line_text", text_if_rejected)
+
+
 def split_export_lines(lines: DataFrame, require_key: bool = False) -> tuple[DataFrame, DataFrame]:
     """The accepted lines as raw transfers, and the rejected ones with their file and reason.
 
     Both are read from one snapshot, so the exports are scanned and parsed only once.
     """
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = parse_export_lines(lines, require_key).withColumn("line_text", text_if_rejected)
-    stored = snapshot(parsed)
+    stored = snapshot(judge_export_lines(lines, require_key))
     return (
         stored.filter("reason IS NULL").select(RAW_TRANSFERS.columns),
         stored.filter("reason IS NOT NULL").select(REJECTED_LINES.columns),

@@ -67,7 +67,7 @@ def rewrite_dates(
     if not warehouse.exists(table):
         warehouse.replace(table, rows)
         return
-    warehouse.replace(_staging(table), rows)
+    warehouse.overwrite(_staging(table), rows)
     filled = distinct_dates(warehouse.read(_staging(table)), table.partition_by)
     note = json.dumps({"emptied": list(set(dates) - set(filled))}, default=date.isoformat)
     files.write_text(warehouse.spark, _note_path(warehouse, table), note)

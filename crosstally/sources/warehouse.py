@@ -1,9 +1,13 @@
 """A folder of plain Parquet tables, and the ways in which jobs write to it."""
 
 import dataclasses
-from collections.abc import Collection, Mapping
+import uuid
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,10 @@ Day = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class TableWriteError(Exception):
+    """A table could not be replaced, and still holds its old rows."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``. Input folders have the same layout, so jobs can be chained.
@@ -37,19 +45,27 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether anything has been written to the table."""
+        self._complete_swap(table)
         return files.exists(self.spark, self.path(table))
 
     def is_built(self, table: Table) -> bool:
         """Whether the last ``replace`` of the table ran to its end, in the table's layout."""
-        is_complete = files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        marker = f"{self.path(table)}/_SUCCESS"
+        is_complete = self.exists(table) and files.exists(self.spark, marker)
         return is_complete and not (table.partition_by and self._is_flat(table))
 
     def _is_flat(self, table: Table) -> bool:
         return files.any_match(self.spark, f"{self.path(table)}/*.parquet")
 
     def read(self, table: Table) -> DataFrame:
-        """Scan the table with its declared schema."""
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        """Scan the table with its declared schema, be it stored flat, by date, or partly each."""
+        self._complete_swap(table)
+        path, reader = self.path(table), self.spark.read.schema(table.schema)
+        rows = reader.parquet(path)
+        is_by_date = table.partition_by and files.any_match(self.spark, f"{path}/*=*")
+        if is_by_date and self._is_flat(table):
+            # Spark passes over files that lie next to partition folders.
+            rows = rows.unionByName(reader.parquet(f"{path}/*.parquet"))
         # Spark moves partition columns to the end.
         return rows if rows.columns == table.columns else rows.select(table.columns)
 
@@ -77,9 +93,43 @@ class Warehouse:
         return reader.parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table in full. ``rows`` must not be read from the table itself."""
+        """Replace the table in full, or raise ``TableWriteError`` and leave it as it was."""
+        with self.draft(table) as folder:
+            self._write(table, rows, folder, "static")
+            self.promote(table, folder)
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace a working table in place; a failure loses its old rows."""
         self._write(table, rows, self.path(table), "static")
 
+    @contextmanager
+    def draft(self, table: Table) -> Iterator[str]:
+        """A new folder beside the table, to write its next version in. Leftovers are removed."""
+        folder = f"{self.root}/_{table.name}.draft-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        except (PySparkException, Py4JJavaError) as error:
+            raise TableWriteError(f"{self.path(table)} could not be written") from error
+        finally:
+            files.remove_folder(self.spark, folder)
+
+    def promote(self, table: Table, folder: str) -> None:
+        """Make a completely written folder the table. The old one is kept under ``_replaced``."""
+        self._complete_swap(table)
+        files.move(self.spark, folder, self._successor(table))
+        self._complete_swap(table)
+
+    def _successor(self, table: Table) -> str:
+        return f"{self.root}/_{table.name}.next"
+
+    def _complete_swap(self, table: Table) -> None:
+        """A swap is two renames. Whoever finds it interrupted finishes it."""
+        if files.exists(self.spark, self._successor(table)):
+            if files.exists(self.spark, self.path(table)):
+                retired = f"{self.root}/_replaced/{table.name}-{uuid.uuid4().hex}"
+                files.move(self.spark, self.path(table), retired)
+            files.move(self.spark, self._successor(table), self.path(table))
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, emptied: Collection[Day] = ()
     ) -> None:

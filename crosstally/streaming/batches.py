@@ -25,8 +25,11 @@ from crosstally.sources.upserts import (
 from crosstally.sources.warehouse import Warehouse, distinct_dates, on_dates
 
 
-def merge_export_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+def merge_export_lines(
+    warehouse: Warehouse, lines: DataFrame, batch_id: int, by_header: bool = False
+) -> None:
     """Quarantine the lines that are unreadable or name no event, and upsert the others."""
+    lines = exports.with_headers(lines) if by_header else lines
     incoming, rejected = exports.split_export_lines(lines, require_key=True)
     warehouse.write_batch(tables.STREAM_REJECTED_LINES, rejected, batch_id)
     upsert(warehouse, tables.STREAMED_EVENTS, incoming, _newest)

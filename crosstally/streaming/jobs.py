@@ -36,7 +36,7 @@ def stream_transfer_exports(
         lines = exports.stream_export_files(spark, exports_dir, files_per_batch)
     else:
         lines = Warehouse(spark, data_dir).read_stream(tables.TRANSFER_CSV_LINES, files_per_batch)
-    merge = partial(batches.merge_export_lines, warehouse)
+    merge = partial(batches.merge_export_lines, warehouse, by_header=bool(exports_dir))
     return apply_stream(lines, warehouse, tables.STREAMED_EVENTS, merge)
 
 

@@ -12,7 +12,7 @@ class Table:
         schema: Flat columns, in DDL.
         partition_by: The date column by which the table is laid out and replaced in part.
         key: The columns that name a row, for tables that take upserts.
-        is_summary: The table holds aggregated rows only, so a partition needs just one file.
+        is_summary: A date has few rows however large the input is, so it needs just one file.
     """
 
     name: str
@@ -72,7 +72,11 @@ LOOKUPS = (CHAIN_NATIVE_TOKENS, CHAIN_PLATFORMS, CHAIN_IDS, TOKEN_DECIMALS)
 
 # Raw tables: typed, but with every repeat and gap of their sources.
 
-RAW_TRANSFERS = Table("raw_transfers", f"{TRANSFER_EXPORT.schema}, loaded_at timestamp_ntz")
+RAW_TRANSFERS = Table(
+    "raw_transfers",
+    f"{TRANSFER_EXPORT.schema}, loaded_at timestamp_ntz",
+    partition_by="evt_block_date",
+)
 RAW_TOKEN_PRICES = Table(
     "raw_token_prices",
     "chain string, token_address string, raw_address string, price_date date, price_usd double",
@@ -95,7 +99,7 @@ LOADED_EUR_RATES = replace(RAW_EUR_RATES, schema=f"{RAW_EUR_RATES.schema}, is_fa
 
 REJECTED_LINES = Table("rejected_transfer_lines", f"{TRANSFER_CSV_LINES.schema}, reason string")
 UNMERGED_LINES = replace(REJECTED_LINES, name="unmerged_transfer_lines")
-KEYLESS_TRANSFERS = replace(RAW_TRANSFERS, name="keyless_transfers")
+KEYLESS_TRANSFERS = Table("keyless_transfers", RAW_TRANSFERS.schema)
 SKIPPED_TOKENS = Table(
     "skipped_tokens", "chain string, raw_address string, address string, reason string"
 )
@@ -141,6 +145,10 @@ VALUED_FACT = Table(
     partition_by="block_date",
     key=("tx_hash", "log_index"),
 )
+# As stored, the valued fact also has the load time of each event's version, to compare others with.
+VERSIONED_VALUED_FACT = replace(
+    VALUED_FACT, schema=f"{VALUED_FACT.schema}, loaded_at timestamp_ntz"
+)
 TOKEN_DIMENSION = Table(
     "dim_tokens",
     """source_chain string, token_address string, symbol string, decimals int,
@@ -166,7 +174,6 @@ INTEGRATOR_MART = Table(
     """integrator string, block_date date, total_volume_usd double, total_volume_eur double,
     transfer_count bigint, chains_used bigint, bridges_used bigint, avg_volume_usd double,
     fear_greed_score int, fear_greed_label string""",
-    is_summary=True,
 )
 QUALITY_REPORT = Table(
     "quality_report",
@@ -194,7 +201,7 @@ LIVE_CHAIN_VOLUME = Table(
     partition_by="block_date",
     is_summary=True,
 )
-LATE_TRANSFERS = replace(RAW_TRANSFERS, name="late_transfers")
+LATE_TRANSFERS = Table("late_transfers", RAW_TRANSFERS.schema)
 BRIDGE_SIGHTINGS = Table(
     "bridge_sightings",
     """bridge_name string, evt_tx_hash string, evt_index bigint, evt_block_time timestamp_ntz,

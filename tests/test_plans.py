@@ -1,13 +1,14 @@
 """The properties of the physical plans that matter on a cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from crosstally import tables
 from crosstally.catalog import all_jobs
-from crosstally.operators import marts
+from crosstally.operators import market_share, marts, versions
 from crosstally.plans.models import Models
 from crosstally.sources import exports
 from crosstally.sources.warehouse import on_dates
@@ -37,17 +38,46 @@ def test_payloads_and_export_lines_are_parsed_once(models):
     assert plan_of(parsed.filter("reason IS NULL")).count("from_csv") == 1
 
 
-def test_copies_of_an_event_are_reduced_before_the_only_shuffle(models):
-    plan = plan_of(models.events)
+def test_copies_of_an_event_are_reduced_before_they_are_shuffled(models):
+    plan = plan_of(versions.newest_events(models.raw_transfers))
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("partial_max")
+    for rows in (models.events, models.transfers):
+        assert re.search(r"Exchange hashpart.*\n.*WindowGroupLimit .* Partial", plan_of(rows))
 
 
-def test_only_calendars_are_broadcast_regardless_of_their_size(models, configure):
+def test_reports_shuffle_no_payload(models, capsys):
+    with mock.patch.object(market_share, "snapshot", lambda rows: rows):
+        shares = market_share.volume_share(models.valued())
+    for report in (shares, models.events.groupBy("chain", "evt_block_date").count()):
+        report.explain("formatted")
+        plan = capsys.readouterr().out
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+        assert "bridgedata" in plan and shuffled
+        assert not any("bridgedata" in columns for columns in shuffled)
+
+
+def test_only_events_with_conflicting_versions_carry_their_whole_rows(spark):
+    rows = [transfer("repeated"), transfer("repeated"), transfer("later")]
+    rows += [transfer("later", usd=1, loaded_at=None)]
+    rows += [transfer("tied", evt_tx_from=a, evt_tx_to=b) for a, b in [(None, "a"), ("a", None)]]
+    ranked = versions.with_precedence(frame(spark, tables.RAW_TRANSFERS, rows))
+    assert {row.evt_tx_hash for row in ranked.collect() if row.precedence.row} == {"tied"}
+    winners = versions.newest(ranked, tables.EVENT_KEY).collect()
+    assert {tuple(row) for row in winners} == {tuple(rows[at].values()) for at in (0, 2, 5)}
+
+
+def test_only_a_bitmap_of_fixed_size_is_broadcast_unchecked(models, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "Broadcast" not in plan_of(models.enriched())
     plan = plan_of(models.valued(eur=True, sentiment=True))
-    assert sorted(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == ["block_date", "rate_date"]
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["word"]
+
+
+def test_wallet_and_monthly_reports_do_not_multiply_the_transfers(spark, sample_dir):
+    assert "Expand" not in plan_of(all_jobs()["wallet_summary"](spark, sample_dir))
+    plan = plan_of(all_jobs()["monthly_volume_report"](spark, sample_dir))
+    assert "sender#" not in re.search("Expand .*", plan)[0]
 
 
 def test_both_facts_split_a_hot_token_when_prices_are_too_large_to_broadcast(
