@@ -210,3 +210,10 @@ def test_lookups_load_as_written_and_a_bad_edit_replaces_nothing(spark, data_dir
     with pytest.raises(Py4JJavaError, match="token_decimals.csv"):
         jobs.load_lookup_tables(spark, data_dir, warehouse.root)
     assert_same_rows(warehouse.read(tables.CHAIN_IDS), [("south", 2)])
+
+
+def test_sentiment_is_stored_in_date_order(spark, data_dir):
+    days = [{"timestamp": str(86_400 * day), "value": "30"} for day in (3, 1, 2)]
+    land(data_dir, tables.SENTIMENT_RESPONSES, [response(1, json.dumps({"data": days}))])
+    stored = jobs.ingest_fear_greed(spark, data_dir).collect()
+    assert [row.index_date for row in stored] == [date(1970, 1, day) for day in (2, 3, 4)]
