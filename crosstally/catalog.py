@@ -24,7 +24,7 @@ _PACKAGES = (
 
 def jobs_by_area() -> dict[str, dict[str, Job]]:
     """The jobs of each area, in the order in which they are defined."""
-    return {package.rpartition(".")[2]: _jobs_of(package) for package in _PACKAGES}
+    return {package.rpartition(".")[2]: jobs_of(package) for package in _PACKAGES}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -32,7 +32,8 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for jobs in jobs_by_area().values() for name, job in jobs.items()}
 
 
-def _jobs_of(package: str) -> dict[str, Job]:
+def jobs_of(package: str) -> dict[str, Job]:
+    """The jobs of one package of the library."""
     module = import_module(f"crosstally.{package}.jobs")
     return {
         name: member

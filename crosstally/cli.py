@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from crosstally.catalog import Job, all_jobs
 from crosstally.plans.quality.suite import QualityError
 from crosstally.plans.running import log
@@ -22,9 +24,9 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit code is 1 if a strict run fails its data tests."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, shown_rows = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -42,11 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs of the catalog."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, or for all of the catalog."""
     parser = argparse.ArgumentParser("crosstally", description="Cross-chain transfer analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -58,6 +60,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        if kind is DataFrame:
+            continue
         if kind is bool:
             command.add_argument(flag, action="store_true")
             continue
