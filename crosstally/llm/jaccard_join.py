@@ -53,15 +53,21 @@ class JaccardJoin:
         null if none of those rows has an id. ``is_first`` marks the document that stands for the
         component. Pairs never leave a task: it reports link counts and a spanning forest.
         """
-        forest = snapshot(self._per_tile(_forest, "src bigint, dst bigint, links bigint"))
-        labels = connected_components(undirected(forest)).toDF("set_id", "component")
-        links = forest.groupBy(F.col("src").alias("set_id")).agg(F.sum("links").alias("links"))
+        linked = snapshot(
+            self._per_tile(_forest, "set_id bigint, root bigint, links bigint")
+            .groupBy("set_id")
+            .agg(F.collect_set("root").alias("roots"), F.sum("links").alias("links"))
+            .withColumn("root", F.array_min("roots"))
+        )
+        # The tiles' trees are contracted already, so only roots that share a set are left to unite.
+        bridges = undirected(linked.selectExpr("root AS src", "explode(roots) AS dst"))
+        labels = connected_components(bridges).toDF("root", "component")
         grouped = snapshot(
-            self.classes.join(links.join(labels, "set_id"), "set_id", "left")
+            self.classes.join(lookup(linked, labels, ["root"]), "set_id", "left")
             .selectExpr(
                 "set_id",
                 "first",
-                "coalesce(component, set_id) AS component",
+                "coalesce(component, root, set_id) AS component",
                 "coalesce(links, 0) + copies - 1 AS n_links",
             )
             .filter("n_links > 0")
@@ -206,7 +212,8 @@ def _pairs(tile: pa.Table, min_percent: int) -> pa.Table:
 
 
 def _forest(tile: pa.Table, min_percent: int) -> pa.Table:
-    """For each linked set, its component's root in the tile and how many rows it links with."""
+    """For each linked set, the least id of its tree in the tile and how many rows it links with."""
+    tile = tile.sort_by("set_id")
     later, earlier, _ = _links(tile, min_percent)
     ends, others = np.append(later, earlier), np.append(earlier, later)
     roots = np.arange(len(tile))
@@ -215,4 +222,4 @@ def _forest(tile: pa.Table, min_percent: int) -> pa.Table:
         roots = roots[roots]
     links = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
     ids, linked = tile["set_id"].to_numpy(), links > 0
-    return pa.table({"src": ids[linked], "dst": ids[roots[linked]], "links": links[linked]})
+    return pa.table({"set_id": ids[linked], "root": ids[roots[linked]], "links": links[linked]})

@@ -7,10 +7,12 @@ from itertools import combinations
 import pytest
 
 from crosstally.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from crosstally.llm.jobs import near_duplicate_components
 from crosstally.llm.metric_regions import JaccardSpace
 from crosstally.llm.shared_keys import shared_keys
+from crosstally.sql_twins import twin
 from tests.builders import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.texts import documents, lower_ascii, prose, with_typos, words_of
 
 
@@ -73,6 +75,11 @@ def test_components_and_pairs_equal_brute_force(spark, percent, capacity):
     assert_same_rows(joined.pairs().select("similarity"), expected)
 
 
+def test_the_sample_matches_its_twin(spark, sample_dir):
+    components = near_duplicate_components(spark, sample_dir)
+    assert_matches_sql(components, twin("near_duplicate_components"), sample_dir)
+
+
 def test_a_crowded_region_is_split_and_every_pair_still_meets(spark):
     core = list(range(40))
     sets = [
