@@ -39,7 +39,8 @@ class LanguageModel:
 
         It is ambiguous if the runner-up's score is within ``min_margin``; a tie goes to the first
         language by name. A text that is null or has no letter is ``und``, with score 0 and
-        ambiguous, as is any text if nothing was learned. Texts of any length are read whole.
+        ambiguous. If nothing was learned, other texts are ``und`` too, but not ambiguous. Texts of
+        any length are read whole.
         """
         result_type = "lang string, score double, is_ambiguous boolean"
         return map_texts(partial(self._identify, min_margin), result_type, text)
@@ -54,7 +55,7 @@ class LanguageModel:
     def _identify(self, min_margin: float, text: bytes) -> tuple[str, float, bool]:
         profile = _profile(len(self.weights), text)
         if profile is None or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, profile is None
         scores = self.decode(profile @ self.weights)
         *_, runner_up, best = 0.0, *sorted(scores.tolist())
         return self.languages[scores.argmax()], best, best - runner_up < min_margin
@@ -93,7 +94,7 @@ def train_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.2) -> DataFrame:
-    """The rows, with all their columns, whose language is neither undetermined nor ambiguous."""
+    """The rows, with all their columns, that have a letter and no ambiguous language."""
     return docs.filter(~model.predict("text", min_margin)["is_ambiguous"])
 
 

@@ -45,6 +45,14 @@ def test_texts_that_two_languages_claim_are_rejected(spark):
     assert_same_rows(keep_identified(docs, model), [(2, french, "extra")] * 2)
 
 
+@pytest.mark.parametrize(("lang", "expected"), [(None, "und"), ("en", "en")])
+def test_without_rival_languages_only_texts_without_letters_are_rejected(spark, lang, expected):
+    docs = frame(spark, corpus.DOCUMENTS, [(1, "word", lang), (2, "123", lang)])
+    model = train_language_model(docs)
+    kept = keep_identified(docs, model).select("doc_id", model.predict("text")["lang"])
+    assert_same_rows(kept, [(1, expected)])
+
+
 @pytest.mark.parametrize("count", [4, 6, 7, 20])
 def test_decoding_corrects_wrong_bits(count):
     code = codewords(count)
