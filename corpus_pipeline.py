@@ -20,10 +20,10 @@ from crosstally.sources.warehouse import Warehouse
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is ambiguous or, as for null and empty texts, undetermined.
+    """Drop the documents whose language is ambiguous, and those that are null or have no letter.
 
-    The languages are learned from the rows that have a ``lang``; if none has, no document is
-    identified. Repeated rows share their verdict, and other nulls are passed on.
+    The languages are learned from the rows that have a ``lang``; if none has, no language is
+    ambiguous. Repeated rows share their verdict, and other nulls are passed on.
     """
     return keep_identified(docs, train_language_model(docs))
 
