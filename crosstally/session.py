@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs. Their results depend on none of them."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +25,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_DISCARDING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_previous: dict[SparkSession, dict[str, str]] = {}
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,12 +50,20 @@ def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each action's shuffle files when it ends, for the length of the block.
 
     They otherwise stay until a garbage collection, although a step that ends in a snapshot never
-    needs them again.
+    needs them again. Spark also discards a shuffle's readers if a task that is repeated after a
+    lost executor deals out its rows differently. Blocks may overlap between threads.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    with _lock:
+        if not _open_blocks[spark]:
+            _previous[spark] = {name: spark.conf.get(name) for name in _DISCARDING}
+            for name in _DISCARDING:
+                spark.conf.set(name, "true")
+        _open_blocks[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(setting, previous)
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                for name, value in _previous.pop(spark).items():
+                    spark.conf.set(name, value)
