@@ -29,6 +29,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches the glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths, however they are spelled, name the same place."""
     return _canonical(spark, path) == _canonical(spark, other)

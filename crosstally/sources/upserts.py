@@ -11,10 +11,10 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crosstally import files
 from crosstally.scratch import snapshot
+from crosstally.sources.key_index import KeyIndex
 from crosstally.sources.warehouse import Day, Warehouse, distinct_dates, on_dates
 from crosstally.tables import Table
 
@@ -30,7 +30,7 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, merge: Merge
     stored = read_settled(warehouse, table)
     key, day = list(table.key), table.partition_by
     if warehouse.exists(table):
-        current = snapshot(matching_rows(stored, table, incoming))
+        current = snapshot(matching_rows(warehouse, table, stored, incoming))
         changed = snapshot(merge(current, incoming).select(table.columns).subtract(current))
         superseded = current.join(changed, key, "left_semi")
         dates = distinct_dates(changed.select(day).union(superseded.select(day)), day)
@@ -38,6 +38,7 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, merge: Merge
         changed = snapshot(merge(stored, incoming).select(table.columns))
         dates = distinct_dates(changed, day)
     if dates:
+        KeyIndex(warehouse, table).add(changed)
         unchanged = stored.filter(on_dates(day, dates)).join(changed, key, "left_anti")
         rewrite_dates(warehouse, table, unchanged.unionByName(changed), dates)
 
@@ -47,16 +48,16 @@ def take_incoming(_: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming
 
 
-def matching_rows(stored: DataFrame, table: Table, incoming: DataFrame) -> DataFrame:
-    """The stored rows with an incoming key. Whole rows are read only on dates that have one."""
-    keys = incoming.select(*table.key).distinct()
-    day, matches = table.partition_by, keys
-    if day not in table.key:
-        # The row may be on any date. The search reads only keys and joins only their hashes.
-        key_hash = F.xxhash64(*table.key).alias("key_hash")
-        matches = stored.select(day, key_hash).join(keys.select(key_hash), "key_hash", "left_semi")
-    candidates = stored.filter(on_dates(day, distinct_dates(matches, day)))
-    return candidates.join(keys, list(table.key), "left_semi").select(stored.columns)
+def matching_rows(
+    warehouse: Warehouse, table: Table, stored: DataFrame, incoming: DataFrame
+) -> DataFrame:
+    """The ``stored`` rows with an incoming key, read only from the dates that can have one."""
+    keys, day = incoming.select(*table.key).distinct(), table.partition_by
+    if day in table.key:
+        stored = stored.filter(on_dates(day, distinct_dates(keys, day)))
+    elif table.is_indexed:
+        stored = stored.filter(on_dates(day, KeyIndex(warehouse, table).dates_of(incoming, stored)))
+    return stored.join(keys, list(table.key), "left_semi").select(stored.columns)
 
 
 def rewrite_dates(

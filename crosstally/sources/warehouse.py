@@ -69,11 +69,6 @@ class Warehouse:
         # Spark moves partition columns to the end.
         return rows if rows.columns == table.columns else rows.select(table.columns)
 
-    def read_batches(self, table: Table) -> DataFrame:
-        """All that ``write_batch`` has added to the table so far, with the column ``batch_id``."""
-        with_batch_id = dataclasses.replace(table, schema=f"{table.schema}, batch_id bigint")
-        return self.read_or_empty(with_batch_id)
-
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
         if self.exists(table):
@@ -105,7 +100,7 @@ class Warehouse:
     @contextmanager
     def draft(self, table: Table) -> Iterator[str]:
         """A new folder beside the table, to write its next version in. Leftovers are removed."""
-        folder = f"{self.root}/_{table.name}.draft-{uuid.uuid4().hex}"
+        folder = self._beside(table, f"draft-{uuid.uuid4().hex}")
         try:
             yield folder
         except (PySparkException, Py4JJavaError) as error:
@@ -116,19 +111,24 @@ class Warehouse:
     def promote(self, table: Table, folder: str) -> None:
         """Make a completely written folder the table. The old one is kept under ``_replaced``."""
         self._complete_swap(table)
-        files.move(self.spark, folder, self._successor(table))
+        files.move(self.spark, folder, self._beside(table, "next"))
         self._complete_swap(table)
 
-    def _successor(self, table: Table) -> str:
-        return f"{self.root}/_{table.name}.next"
+    def retire(self, path: str) -> None:
+        """Keep a superseded folder under ``_replaced``, for rolling back or for pruning."""
+        name = path.removeprefix(f"{self.root}/").replace("/", "-")
+        files.move(self.spark, path, f"{self.root}/_replaced/{name}-{uuid.uuid4().hex}")
+
+    def _beside(self, table: Table, purpose: str) -> str:
+        folder, _, name = self.path(table).rpartition("/")
+        return f"{folder}/_{name}.{purpose}"
 
     def _complete_swap(self, table: Table) -> None:
         """A swap is two renames. Whoever finds it interrupted finishes it."""
-        if files.exists(self.spark, self._successor(table)):
+        if files.exists(self.spark, self._beside(table, "next")):
             if files.exists(self.spark, self.path(table)):
-                retired = f"{self.root}/_replaced/{table.name}-{uuid.uuid4().hex}"
-                files.move(self.spark, self.path(table), retired)
-            files.move(self.spark, self._successor(table), self.path(table))
+                self.retire(self.path(table))
+            files.move(self.spark, self._beside(table, "next"), self.path(table))
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, emptied: Collection[Day] = ()

@@ -15,6 +15,8 @@ from crosstally.operators import activity, marts, versions
 from crosstally.plans.models import Models
 from crosstally.scratch import snapshot
 from crosstally.sources import exports
+from crosstally.sources.key_index import KeyIndex
+from crosstally.sources.logs import BatchLog
 from crosstally.sources.upserts import (
     matching_rows,
     read_settled,
@@ -53,12 +55,15 @@ def recount_chain_volume(
     outdated = snapshot(_versions_outdated_by(warehouse, events, batch_id))
     valued = models.value(events.withColumn("version", F.struct("*")), eur=True, keep=["version"])
     with_volumes = valued.select("version.*", "volume_usd", "volume_eur")
-    warehouse.write_batch(tables.EVENT_VERSIONS, with_volumes, batch_id)
-    warehouse.write_batch(tables.WITHDRAWN_VERSIONS, outdated, batch_id)
+    version_log = BatchLog(warehouse, tables.EVENT_VERSIONS)
+    withdrawal_log = BatchLog(warehouse, tables.WITHDRAWN_VERSIONS)
+    KeyIndex(warehouse, tables.EVENT_VERSIONS).add(events)
+    version_log.add(with_volumes, batch_id)
+    withdrawal_log.add(outdated, batch_id)
 
     dates = distinct_dates(events.select(day).union(outdated.select(day)), day)
-    logged = warehouse.read_batches(tables.EVENT_VERSIONS).filter(on_dates(day, dates))
-    withdrawn = warehouse.read(tables.WITHDRAWN_VERSIONS).filter(on_dates(day, dates))
+    logged = version_log.read().filter(on_dates(day, dates))
+    withdrawn = withdrawal_log.read().filter(on_dates(day, dates))
     standing = logged.withColumnsRenamed(
         {"batch_id": "version_batch_id", "chain": "source_chain", day: "block_date"}
     ).join(withdrawn, [*key, "version_batch_id"], "left_anti")
@@ -68,8 +73,8 @@ def recount_chain_volume(
 
 def _versions_outdated_by(warehouse: Warehouse, events: DataFrame, batch_id: int) -> DataFrame:
     """The losers, on either side, where the batch's events meet versions logged earlier."""
-    earlier = warehouse.read_batches(tables.EVENT_VERSIONS).filter(F.col("batch_id") < batch_id)
-    rivals = snapshot(matching_rows(earlier, tables.EVENT_VERSIONS, events))
+    earlier = BatchLog(warehouse, tables.EVENT_VERSIONS).read().filter(F.col("batch_id") < batch_id)
+    rivals = snapshot(matching_rows(warehouse, tables.EVENT_VERSIONS, earlier, events))
     challengers = events.join(rivals, list(tables.EVENT_KEY), "left_semi")
     contest = challengers.withColumn("batch_id", F.lit(batch_id)).unionByName(
         rivals, allowMissingColumns=True
@@ -84,8 +89,9 @@ def recount_bridge_hours(
     is_late = activity.is_late(max_delay)
     on_time = activity.bridge_sightings(raw.filter(~is_late))
     warehouse.write_batch(tables.LATE_TRANSFERS, raw.filter(is_late), batch_id)
-    warehouse.write_batch(tables.BRIDGE_SIGHTINGS, on_time, batch_id)
-    sightings = warehouse.read_batches(tables.BRIDGE_SIGHTINGS)
+    sighting_log = BatchLog(warehouse, tables.BRIDGE_SIGHTINGS)
+    sighting_log.add(on_time, batch_id)
+    sightings = sighting_log.read()
     dates = distinct_dates(sightings.filter(F.col("batch_id") == batch_id), "event_date")
     counts = activity.hourly_bridge_activity(sightings.filter(on_dates("event_date", dates)))
     warehouse.replace_partitions(tables.HOURLY_BRIDGE_ACTIVITY, counts)
@@ -105,11 +111,12 @@ def extend_wallet_sessions(
     action_dates = distinct_dates(actions, "event_date")
     if not action_dates:
         return
-    known = warehouse.read_batches(tables.WALLET_ACTIONS).filter(
+    action_log = BatchLog(warehouse, tables.WALLET_ACTIONS)
+    known = action_log.read().filter(
         (F.col("batch_id") < batch_id) & on_dates("event_date", action_dates)
     )
     new_actions = snapshot(actions.join(known, actions.columns, "left_anti"))
-    warehouse.write_batch(tables.WALLET_ACTIONS, new_actions, batch_id)
+    action_log.add(new_actions, batch_id)
 
     stored = read_settled(warehouse, tables.WALLET_SESSIONS)
     near = activity.sessions_near(stored, action_dates, gap)

@@ -12,6 +12,7 @@ class Table:
         schema: Flat columns, in DDL.
         partition_by: The date column by which the table is laid out and replaced in part.
         key: The columns that name a row, for tables that take upserts.
+        is_indexed: The table grows with the transfers, so keys are found through a ``KeyIndex``.
         is_summary: A date has few rows however large the input is, so it needs just one file.
     """
 
@@ -19,6 +20,7 @@ class Table:
     schema: str
     partition_by: str | None = None
     key: tuple[str, ...] = ()
+    is_indexed: bool = False
     is_summary: bool = False
 
     @property
@@ -111,6 +113,7 @@ TRANSFER_EVENTS = Table(
     f"{RAW_TRANSFERS.schema}, change_type string",
     partition_by="evt_block_date",
     key=EVENT_KEY,
+    is_indexed=True,
 )
 PRICE_HISTORY = Table(
     "token_price_history",
@@ -144,6 +147,7 @@ VALUED_FACT = Table(
     fear_greed_score int, fear_greed_label string""",
     partition_by="block_date",
     key=("tx_hash", "log_index"),
+    is_indexed=True,
 )
 # As stored, the valued fact also has the load time of each event's version, to compare others with.
 VERSIONED_VALUED_FACT = replace(

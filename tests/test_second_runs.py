@@ -15,10 +15,11 @@ from crosstally.plans.modelling import jobs as modelling
 from crosstally.plans.models import Models
 from crosstally.plans.quality.jobs import fact_inflation_audit
 from crosstally.plans.refresh import jobs as refresh
-from crosstally.sources import price_feed
+from crosstally.sources import logs, price_feed
 from crosstally.sources.exports import EmptyExportError
+from crosstally.sources.key_index import KeyIndex
 from crosstally.sources.warehouse import TableWriteError, on_dates
-from crosstally.streaming.jobs import stream_transfer_exports
+from crosstally.streaming.jobs import stream_transfer_exports, stream_transfer_fact
 from tests.builders import (
     FRIDAY,
     HEADER,
@@ -94,15 +95,17 @@ def test_a_swap_that_stops_between_its_renames_is_finished_by_the_next_reader(sp
     assert_same_rows(spark.read.parquet(f"{warehouse.root}/_replaced/*"), [("old", 1)])
 
 
-def test_a_load_reports_every_chain_and_stores_rows_by_date(spark, data_dir, warehouse):
+def test_a_load_reports_every_chain_and_stores_rows_by_date(spark, data_dir):
     rows = [transfer("a", NOON + number % 2 * DAY, chain=f"c{number}") for number in range(250)]
-    land(data_dir, tables.TRANSFER_CSV_LINES, landed_lines(*map(csv_line, rows)))
-    loaded = load_transfers(spark, data_dir, warehouse.root)
-    assert spark.read.parquet(f"{warehouse.root}/reports/transfers_loaded.parquet").count() == 251
+    land_all(data_dir, {tables.TRANSFER_CSV_LINES: landed_lines(*map(csv_line, rows))})
+    loaded = load_transfers(spark, data_dir, data_dir)
+    assert spark.read.parquet(f"{data_dir}/reports/transfers_loaded.parquet").count() == 251
     plan = plan_of(loaded.filter(on_dates("evt_block_date", [FRIDAY])))
     assert re.search(r"PartitionFilters: \[[^]]*evt_block_date", plan)
-    land(warehouse.root, tables.RAW_TRANSFERS, [transfer("flat")])
-    assert warehouse.read(tables.RAW_TRANSFERS).count() == 251
+    streamed = stream_transfer_fact(spark, data_dir).groupBy("block_date").count()
+    assert_same_rows(streamed, [(FRIDAY, 125), (FRIDAY + DAY, 125)])
+    land(data_dir, tables.RAW_TRANSFERS, [transfer("flat")])
+    assert Models.over(spark, data_dir).raw_transfers.count() == 251
 
 
 def test_export_files_are_bound_by_their_headers(spark, data_dir, warehouse):
@@ -156,3 +159,32 @@ def test_an_older_version_never_replaces_a_newer_one(spark, data_dir):
     modelling.valued_transfers(spark, data_dir, data_dir, from_merged_events=True)
     fact = refresh.incremental_valued_refresh(spark, data_dir, data_dir)
     assert_same_rows(fact.select("volume_usd"), [(7.0,)])
+
+
+def test_a_log_is_folded_without_losing_or_doubling_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(logs, "BATCHES_PER_FOLD", 2)
+    log = logs.BatchLog(warehouse, tables.WALLET_ACTIONS)
+
+    def add(batch_id):
+        log.add(frame(spark, log.table, [{"evt_index": batch_id, "event_date": FRIDAY}]), batch_id)
+
+    for batch_id in range(7):
+        if batch_id == 4:
+            with mock.patch.object(type(warehouse), "retire", side_effect=OSError("crash")):
+                pytest.raises(OSError, add, batch_id)
+            assert log.read().count() == 5
+        add(batch_id)
+    assert_same_rows(log.read().select("evt_index", "batch_id"), zip(range(7), range(7)))
+    assert len(list(Path(warehouse.path(log.table)).rglob("part-*"))) == 3
+
+
+def test_the_key_index_finds_dates_without_reading_the_table(spark, warehouse):
+    def events(*rows):
+        return frame(spark, tables.STREAMED_EVENTS, rows)
+
+    index = KeyIndex(warehouse, tables.STREAMED_EVENTS)
+    stored = events(transfer("a"), transfer("b", NOON + DAY))
+    assert index.dates_of(events(transfer("a")), stored) == [FRIDAY]
+    index.add(events(transfer("c", evt_block_date=None)))
+    wanted = events(transfer("b"), transfer("c"), transfer("unknown"))
+    assert set(index.dates_of(wanted, stored=events())) == {FRIDAY + DAY, None}
