@@ -56,10 +56,10 @@ def benchmark_matches(
     windows = _windows(_templates(keyed(docs, "text")).withColumn("width", F.explode(widths)))
     is_verbatim = "words = item_words"
     hits = windows.join(index, "window_hash").filter(f"is_specific OR {is_verbatim}")
-    bindings = (
-        "transform(template, (slot, i) -> "
-        f"if(slot IN {_SLOTS}, concat_ws(' ', item_words[i], slot, words[i]), NULL))"
-    )
+    # A unit is the same value in the singular and the plural.
+    value = "if(slot = '<unit>', trim(TRAILING 's' FROM {0}[i]), {0}[i])"
+    binding = f"concat_ws(' ', {value.format('item_words')}, slot, {value.format('words')})"
+    bindings = f"transform(template, (slot, i) -> if(slot IN {_SLOTS}, {binding}, NULL))"
     runs = hits.groupBy(*DOC_KEY, *_ITEM_KEY, "item_width", F.expr("start - item_start")).agg(
         F.collect_set("item_start").alias("starts"),
         F.expr(f"collect_set(item_start) FILTER (WHERE {is_verbatim}) AS verbatim_starts"),

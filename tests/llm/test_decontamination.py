@@ -26,6 +26,7 @@ def test_leaks_are_told_from_lookalikes(spark):
         (ORIGINAL.upper().replace(" ", "!!\n"), 1, True),
         (ORIGINAL.lower(), 1, True),
         (REFILLED, 1, False),
+        (WALK.format("Bob", 1, "mile", "Bob", 9, "miles", "Kim", "Bob"), 1, False),
         (WALK.format("Bob", 4, "miles", "Eve", 9, "miles", "Kim", "Joe"), None, None),
         (WALK.format("Bob", 4, "miles", "Bob", 9, "hours", "Kim", "Bob"), None, None),
         (WALK.format("Bob", 4, "miles", "Bob", 9, "miles", "Bob", "Bob"), None, None),
