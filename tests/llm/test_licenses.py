@@ -1,4 +1,7 @@
-"""The index finds every family phrase, and names a licence only with its key phrases."""
+"""The index finds every family phrase, and names a licence only with its key phrases.
+
+The files, and the damaged notices in them, are made up for the tests.
+"""
 
 import random
 import re
