@@ -2,86 +2,102 @@
 
 Most shingles of a corpus, and most variants of its lines, occur once and can join with nothing.
 Finding that out takes a shuffle of all of them, so they travel as arrays, a row per task and
-bucket, which costs a fraction of the time and disk of a row per key.
+bucket, which costs a fraction of the time and disk of a row per key. With so many buckets that
+those arrays would be short, keys go first to a group of buckets and from there to their own.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # How many postings, which are pairs of an owner and a key, a task holds at once.
 POSTINGS_PER_TASK = 1_500_000
+# Shorter arrays than this cost more than a second shuffle does.
+_SHORTEST_PARCEL = 8
 
 # Aligned arrays of owners and keys, both ``int64``.
 Postings = tuple[np.ndarray, np.ndarray]
 PostingsOf = Callable[[pa.RecordBatch], Iterable[Postings]]
 
 _PARCEL = "bucket int, owners array<bigint>, keys array<bigint>, is_shared array<boolean>"
+_CONTENTS = ("owners", "keys", "is_shared")
 
 
 def shared_keys(
     rows: DataFrame, postings_of: PostingsOf, total: int, per_task: int = POSTINGS_PER_TASK
 ) -> DataFrame:
-    """Every ``owner`` and ``key`` whose key also has another owner, once or twice.
+    """Every ``owner`` and ``key`` whose key also has another owner, at most four times.
 
     ``postings_of`` turns a batch of ``rows`` into postings, about ``total`` in all. Keys must be
     well mixed hashes. However common a key is, its bucket gets one posting per ``per_task`` read.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(slots, total // per_task + 1)
-    return (
-        rows.mapInArrow(partial(_scatter, postings_of, buckets, per_task), _PARCEL)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_gather, "owner bigint, key bigint")
-    )
+    buckets = max(rows.sparkSession.sparkContext.defaultParallelism, total // per_task + 1)
+    groups = buckets if buckets * _SHORTEST_PARCEL <= per_task else ceil(sqrt(buckets))
+    parcels = rows.mapInArrow(partial(_scatter, postings_of, groups, per_task), _PARCEL)
+
+    def relay(some_of_group: pa.Table) -> pa.Table:
+        first = some_of_group["bucket"][0].as_py() * groups
+        dealt = _parcels(*_unpacked(some_of_group), lambda route: first + route // groups % groups)
+        return pa.Table.from_batches([dealt])
+
+    if groups < buckets:
+        part = F.pmod(F.xxhash64("owners", "keys"), F.lit(groups))
+        parcels = parcels.groupBy("bucket", part).applyInArrow(relay, _PARCEL)
+    return parcels.groupBy("bucket").applyInArrow(_gather, "owner bigint, key bigint")
 
 
 def _scatter(
     postings_of: PostingsOf, buckets: int, per_task: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def dealt(pending: list[Postings]) -> pa.RecordBatch:
+        owners, keys = map(np.concatenate, zip(*pending))
+        return _parcels(owners, keys, np.zeros(len(keys), bool), lambda route: route % buckets)
+
     pending, count = [], 0
     for batch in batches:
         for postings in postings_of(batch):
             pending.append(postings)
             count += len(postings[1])
             if count >= per_task:
-                yield _parcels(pending, buckets)
+                yield dealt(pending)
                 pending, count = [], 0
     if count:
-        yield _parcels(pending, buckets)
+        yield dealt(pending)
 
 
-def _parcels(pending: list[Postings], buckets: int) -> pa.RecordBatch:
+def _parcels(
+    owners: np.ndarray,
+    keys: np.ndarray,
+    is_shared: np.ndarray,
+    bucket_of: Callable[[np.ndarray], np.ndarray],
+) -> pa.RecordBatch:
     """Deal postings to buckets. Of a key already seen to be shared, only one goes by the key."""
-    owners, keys = map(np.concatenate, zip(*pending))
-    is_shared = np.zeros(len(keys), bool)
     is_distinct, is_first_of_key = _mark_shared(owners, keys, is_shared)
-    bucket = (np.where(is_first_of_key, keys, keys ^ owners) % buckets).astype(np.int32)
+    bucket = bucket_of(np.where(is_first_of_key, keys, keys ^ owners)).astype(np.int32)
 
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
     order = order[is_distinct[order]]
     starts = np.flatnonzero(_starts_run(bucket[order]))
     offsets = pa.array(np.append(starts, len(order)), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, part[order]) for part in (owners, keys, is_shared)]
-    return pa.record_batch(
-        [bucket[order[starts]], *lists], ["bucket", "owners", "keys", "is_shared"]
-    )
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = [
-        [column.flatten().to_numpy(zero_copy_only=False) for column in batch.columns[1:]]
-        for batch in batches
-    ]
-    if parcels:
-        owners, keys, is_shared = map(np.concatenate, zip(*parcels))
-        parcels.clear()
-        is_distinct, _ = _mark_shared(owners, keys, is_shared)
-        wanted = is_distinct & is_shared
-        yield pa.record_batch([owners[wanted], keys[wanted]], ["owner", "key"])
+    return pa.record_batch([bucket[order[starts]], *lists], ["bucket", *_CONTENTS])
+
+
+def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
+    return [np.array(pc.list_flatten(parcels[name])) for name in _CONTENTS]
+
+
+def _gather(bucket: pa.Table) -> pa.Table:
+    owners, keys, is_shared = _unpacked(bucket)
+    is_distinct, _ = _mark_shared(owners, keys, is_shared)
+    wanted = is_distinct & is_shared
+    return pa.table({"owner": owners[wanted], "key": keys[wanted]})
 
 
 def _mark_shared(

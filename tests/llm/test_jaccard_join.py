@@ -12,7 +12,7 @@ from crosstally.llm.metric_regions import JaccardSpace
 from crosstally.llm.shared_keys import shared_keys
 from crosstally.sql_twins import twin
 from tests.builders import frame
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm.texts import documents, lower_ascii, prose, with_typos, words_of
 
 
@@ -106,7 +106,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept, [(*row, "extra", "extra") for row in expected])
 
 
-def test_shared_keys_are_found_across_tasks_and_flushes(spark):
+@pytest.mark.parametrize(("shortest_parcel", "shuffles"), [(0, 1), (100, 2)])
+def test_shared_keys_are_found_across_tasks(spark, monkeypatch, shortest_parcel, shuffles):
+    monkeypatch.setattr("crosstally.llm.shared_keys._SHORTEST_PARCEL", shortest_parcel)
     rng = random.Random(2)
     keys = [rng.getrandbits(64) - 2**63 for _ in range(900)]
     postings = [(rng.randrange(40), rng.choice(keys)) for _ in range(700)]
@@ -121,6 +123,7 @@ def test_shared_keys_are_found_across_tasks_and_flushes(spark):
         len(postings),
         per_task=100,
     )
+    assert plan_of(found).count("Exchange") == shuffles
     counts = Counter(map(tuple, found.collect()))
     assert counts.keys() == {(owner, key) for owner, key in postings if len(owners[key]) > 1}
-    assert max(counts.values()) <= 2
+    assert max(counts.values()) <= 2**shuffles
