@@ -6,6 +6,7 @@ do no harm. Decoding is loss-weighted (Escalera, Pujol and Radeva, 2008): a bit
 language as far as its classifier proved right on that language.
 """
 
+import zlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,12 +85,13 @@ def train_language_model(
         .distinct()
         .orderBy("turn", "draw", "lang")
         .limit(max_training_rows)
-        .select("lang", map_texts(partial(_profile, n_features), "array<float>", "text"))
-        .toArrow()
-        .drop_null()
+        .select("lang", map_texts(partial(_packed_profile, n_features), "binary", "text"))
+        .collect()
     )
-    languages, labels = np.unique(sample.column(0).to_pylist(), return_inverse=True)
-    profiles = sample.column(1).combine_chunks().flatten().to_numpy().reshape(-1, n_features)
+    sample = [(lang, packed) for lang, packed in sample if packed]
+    languages, labels = np.unique([lang for lang, _ in sample], return_inverse=True)
+    unpacked = (np.frombuffer(zlib.decompress(packed), np.float32) for _, packed in sample)
+    profiles = np.fromiter(unpacked, np.dtype((np.float32, n_features)), len(sample))
     return _fit(languages.tolist(), labels, profiles)
 
 
@@ -131,6 +133,12 @@ def _fit(languages: list[str], labels: np.ndarray, profiles: np.ndarray) -> Lang
     return LanguageModel(languages, code, reliability, weights.reshape(shape).astype(np.float32))
 
 
+def _packed_profile(n_features: int, text: bytes) -> bytes | None:
+    """A profile has few distinct values, so it travels in a fraction of its size."""
+    profile = _profile(n_features, text)
+    return None if profile is None else zlib.compress(profile.tobytes(), level=3)
+
+
 def _profile(n_features: int, text: bytes) -> np.ndarray | None:
     """Damped counts of the words' hashed n-grams, of unit length; none without a letter."""
     words = _LETTERS.findall(text.decode(errors="replace").lower())
