@@ -28,6 +28,11 @@ def parse_time(text: Column) -> Column:
     return _cast_matching(text, _TIME, "timestamp_ntz")
 
 
+def parse_fractional_time(text: Column) -> Column:
+    """Like ``parse_time``, but the seconds may have a fraction."""
+    return _cast_matching(text, rf"{_TIME}(?:\.\d++)?", "timestamp_ntz")
+
+
 def parse_long(text: Column) -> Column:
     """A decimal integer that fits 64 bits."""
     return _cast_matching(text, _INTEGER, "bigint")

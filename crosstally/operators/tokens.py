@@ -31,6 +31,12 @@ def listed_decimals(token_decimals: DataFrame) -> DataFrame:
     )
 
 
+def listed_tokens(token_decimals: DataFrame) -> DataFrame:
+    """One entry per lower-cased address: that with the most decimals, then the greatest symbol."""
+    entries = token_decimals.withColumn("token_address", F.lower("token_address"))
+    return greatest_row(entries, ["token_address"], ["decimals", "symbol"])
+
+
 def with_decimals(
     rows: DataFrame, token_decimals: DataFrame, default: int = DEFAULT_DECIMALS
 ) -> DataFrame:
@@ -51,12 +57,7 @@ def token_metadata(
         .groupBy(*key)
         .agg(F.bool_or("is_native_token").alias("sent_as_native"), *date_span("block_date"))
     )
-    listed = greatest_row(
-        token_decimals.withColumn("token_address", F.lower("token_address")),
-        ["token_address"],
-        ["decimals", "symbol"],
-    )
-    return tokens.join(listed, "token_address", "left").selectExpr(
+    return tokens.join(listed_tokens(token_decimals), "token_address", "left").selectExpr(
         *key,
         "symbol",
         f"coalesce(decimals, {default_decimals:d}) AS decimals",

@@ -31,6 +31,19 @@ def load_transfers(
     return warehouse.read(tables.RAW_TRANSFERS)
 
 
+def backfill_export_archive(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the raw transfer table from a folder of CSV exports whose layouts differ.
+
+    Columns are bound by each file's header, and unknown ones dropped. A file that lacks one is
+    refused whole and listed in ``refused_export_files``. If no record loads, the old table stays.
+    A file's ``export_date``, which becomes its load time, is the last ``yyyy-MM-dd`` in its path.
+    """
+    loaded = loads.archived_transfers(data_dir, Warehouse.for_output(spark, warehouse_dir))
+    return loaded.selectExpr(*tables.TRANSFER_EXPORT.columns, "date(loaded_at) AS export_date")
+
+
 def ingest_token_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

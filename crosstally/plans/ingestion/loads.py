@@ -13,8 +13,8 @@ from crosstally.functions.measures import transfer_count
 from crosstally.operators import profiling
 from crosstally.operators.tokens import distinct_tokens
 from crosstally.plans.running import log, report, run_together
-from crosstally.scratch import measured_snapshot
-from crosstally.sources import exports, fx_feed, price_feed, sentiment_feed
+from crosstally.scratch import measured_snapshot, release, snapshot
+from crosstally.sources import export_archive, exports, fx_feed, price_feed, sentiment_feed
 from crosstally.sources.warehouse import Warehouse
 
 SOURCES = ("transfers", "prices", "rates", "sentiment")
@@ -42,6 +42,26 @@ def answered_price_requests(landed: Warehouse, raw_transfers: DataFrame) -> Data
     return price_feed.answer_requests(plan, landed.read(tables.PRICE_RESPONSES))
 
 
+def archived_transfers(archive_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the raw transfers with an archive's records, if it has any, and return those."""
+    spark, raw = warehouse.spark, tables.RAW_TRANSFERS
+    layouts = snapshot(export_archive.read_layouts(spark, archive_dir))
+    warehouse.replace(tables.REFUSED_FILES, layouts.filter("missing_columns != ''"))
+    records = export_archive.read_records(spark, archive_dir, layouts)
+    if has_records := not records.isEmpty():
+        warehouse.replace(raw, records)
+    else:
+        log.warning("no record in %s loads; the stored transfers stay as they are", archive_dir)
+    outcome = layouts.agg(
+        F.expr("count_if(missing_columns = '') AS files_loaded"),
+        F.expr("count_if(missing_columns != '') AS files_refused"),
+        F.lit(has_records).alias("table_replaced"),
+    )
+    report(warehouse, "archive_loaded", outcome)
+    release(layouts)
+    return warehouse.read(raw) if has_records else warehouse.read_or_empty(raw).limit(0)
+
+
 @dataclass(frozen=True)
 class Loader:
     """Loads what has ``landed`` into the raw tables of the ``warehouse``."""

@@ -46,7 +46,7 @@ def store_marts(warehouse: Warehouse, fact: Table, by_date: bool = False) -> Non
     """Replace the three marts in full from a stored fact, whose lineage they take on."""
     for other in {Lineage.of_table(warehouse, mart).fact for mart in MARTS} - {"", fact.name}:
         log.warning("marts of %s give way to marts of %s, which counts otherwise", other, fact.name)
-    _build_together(warehouse.replace, MARTS_BY_DATE if by_date else MARTS, warehouse.read(fact))
+    build_marts(warehouse.replace, MARTS_BY_DATE if by_date else MARTS, warehouse.read(fact))
     Lineage.of_table(warehouse, fact).record(warehouse, *MARTS)
 
 
@@ -55,12 +55,14 @@ def refresh_marts(
 ) -> None:
     """Replace the given dates of the three marts, which must be stored by date."""
     touched = fact.filter(on_dates("block_date", dates))
-    _build_together(partial(warehouse.replace_partitions, emptied=emptied), MARTS_BY_DATE, touched)
+    build_marts(partial(warehouse.replace_partitions, emptied=emptied), MARTS_BY_DATE, touched)
 
 
-def _build_together(
+def build_marts(
     write: Callable[[Table, DataFrame], None], builders: MartBuilders, fact: DataFrame
 ) -> None:
+    """Make the marts from a stored fact and write them side by side."""
+
     def build(table: Table) -> None:
         write(table, builders[table](fact))
 

@@ -1,7 +1,7 @@
 """The models that jobs build on, defined over the tables of one folder."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,13 @@ class Models:
     """Lazy plans for the staging models and the two facts.
 
     A fact is derived from the raw tables. One that is stored in the folder stands in for that
-    only while its lineage shows that no input has changed since it was built.
+    only while its lineage shows that no input has changed since it was built. Rows that are
+    ``given`` for a table are used in place of the folder's.
     """
 
     store: Warehouse
     missing_is_empty: bool = False
+    given: Mapping[Table, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "Models":
@@ -32,11 +34,13 @@ class Models:
 
     def read(self, table: Table) -> DataFrame:
         """One of the folder's tables."""
+        if table in self.given:
+            return self.given[table]
         return self.store.read_or_empty(table) if self.missing_is_empty else self.store.read(table)
 
     def has_current(self, table: Table, fact: Table | None = None) -> bool:
         """Whether a fact, or a mart of ``fact``, is stored and up to date."""
-        return is_current(self.store, table, fact or table)
+        return not self.given and is_current(self.store, table, fact or table)
 
     @cached_property
     def raw_transfers(self) -> DataFrame:

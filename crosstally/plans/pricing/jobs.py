@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import tables
-from crosstally.operators import market_data, staging, tokens, valuation
+from crosstally.operators import exposure, market_data, staging, tokens, valuation
 from crosstally.plans.models import Models
 from crosstally.sources import price_feed
 from crosstally.sources.warehouse import Warehouse
@@ -57,6 +57,20 @@ def carry_forward_valuation(spark: SparkSession, data_dir: str, max_age_days: in
     return valuation.carry_forward_valuation(models.valued(), models.daily_prices, max_age_days)
 
 
+def price_gap_exposure(
+    spark: SparkSession, data_dir: str, max_plausible_usd: float = 100_000_000
+) -> DataFrame:
+    """Size the volume that missing prices hide, from the same asset's price on other chains."""
+    models = Models.over(spark, data_dir)
+    return exposure.price_gap_exposure(
+        models.valued(eur=True),
+        models.daily_prices,
+        models.token_decimals,
+        models.native_tokens,
+        max_plausible_usd,
+    )
+
+
 def token_metadata(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

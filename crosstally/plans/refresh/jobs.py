@@ -14,10 +14,12 @@ from crosstally.plans.lineage import Lineage
 from crosstally.plans.modelling import builds
 from crosstally.plans.models import Models
 from crosstally.plans.quality import suite
+from crosstally.plans.refresh import catch_up, publishing
 from crosstally.plans.running import log, run_together
 from crosstally.scratch import snapshot
 from crosstally.sources import exports, price_feed
 from crosstally.sources.fx_feed import FallbackCalendar
+from crosstally.sources.releases import Releases
 from crosstally.sources.upserts import upsert
 from crosstally.sources.warehouse import Warehouse, on_dates
 from crosstally.tables import Table
@@ -67,6 +69,34 @@ def end_to_end_refresh(
     )
 
 
+def publish_warehouse_release(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish the raw tables, the enriched fact and its marts as one release, and list them.
+
+    Readers get the new release only once every table is written and the marts count the fact's
+    rows. After any failure they keep the last good one.
+    """
+    releases = Releases(Warehouse.for_output(spark, warehouse_dir))
+    publishing.publish(Models.over(spark, data_dir), releases)
+    return publishing.published_contents(releases)
+
+
+def scheduled_catch_up(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the days for which transfers or lagging market data have landed, and log the run.
+
+    The warehouse records how far each source has been read, so a scheduler passes no dates. After
+    every run the enriched fact and its marts equal a full build. Returns the log of all runs.
+    """
+    models, warehouse = Models.over(spark, data_dir), Warehouse.for_output(spark, warehouse_dir)
+    lineage = Lineage.of_inputs(models.store, tables.ENRICHED_FACT)
+    catch_up.run(models, warehouse)
+    lineage.record(warehouse, *builds.MARTS, tables.ENRICHED_FACT)
+    return warehouse.read(tables.CATCH_UP_LOG)
+
+
 def merge_transfer_exports(
     spark: SparkSession,
     data_dir: str,

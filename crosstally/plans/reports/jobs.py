@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import tables
-from crosstally.operators import estimates, flows, market_share, sentiment, trends
+from crosstally.operators import attribution, estimates, flows, market_share, sentiment, trends
 from crosstally.plans.models import Models
 
 
@@ -59,6 +59,11 @@ def chain_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.chain_volume_trend(Models.over(spark, data_dir).valued(eur=True))
 
 
+def volume_growth_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each chain's weekly EUR growth into quantities, prices, currency and token turnover."""
+    return attribution.volume_growth_attribution(Models.over(spark, data_dir).valued(eur=True))
+
+
 def chain_activity_anomalies(
     spark: SparkSession, data_dir: str, baseline_days: int = 14, tolerance: float = 5
 ) -> DataFrame:

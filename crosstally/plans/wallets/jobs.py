@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import tables
-from crosstally.operators import estimates, fund_tracing, staging, wallets
+from crosstally.operators import estimates, fund_tracing, staging, switching, versions, wallets
 from crosstally.plans.models import Models
 
 
@@ -19,6 +19,13 @@ def wallet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallets.wallet_retention(Models.over(spark, data_dir).raw_transfers)
 
 
+def wallet_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often wallets stay with a bridge or front end, and to which other one they go."""
+    deliveries = versions.with_precedence(Models.over(spark, data_dir).raw_transfers)
+    unpacked = staging.unpack_transfers(deliveries, parse_once=True, keep=["precedence"])
+    return switching.wallet_switching(versions.newest(unpacked, tables.VALUED_FACT.key))
+
+
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily, weekly and monthly active wallets of each chain."""
     return estimates.active_wallets(Models.over(spark, data_dir).raw_transfers)

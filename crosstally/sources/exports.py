@@ -17,6 +17,10 @@ _HEADER = r'\A(?:bridgeData|"bridgeData")(?:,|\z)'
 _ANY_HEADER = r'(?i)\A(?=[\w", ]++\z).*\bbridgeData\b'
 _PARSERS = {"date": parse_date, "timestamp_ntz": parse_time, "bigint": parse_long}
 
+# When a scanned row's file was last modified, in UTC whatever the session's time zone.
+MODIFIED_AT = """TIMESTAMP_NTZ '1970-01-01'
+    + unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND"""
+
 
 class EmptyExportError(Exception):
     """The exports hold no loadable record, so they must not replace a table that has some."""
@@ -42,8 +46,7 @@ def _as_landed_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "CAST(NULL AS bigint) AS line_id",
         "_metadata.file_name AS file_name",
-        """TIMESTAMP_NTZ '1970-01-01' + unix_micros(_metadata.file_modification_time)
-           * INTERVAL '0.000001' SECOND AS loaded_at""",
+        f"{MODIFIED_AT} AS loaded_at",
         "value AS line_text",
     )
 

@@ -101,6 +101,7 @@ LOADED_EUR_RATES = replace(RAW_EUR_RATES, schema=f"{RAW_EUR_RATES.schema}, is_fa
 
 REJECTED_LINES = Table("rejected_transfer_lines", f"{TRANSFER_CSV_LINES.schema}, reason string")
 UNMERGED_LINES = replace(REJECTED_LINES, name="unmerged_transfer_lines")
+REFUSED_FILES = Table("refused_export_files", "file_name string, missing_columns string")
 KEYLESS_TRANSFERS = Table("keyless_transfers", RAW_TRANSFERS.schema)
 SKIPPED_TOKENS = Table(
     "skipped_tokens", "chain string, raw_address string, address string, reason string"
@@ -183,6 +184,11 @@ QUALITY_REPORT = Table(
     "quality_report",
     "model_name string, column_name string, check_type string, failures bigint, status string",
 )
+CATCH_UP_LOG = Table(
+    "catch_up_log",
+    """run_number int, high_water_mark timestamp_ntz, new_transfer_rows bigint,
+    dates_rebuilt bigint, fact_rows bigint, total_volume_eur double""",
+)
 
 # Tables that the streams maintain. Logs and side tables get one partition per batch.
 

@@ -40,12 +40,13 @@ def test_job_matches_its_twin(comparisons, job, inputs):
     comparisons[job, inputs].result()
 
 
-def test_only_estimates_models_and_the_csv_lookups_lack_a_twin():
+def test_only_estimates_models_and_loads_of_csv_folders_lack_a_twin():
     assert {name for name in JOBS if not sql_twins.has_twin(name)} == {
         "approx_active_wallets",
         "approx_bridge_quantiles",
         "approx_heavy_senders",
         "approx_integrator_overlap",
+        "backfill_export_archive",
         "detect_coordinated_wallets",
         "forecast_chain_activity",
         "load_lookup_tables",
