@@ -1,6 +1,6 @@
 """An archive of CSV exports, in which every file's header names and orders its own columns.
 
-Quoted fields may hold line breaks, so one task reads each file from its start.
+Records end in LF or CRLF. Quoted fields may hold line breaks, so one task reads each file whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +23,11 @@ def read_layouts(spark: SparkSession, archive_dir: str) -> DataFrame:
     those without a place. ``loaded_at`` is the last ``yyyy-MM-dd`` in the file's path or, without
     one, the time when the file was last modified.
     """
-    columns, line = F.lit(TRANSFER_EXPORT.columns), F.col("value")
+    columns, line = F.lit(TRANSFER_EXPORT.columns), F.rtrim("value", F.lit("\r"))
     # Only lines that could be a header keep their text, so a file shuffles a few short rows.
     names_column = line.rlike(rf'(?i)(?:\A|,)"?(?:{"|".join(TRANSFER_EXPORT.columns)})"?(?:,|\z)')
     first_lines = (
-        spark.read.text(archive_dir, recursiveFileLookup=True)
+        spark.read.text(archive_dir, lineSep="\n", recursiveFileLookup=True)
         .filter("_metadata.file_block_start = 0")
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -62,6 +62,8 @@ def read_records(spark: SparkSession, archive_dir: str, layouts: DataFrame) -> D
         ", ".join(f"{field} string" for field in fields),
         header=True,
         multiLine=True,
+        # A named separator is left unchanged inside quotes, and a bare LF still ends a record.
+        lineSep="\r\n",
         recursiveFileLookup=True,
     )
     by_place = records.select(
