@@ -34,8 +34,8 @@ def publish(inputs: Models, releases: Releases, marts: builds.MartBuilders = bui
     copies = [partial(release.replace, table, inputs.read(table)) for table in raw]
     run_together(release.spark, *copies)
     # The fact is made from the copies, so it agrees with them even if more rows land meanwhile.
-    stored = replace(inputs, given={**inputs.given, **{table: release.read(table) for table in raw}})
-    release.replace(_FACT, stored.enriched())
+    stored = {table: release.read(table) for table in raw}
+    release.replace(_FACT, replace(inputs, given={**inputs.given, **stored}).enriched())
     builds.build_marts(release.replace, marts, release.read(_FACT))
     _reconcile(release)
     releases.publish(number)

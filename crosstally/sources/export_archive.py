@@ -1,79 +1,91 @@
 """An archive of CSV exports, in which every file's header names and orders its own columns.
 
-Records end in LF or CRLF. Quoted fields may hold line breaks, so one task reads each file whole.
+A file's records end as its header does, in LF or CRLF. Quoted fields may hold line breaks, so one
+task reads each file whole.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.casts import parse_date, parse_fractional_time, parse_long
 from crosstally.functions.csv_text import CSV_OPTIONS, csv_fields, is_csv_record
-from crosstally.operators.joins import lookup
+from crosstally.operators.joins import union_all
 from crosstally.sources.exports import MODIFIED_AT
-from crosstally.tables import TRANSFER_EXPORT
+from crosstally.tables import RAW_TRANSFERS, TRANSFER_EXPORT
 
 _PARSERS = {"date": parse_date, "timestamp_ntz": parse_fractional_time, "bigint": parse_long}
-_LAST_DATE = r".*(?<!\d)(\d{4}-\d{2}-\d{2})(?!\d)"
+_COLUMN_NAME = rf'(?i)(?:\A|,)"?(?:{"|".join(TRANSFER_EXPORT.columns)})"?(?:,|\z)'
+_LAST_DATE = r"\A.*(?<!\d)(\d{4}-\d{2}-\d{2})(?!\d)"
 
 
 def read_layouts(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """One row per file that is not empty, from its first line, in which case is ignored.
+    """One row per file that is not empty, from its first line.
 
-    ``positions`` has the place of each export column, counted from 1, and ``missing_columns`` names
-    those without a place. ``loaded_at`` is the last ``yyyy-MM-dd`` in the file's path or, without
-    one, the time when the file was last modified.
+    It has the lower-cased ``names`` of the file's columns, its ``line_end``, and the export columns
+    that are not among the names as ``missing_columns``.
     """
-    columns, line = F.lit(TRANSFER_EXPORT.columns), F.rtrim("value", F.lit("\r"))
+    line = F.rtrim("value", F.lit("\r"))
     # Only lines that could be a header keep their text, so a file shuffles a few short rows.
-    names_column = line.rlike(rf'(?i)(?:\A|,)"?(?:{"|".join(TRANSFER_EXPORT.columns)})"?(?:,|\z)')
-    first_lines = (
+    could_be_header = line.rlike(_COLUMN_NAME) & is_csv_record(line)
+    missing = F.array_except(F.lit(TRANSFER_EXPORT.columns), "names")
+    return (
         spark.read.text(archive_dir, lineSep="\n", recursiveFileLookup=True)
         .filter("_metadata.file_block_start = 0")
         .select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.expr(MODIFIED_AT).alias("modified_at"),
-            F.when(names_column & is_csv_record(line), line).alias("header"),
+            F.when(could_be_header, line).otherwise("").alias("header"),
+            F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
             F.monotonically_increasing_id().alias("place"),
         )
-        .groupBy("file_name", "modified_at", "header")
+        .groupBy("file_name", "header", "line_end")
         .agg(F.min("place").alias("place"))
-        .groupBy("file_name", "modified_at")
-        .agg(F.expr("lower(coalesce(min_by(header, place), '')) AS header"))
-    )
-    named_date = parse_date(F.regexp_extract("file_name", _LAST_DATE, 1))
-    return first_lines.withColumn("names", csv_fields(F.col("header"))).select(
-        "file_name",
-        F.coalesce(named_date.cast("timestamp_ntz"), "modified_at").alias("loaded_at"),
-        F.transform(columns, lambda name: F.array_position("names", name)).alias("positions"),
-        F.array_join(F.array_except(columns, "names"), ",").alias("missing_columns"),
+        .groupBy("file_name")
+        .agg(
+            csv_fields(F.lower(F.min_by("header", "place"))).alias("names"),
+            F.min_by("line_end", "place").alias("line_end"),
+        )
+        .withColumn("missing_columns", F.array_join(missing, ","))
     )
 
 
 def read_records(spark: SparkSession, archive_dir: str, layouts: DataFrame) -> DataFrame:
-    """The records of the files that lack no column, as raw transfers. ``layouts`` should be stored.
+    """The records of the files that lack no column, as raw transfers.
 
     Text is kept as it is. Empty and absent fields are null, as are unreadable dates and numbers.
+    ``loaded_at`` is the last ``yyyy-MM-dd`` in the file's path, or else when it was last modified.
     """
-    complete = layouts.filter("missing_columns = ''")
-    width = complete.agg(F.max(F.array_max("positions"))).first()[0] or 1
-    fields = [f"field_{number}" for number in range(width)]
+    # These names are no more than the file listing that Spark holds to plan any scan.
+    complete = (
+        layouts.filter("missing_columns = ''")
+        .groupBy("names", "line_end")
+        .agg(F.collect_list("file_name").alias("file_names"))
+        .collect()
+    )
+    scans = [_read_layout(spark, archive_dir, layout) for layout in complete]
+    return union_all(scans or [spark.createDataFrame([], RAW_TRANSFERS.schema)])
+
+
+def _read_layout(spark: SparkSession, archive_dir: str, layout: Row) -> DataFrame:
+    """The filter on paths applies to the listing, so files of other layouts are not opened."""
+    fields = [f"field_{place}" for place in range(len(layout.names))]
     records = spark.read.options(**CSV_OPTIONS).csv(
         archive_dir,
         ", ".join(f"{field} string" for field in fields),
         header=True,
         multiLine=True,
-        # A named separator is left unchanged inside quotes, and a bare LF still ends a record.
-        lineSep="\r\n",
+        # Unless the separator is named, Spark rewrites line breaks inside quotes.
+        lineSep=layout.line_end,
         recursiveFileLookup=True,
     )
-    by_place = records.select(
-        F.col("_metadata.file_path").alias("file_name"), F.array(*fields).alias("fields")
+    path = F.col("_metadata.file_path")
+    named_date = parse_date(F.regexp_extract(path, _LAST_DATE, 1)).cast("timestamp_ntz")
+    bound = {name: fields[layout.names.index(name)] for name in TRANSFER_EXPORT.columns}
+    return records.filter(path.isin(layout.file_names)).select(
+        *(_typed(F.col(field), name) for name, field in bound.items()),
+        F.coalesce(named_date, F.expr(MODIFIED_AT)).alias("loaded_at"),
     )
-    typed = [_typed_field(number, name) for number, name in enumerate(TRANSFER_EXPORT.columns)]
-    return lookup(by_place, complete, ["file_name"], "inner").select(*typed, "loaded_at")
 
 
-def _typed_field(number: int, name: str) -> Column:
-    text = F.expr(f"element_at(fields, int(positions[{number}]))")
+def _typed(text: Column, name: str) -> Column:
     parse = _PARSERS.get(TRANSFER_EXPORT.types[name])
     return (parse(text) if parse else F.nullif(text, F.lit(""))).alias(name)

@@ -42,13 +42,13 @@ def test_every_layout_loads_the_same_values(spark, data_dir, warehouse, configur
     export(data_dir, "2026-03-03/a b.csv", ["note", *COLUMNS[3:], "id", *COLUMNS[:3], "z"], rows)
     export(data_dir, "2026-03-04.csv", COLUMNS, rows, line_end="\r\n")
     export(data_dir, "short.csv", COLUMNS[2:], rows)
-    export(data_dir, "foreign.csv", ["name"], [{"name": "chain"}])
+    export(data_dir, "other.csv", ["name"], [{"name": "chain"}])
 
     assert_same_rows(
         backfill_export_archive(spark, data_dir, warehouse.root),
         [(*map(row.get, COLUMNS), date(2026, 3, day)) for day in (1, 2, 3, 4) for row in rows],
     )
-    assert refusals(warehouse) == {"short.csv": "bridgedata,chain", "foreign.csv": ",".join(COLUMNS)}
+    assert refusals(warehouse) == {"short.csv": "bridgedata,chain", "other.csv": ",".join(COLUMNS)}
 
 
 def test_the_old_table_stays_until_a_new_one_is_written(spark, data_dir, warehouse, caplog):

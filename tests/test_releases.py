@@ -12,10 +12,10 @@ from crosstally.sources.warehouse import TableWriteError
 from tests.builders import FRIDAY, STABLE, land, land_all, transfer
 
 
-def marts_counting(transfer_count):
+def marts_counting(count):
     build = MARTS[tables.INTEGRATOR_MART]
     return MARTS | {
-        tables.INTEGRATOR_MART: lambda fact: build(fact).withColumn("transfer_count", transfer_count)
+        tables.INTEGRATOR_MART: lambda fact: build(fact).withColumn("transfer_count", count)
     }
 
 
