@@ -36,7 +36,6 @@ class FarmCriteria:
         min_waves: How many of a campaign's waves a member must have joined.
         min_surprise: How unlikely a link must be by chance, as a log-likelihood ratio.
         surrounding_periods: How many periods before and after a cell show what chance gives.
-        lookahead: A wallet steps to this many next moves, so its private ones hide nothing.
         size_ratio: How much larger each size band is than the one before.
         service_moves_per_day: A wallet with more moves on one day is a relayer or a market maker,
             which is in every crowd because it is everywhere.
@@ -49,7 +48,6 @@ class FarmCriteria:
     min_waves: int = 3
     min_surprise: float = 12
     surrounding_periods: int = 36
-    lookahead: int = 3
     size_ratio: float = 1.25
     service_moves_per_day: int = 100
     min_attendance: float = 0.6
@@ -64,10 +62,11 @@ def coordinated_wallets(valued: DataFrame, criteria: FarmCriteria = FarmCriteria
     ``score``, from 0 to 1, grows with both and with the number of waves.
     """
     moves = _without_rare_and_service_wallets(snapshot(_moves(valued, criteria.period)), criteria)
-    steps = snapshot(_steps(moves, criteria))
+    near_crowds = snapshot(_near_crowds(moves, criteria))
+    steps = snapshot(_steps(near_crowds, criteria))
     linked = snapshot(lookup(steps, _links(steps, criteria), _LINK, "left_semi"))
-    release(steps)
-    visits = snapshot(_visits(linked, moves, criteria))
+    release(near_crowds, steps)
+    visits = snapshot(_with_other_wallets(snapshot(_visits(linked, moves, criteria)), moves))
     members = snapshot(_members(visits, moves, criteria))
     groups = _score_groups(members, visits).filter(F.col("group_size") >= criteria.min_wallets)
     return lookup(members, groups, ["campaign"], "inner").select(
@@ -113,28 +112,42 @@ def _without_rare_and_service_wallets(moves: DataFrame, criteria: FarmCriteria)
     return snapshot(lookup(moves, eligible, ["wallet"], "left_semi"))
 
 
+def _near_crowds(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """The moves in or around a cell full enough to be linked. No link depends on the others."""
+    place, reach = ["lane", "period"], max(criteria.surrounding_periods, 2) + 1
+    timeline = Window.partitionBy("lane").orderBy("period")
+    near = (
+        moves.groupBy(place)
+        .count()
+        .withColumn("crowd", F.sum("count").over(timeline.rangeBetween(0, 1)))
+        .withColumn("largest", F.max("crowd").over(timeline.rangeBetween(-reach, reach)))
+        .filter(F.col("largest") >= criteria.min_wallets)
+    )
+    return lookup(moves, near, place, "left_semi")
+
+
 def _steps(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
     """Each wallet's steps between cells: when the first cell opens, and the kind of ``step``.
 
-    The kind is both lanes, both size bands if any, and the time between the cells.
+    A wallet steps from a move to every later one, so no number of moves in between hides a step.
+    The kind is both lanes, both size bands if any, and the time between the cells. Steps that
+    differ only in that time, and lie around the same moment, have the same ``middle``.
     Cells span two periods and overlap, so a crowd on the border of two periods is whole in one.
     """
     size = F.ln(F.expr("total_volume_usd / transfer_count")) / F.ln(F.lit(criteria.size_ratio))
     move = F.struct("lane", "period", F.rint(size).alias("band"))
-    itinerary = Window.partitionBy("wallet").orderBy("period", "lane")
-    following = [F.lead("origin", 1 + ahead).over(itinerary) for ahead in range(criteria.lookahead)]
+    route = ["origin.lane", "target.lane", "by_size", "bands"]
+    origins, targets = (moves.select("wallet", move.alias(end)) for end in ("origin", "target"))
     return (
-        moves.withColumn("origin", move)
-        .withColumn("following", F.array(*following))
-        .withColumn("target", F.explode("following"))
+        lookup(origins, targets, ["wallet"], "inner")
         .filter("target.period > origin.period + 1")
         .withColumn("by_size", F.expr("explode(array(false, true))"))
         .withColumn("bands", F.expr("if(by_size, array(origin.band, target.band), NULL)"))
         .withColumn("start", F.expr("explode(array(origin.period - 1, origin.period))"))
         .withColumn("end", F.expr("explode(array(target.period - 1, target.period))"))
-        .withColumn("lag", F.col("end") - F.col("start"))
-        .withColumn("step", F.xxhash64("origin.lane", "target.lane", "by_size", "bands", "lag"))
-        .select("wallet", "origin", "target", *_LINK)
+        .withColumn("step", F.xxhash64(*route, F.col("end") - F.col("start")))
+        .withColumn("middle", F.xxhash64(*route, F.col("end") + F.col("start")))
+        .select("wallet", "origin", "target", "middle", *_LINK)
     )
 
 
@@ -142,17 +155,20 @@ def _links(steps: DataFrame, criteria: FarmCriteria) -> DataFrame:
     """The pairs of cells that surprisingly many wallets step between.
 
     In dense traffic, chance gives what the nearest steps of the kind that share no period have.
+    A step that spans all the data has none of those, so the nearest shorter one counts as well.
     In sparse traffic it gives the mean of the surroundings, in which other waves count for little.
     """
     reach, wallets = criteria.surrounding_periods, F.col("wallets")
     timeline = Window.partitionBy("step").orderBy("start")
     earlier, later = (F.sum(wallets).over(timeline.rangeBetween(at, at)) for at in (-2, 2))
+    nested = Window.partitionBy("middle").orderBy("start")
+    shorter = F.sum(wallets).over(nested.rangeBetween(2, 2))
     few = F.sum(F.least(wallets, F.lit(criteria.min_wallets - 1)))
     around, overlapping = (few.over(timeline.rangeBetween(-span, span)) for span in (reach, 1))
     # Half a wallet, spread over the surroundings, keeps the expectation above zero.
-    expected = F.greatest(earlier, later, (around - overlapping + 0.5) / (2 * reach))
+    expected = F.greatest(earlier, later, shorter, (around - overlapping + 0.5) / (2 * reach))
     return (
-        steps.groupBy(_LINK)
+        steps.groupBy("middle", *_LINK)
         .agg(F.count_distinct("wallet").alias("wallets"))
         .withColumn("expected", expected)
         .filter((wallets >= criteria.min_wallets) & (wallets > 3 * F.col("expected")))
@@ -181,6 +197,24 @@ def _visits(linked: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> Data
     return lookup(by_regulars, waves.withColumn("wave", F.xxhash64("lane", run)), cell, "inner")
 
 
+def _with_other_wallets(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add every wallet's moves in the waves that consist mostly of regulars.
+
+    Where a wave is a small part of its lane's traffic, strangers are in it by chance, and only
+    the links tell members from them.
+    """
+    place, wave = ["lane", "period"], Window.partitionBy("campaign", "wave")
+    waves = (
+        visits.groupBy("campaign", "wave", *place)
+        .count()
+        .join(moves.groupBy(place).agg(F.count("*").alias("crowd")), place)
+        .withColumn("is_telling", 2 * F.sum("count").over(wave) > F.sum("crowd").over(wave))
+        .filter("is_telling")
+        .select("campaign", "wave", *place)
+    )
+    return visits.unionByName(lookup(moves, waves, place, "inner")).distinct()
+
+
 def _members(visits: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
     """Each regular wallet, with the campaign of which it joined the most waves."""
     records = visits.groupBy("wallet", "campaign").agg(

@@ -191,6 +191,36 @@ def test_a_farm_is_found_however_busy_its_lane_is(spark, others_per_period):
     assert len(farm) / len(found) >= 0.9
 
 
+def farm_members(spark, sent):
+    """The farms in transfers of one size, each given as its wallet, minute and destination."""
+    rows = [
+        {"sender": wallet, "block_time": NOON + timedelta(minutes=minute), "volume_usd": 50.0}
+        | {"source_chain": "north", "destination_chain_id": destination}
+        for wallet, minute, destination in sent
+    ]
+    found = farms.coordinated_wallets(frame(spark, tables.VALUED_FACT, rows))
+    return found.select("group_id", "wallet", "waves_joined")
+
+
+def test_private_transfers_between_all_waves_do_not_hide_a_farm(spark):
+    # Made-up traffic: after each wave, a wallet sends 3 to 18 transfers alone on the same lane.
+    farm, sent = [f"farm {n}" for n in range(6)], []
+    for wave in range(4):
+        alone = [wallet for n, wallet in enumerate(farm) for _ in range(3 + 3 * n)]
+        random.Random(wave).shuffle(alone)
+        sent += [(wallet, 3_000 * wave, 1) for wallet in farm]
+        sent += [(wallet, 3_000 * wave + 40 * turn, 1) for turn, wallet in enumerate(alone, 1)]
+    assert_same_rows(farm_members(spark, sent), [(farm[0], wallet, 4) for wallet in farm])
+
+
+def test_a_member_is_found_though_nobody_else_joined_two_of_its_waves(spark):
+    # Made-up traffic: five shifts join three waves in a row each, and one wallet every third.
+    waves = {f"farm {shift} {n}": range(shift, shift + 3) for shift in range(5) for n in range(4)}
+    waves["straggler"] = (0, 3, 6)
+    sent = [(wallet, 2_000 * wave, 1) for wallet in waves for wave in waves[wallet]]
+    assert_same_rows(farm_members(spark, sent), [("farm 0 0", wallet, 3) for wallet in waves])
+
+
 def test_segments_fail_rather_than_come_back_empty(spark):
     schema = "sender string, log_transfers double, log_size double, swap_share double"
     features = frame(spark, schema, [(str(n), 0.1, float(n), 0.0) for n in range(9)])
