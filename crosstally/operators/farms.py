@@ -37,10 +37,9 @@ class FarmCriteria:
         min_surprise: How unlikely a link must be by chance, as a log-likelihood ratio.
         surrounding_periods: How many periods before and after a cell show what chance gives.
         size_ratio: How much larger each size band is than the one before.
-        service_moves_per_day: A wallet with more moves on one day is a relayer or a market maker,
-            which is in every crowd because it is everywhere.
         min_attendance: The waves that a member must have joined, relative to the median member.
-        min_lockstep_share: The part of a member's transfers that must lie in the waves.
+        min_lockstep_share: The part of a member's transfers that must lie in the waves. It keeps
+            out relayers and market makers, which are in every crowd because they are everywhere.
     """
 
     period: timedelta = timedelta(minutes=10)
@@ -49,7 +48,6 @@ class FarmCriteria:
     min_surprise: float = 12
     surrounding_periods: int = 36
     size_ratio: float = 1.25
-    service_moves_per_day: int = 100
     min_attendance: float = 0.6
     min_lockstep_share: float = 0.02
 
@@ -61,7 +59,7 @@ def coordinated_wallets(valued: DataFrame, criteria: FarmCriteria = FarmCriteria
     average member joined, and ``size_similarity`` is 1 if all send the same USD value in a wave.
     ``score``, from 0 to 1, grows with both and with the number of waves.
     """
-    moves = _without_rare_and_service_wallets(snapshot(_moves(valued, criteria.period)), criteria)
+    moves = _without_rare_wallets(snapshot(_moves(valued, criteria.period)), criteria)
     near_crowds = snapshot(_near_crowds(moves, criteria))
     steps = snapshot(_steps(near_crowds, criteria))
     linked = snapshot(lookup(steps, _links(steps, criteria), _LINK, "left_semi"))
@@ -99,16 +97,9 @@ def _moves(valued: DataFrame, period: timedelta) -> DataFrame:
     )
 
 
-def _without_rare_and_service_wallets(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
-    """The moves of wallets that could be members. The calendar bounds how many each of them has."""
-    eligible = (
-        moves.groupBy("wallet", F.to_date("moved_at"))
-        .count()
-        .groupBy("wallet")
-        .agg(F.sum("count").alias("all_moves"), F.max("count").alias("busiest_day"))
-        .filter(F.col("all_moves") >= criteria.min_waves)
-        .filter(F.col("busiest_day") <= criteria.service_moves_per_day)
-    )
+def _without_rare_wallets(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """The moves of wallets that have enough of them to be members."""
+    eligible = moves.groupBy("wallet").count().filter(F.col("count") >= criteria.min_waves)
     return snapshot(lookup(moves, eligible, ["wallet"], "left_semi"))
 
 
@@ -137,9 +128,13 @@ def _steps(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
     size = F.ln(F.expr("total_volume_usd / transfer_count")) / F.ln(F.lit(criteria.size_ratio))
     move = F.struct("lane", "period", F.rint(size).alias("band"))
     route = ["origin.lane", "target.lane", "by_size", "bands"]
-    origins, targets = (moves.select("wallet", move.alias(end)) for end in ("origin", "target"))
+    day = period_number(F.col("moved_at"), timedelta(days=1))
+    targets = moves.select("wallet", day.alias("day"), move.alias("target"))
+    # Steps are formed by the day of their target, so that a busy wallet is not a single join key.
+    days = targets.select("wallet", "day").distinct()
+    origins = lookup(targets.toDF("wallet", "origin_day", "origin"), days, ["wallet"], "inner")
     return (
-        lookup(origins, targets, ["wallet"], "inner")
+        lookup(origins.filter("day >= origin_day"), targets, ["wallet", "day"], "inner")
         .filter("target.period > origin.period + 1")
         .withColumn("by_size", F.expr("explode(array(false, true))"))
         .withColumn("bands", F.expr("if(by_size, array(origin.band, target.band), NULL)"))
@@ -178,10 +173,20 @@ def _links(steps: DataFrame, criteria: FarmCriteria) -> DataFrame:
 
 
 def _visits(linked: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
-    """The moves that regulars made in a ``wave`` of their ``campaign``."""
+    """The moves that regulars made in a ``wave`` of their ``campaign``.
+
+    A service is no regular, or it would merge all the campaigns whose links it happens to use.
+    """
     move = ["wallet", "lane", "period"]
     stops = linked.selectExpr("wallet", "inline(array(origin, target))").select(move).distinct()
-    regulars = stops.groupBy("wallet").count().filter(F.col("count") >= criteria.min_waves)
+    linked_share = F.expr("sum(transfer_count) FILTER (WHERE is_stop) / sum(transfer_count)")
+    regulars = (
+        moves.join(stops.withColumn("is_stop", F.lit(True)), move, "left")
+        .groupBy("wallet")
+        .agg(F.count("is_stop").alias("stops"), linked_share.alias("linked_share"))
+        .filter(F.col("stops") >= criteria.min_waves)
+        .filter(F.col("linked_share") >= criteria.min_lockstep_share)
+    )
     uses = linked.join(regulars, "wallet", "left_semi").select(
         F.xxhash64("wallet").alias("src"), F.xxhash64(*_LINK).alias("dst")
     )

@@ -221,6 +221,18 @@ def test_a_member_is_found_though_nobody_else_joined_two_of_its_waves(spark):
     assert_same_rows(farm_members(spark, sent), [("farm 0 0", wallet, 3) for wallet in waves])
 
 
+def test_its_share_and_not_a_busy_day_makes_a_wallet_a_service(spark):
+    # Made-up traffic: a member has 120 moves on one day, and a relayer is in both farms' waves.
+    early, late = ([f"{name} {n}" for n in range(5)] for name in ("early", "late"))
+    sent = [(early[0], n, 10 + n) for n in range(120)]
+    sent += [("relayer", n, 1_000 + n) for n in range(900)]
+    for wave in range(4):
+        sent += [(wallet, 2_000 * wave, 1) for wallet in [*early, "relayer"]]
+        sent += [(wallet, 2_000 * wave + 900, 2) for wallet in [*late, "relayer"]]
+    expected = [(farm[0], wallet, 4) for farm in (early, late) for wallet in farm]
+    assert_same_rows(farm_members(spark, sent), expected)
+
+
 def test_segments_fail_rather_than_come_back_empty(spark):
     schema = "sender string, log_transfers double, log_size double, swap_share double"
     features = frame(spark, schema, [(str(n), 0.1, float(n), 0.0) for n in range(9)])
