@@ -50,24 +50,38 @@ def benchmark_matches(
 
     An item has leaked if windows of ``width`` tokens cover ``min_coverage`` of it, or at least
     ``min_tokens`` of its tokens. A shorter item must match whole; one of under four tokens, or a
-    null one, matches nothing. A window that is more than half slots must match verbatim.
+    null one, matches nothing. A window that is more than half slots must match verbatim, unless
+    the whole item is refilled consistently and has a word that is no slot.
     """
     index, widths = _benchmark_windows(benchmark, width)
     windows = _windows(_templates(keyed(docs, "text")).withColumn("width", F.explode(widths)))
     is_verbatim = "words = item_words"
-    hits = windows.join(index, "window_hash").filter(f"is_specific OR {is_verbatim}")
+    is_telling = f"is_specific OR {is_verbatim}"
+    hits = windows.join(index, "window_hash").filter(f"has_literal OR {is_verbatim}")
     # A unit is the same value in the singular and the plural.
     value = "if(slot = '<unit>', trim(TRAILING 's' FROM {0}[i]), {0}[i])"
     binding = f"concat_ws(' ', {value.format('item_words')}, slot, {value.format('words')})"
     bindings = f"transform(template, (slot, i) -> if(slot IN {_SLOTS}, {binding}, NULL))"
-    runs = hits.groupBy(*DOC_KEY, *_ITEM_KEY, "item_width", F.expr("start - item_start")).agg(
-        F.collect_set("item_start").alias("starts"),
-        F.expr(f"collect_set(item_start) FILTER (WHERE {is_verbatim}) AS verbatim_starts"),
-        F.expr(f"array_compact(array_distinct(flatten(collect_set({bindings})))) AS bindings"),
+    merged = "array_compact(array_distinct(flatten(collect_set(bindings) {})))"
+    runs = (
+        hits.withColumn("bindings", F.expr(bindings))
+        .groupBy(*DOC_KEY, *_ITEM_KEY, "item_width", F.expr("start - item_start"))
+        .agg(
+            F.collect_set("item_start").alias("starts"),
+            F.expr(f"collect_set(item_start) FILTER (WHERE {is_telling}) AS telling_starts"),
+            F.expr(f"collect_set(item_start) FILTER (WHERE {is_verbatim}) AS verbatim_starts"),
+            F.expr(merged.format("")).alias("bindings"),
+            F.expr(merged.format(f"FILTER (WHERE {is_telling})")).alias("telling_bindings"),
+        )
+    )
+    is_whole = F.expr("size(starts) = item_tokens - item_width + 1")
+    counted_starts = (
+        F.when(is_whole & _is_consistent("bindings"), F.col("starts"))
+        .when(_is_consistent("telling_bindings"), F.col("telling_starts"))
+        .otherwise(F.col("verbatim_starts"))
     )
     return (
-        runs.withColumn("is_consistent", _is_consistent("bindings"))
-        .withColumn("start", F.expr("explode(if(is_consistent, starts, verbatim_starts))"))
+        runs.withColumn("start", F.explode(counted_starts))
         .withColumn("is_verbatim", F.expr("array_contains(verbatim_starts, start)"))
         .withColumn("token", F.expr("explode(sequence(start, start + item_width - 1))"))
         .groupBy(*DOC_KEY, *_ITEM_KEY)
@@ -159,12 +173,14 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> tuple[DataFrame, Col
         .withColumn("item_tokens", F.size("template"))
         .filter(F.col("item_tokens") >= _MIN_ITEM_TOKENS)
         .withColumn("width", F.least("item_tokens", F.lit(width)))
+        .withColumn("has_literal", F.expr(f"exists(template, token -> token NOT IN {_SLOTS})"))
     )
     index, (widths, size) = measured_snapshot(
         _windows(items)
         .selectExpr(
             *_ITEM_KEY,
             "window_hash",
+            "has_literal",
             "width AS item_width",
             "start AS item_start",
             "words AS item_words",

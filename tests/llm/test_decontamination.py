@@ -47,6 +47,29 @@ def test_leaks_are_told_from_lookalikes(spark):
     assert "Python" not in plan_of(flagged) and "NestedLoop" not in plan_of(flagged)
 
 
+def test_items_of_mostly_slots_are_found_when_refilled_whole(spark):
+    items = ["What is 15 percent of 240 dollars?", "Ann walks 3 km"]
+    items += ["Add 3 kg, 4 kg and 5 kg, then 3 kg more"]
+    cases = [
+        ("What is 20 percent of 90 dollars?", 0),
+        ("what is 20 percent of 90 dollars?", 0),
+        ("What is 20 percent off 90 dollars?", None),
+        ("Bob walks 12 miles", 1),
+        ("Bob runs 12 miles", None),
+        ("Add 7 lb, 1 lb and 2 lb, then 7 lb more", 2),
+        ("Add 7 lb, 1 lb and 2 lb, then 8 lb more", None),
+        ("Add 7 lb, 1 lb and 2 lb, then stir", None),
+    ]
+    rng = random.Random(12)
+    texts = [f"{sentence(rng, 20)} {text} {sentence(rng, 20)}" for text, _ in cases]
+    benchmark = frame(spark, corpus.BENCHMARK, list(enumerate(items)))
+    flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(
+        flagged.filter("contaminated").select("doc_id", "item_id", "coverage", "is_verbatim"),
+        [(at, item, 1.0, False) for at, (_, item) in enumerate(cases) if item is not None],
+    )
+
+
 def test_odd_rows_against_a_benchmark_too_large_to_broadcast(spark, monkeypatch, configure):
     monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
