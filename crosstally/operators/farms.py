@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import all_present
 from crosstally.functions.dates import period_number
 from crosstally.functions.measures import sums, total_volume_usd, transfer_count
-from crosstally.operators import graphs
+from crosstally.operators import cell_steps, graphs
+from crosstally.operators.cell_steps import PAIR
 from crosstally.operators.joins import lookup
 from crosstally.operators.versions import greatest_row
 from crosstally.scratch import release, snapshot
+from crosstally.session import discarding_shuffles
 
 _LINK = ["step", "start"]
 
@@ -59,13 +61,16 @@ def coordinated_wallets(valued: DataFrame, criteria: FarmCriteria = FarmCriteria
     average member joined, and ``size_similarity`` is 1 if all send the same USD value in a wave.
     ``score``, from 0 to 1, grows with both and with the number of waves.
     """
-    moves = _without_rare_wallets(snapshot(_moves(valued, criteria.period)), criteria)
-    near_crowds = snapshot(_near_crowds(moves, criteria))
-    steps = snapshot(_steps(near_crowds, criteria))
-    linked = snapshot(lookup(steps, _links(steps, criteria), _LINK, "left_semi"))
-    release(near_crowds, steps)
-    visits = snapshot(_with_other_wallets(snapshot(_visits(linked, moves, criteria)), moves))
-    members = snapshot(_members(visits, moves, criteria))
+    with discarding_shuffles(valued.sparkSession):
+        all_moves = snapshot(_moves(valued, criteria.period))
+        moves = _without_rare_wallets(all_moves, criteria)
+        near_crowds = snapshot(_near_crowds(moves, criteria))
+        presences = snapshot(cell_steps.in_cells(near_crowds))
+        release(all_moves, near_crowds)
+        linked = _linked_steps(presences, criteria)
+        release(presences)
+        visits = snapshot(_with_other_wallets(snapshot(_visits(linked, moves, criteria)), moves))
+        members = snapshot(_members(visits, moves, criteria))
     groups = _score_groups(members, visits).filter(F.col("group_size") >= criteria.min_wallets)
     return lookup(members, groups, ["campaign"], "inner").select(
         "group_id",
@@ -114,35 +119,55 @@ def _near_crowds(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
         .withColumn("largest", F.max("crowd").over(timeline.rangeBetween(-reach, reach)))
         .filter(F.col("largest") >= criteria.min_wallets)
     )
-    return lookup(moves, near, place, "left_semi")
+    size = F.ln(F.expr("total_volume_usd / transfer_count")) / F.ln(F.lit(criteria.size_ratio))
+    sized = moves.select(F.xxhash64("wallet").alias("node"), *place, F.rint(size).alias("band"))
+    return lookup(sized, near.select(place), place, "inner")
+
 
+def _linked_steps(presences: DataFrame, criteria: FarmCriteria) -> DataFrame:
+    """A snapshot of the steps that use a link.
 
-def _steps(moves: DataFrame, criteria: FarmCriteria) -> DataFrame:
-    """Each wallet's steps between cells: when the first cell opens, and the kind of ``step``.
+    Only the pairs of cells that enough wallets share are judged. Wider surroundings can only
+    raise what chance gives, so a pair that fails among its nearest neighbours needs no more.
+    """
+    linked = cell_steps.shared_pairs(presences, criteria.min_wallets)
+    for reach in sorted({2, max(criteria.surrounding_periods, 2)}):
+        earlier, pairs = linked, linked.select(PAIR).distinct()
+        surroundings = snapshot(_surroundings(pairs, reach))
+        steps = cell_steps.between(surroundings, presences)
+        judged = _with_kinds(lookup(steps, pairs, PAIR, "left_semi"))
+        linked = snapshot(lookup(judged, _links(_with_kinds(steps), criteria), _LINK, "left_semi"))
+        release(earlier, surroundings, steps)
+    return linked
+
+
+def _surroundings(pairs: DataFrame, reach: int) -> DataFrame:
+    """The pairs of cells shifted by up to ``reach`` periods, and the nearest shorter ones."""
+    origin, target, shift = F.col("origin_start"), F.col("target_start"), F.col("shift")
+    shifted = pairs.withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    return (
+        shifted.withColumns({"origin_start": origin + shift, "target_start": target + shift})
+        .select(PAIR)
+        .unionByName(pairs.withColumns({"origin_start": origin + 2, "target_start": target - 2}))
+        .distinct()
+    )
+
+
+def _with_kinds(steps: DataFrame) -> DataFrame:
+    """Each step for all sizes and for its own: when its first cell opens, and its kind, ``step``.
 
-    A wallet steps from a move to every later one, so no number of moves in between hides a step.
     The kind is both lanes, both size bands if any, and the time between the cells. Steps that
     differ only in that time, and lie around the same moment, have the same ``middle``.
-    Cells span two periods and overlap, so a crowd on the border of two periods is whole in one.
     """
-    size = F.ln(F.expr("total_volume_usd / transfer_count")) / F.ln(F.lit(criteria.size_ratio))
-    move = F.struct("lane", "period", F.rint(size).alias("band"))
-    route = ["origin.lane", "target.lane", "by_size", "bands"]
-    day = period_number(F.col("moved_at"), timedelta(days=1))
-    targets = moves.select("wallet", day.alias("day"), move.alias("target"))
-    # Steps are formed by the day of their target, so that a busy wallet is not a single join key.
-    days = targets.select("wallet", "day").distinct()
-    origins = lookup(targets.toDF("wallet", "origin_day", "origin"), days, ["wallet"], "inner")
+    route = ["origin_lane", "target_lane", "by_size", "bands"]
+    start, end = F.col("origin_start"), F.col("target_start")
     return (
-        lookup(origins.filter("day >= origin_day"), targets, ["wallet", "day"], "inner")
-        .filter("target.period > origin.period + 1")
-        .withColumn("by_size", F.expr("explode(array(false, true))"))
-        .withColumn("bands", F.expr("if(by_size, array(origin.band, target.band), NULL)"))
-        .withColumn("start", F.expr("explode(array(origin.period - 1, origin.period))"))
-        .withColumn("end", F.expr("explode(array(target.period - 1, target.period))"))
-        .withColumn("step", F.xxhash64(*route, F.col("end") - F.col("start")))
-        .withColumn("middle", F.xxhash64(*route, F.col("end") + F.col("start")))
-        .select("wallet", "origin", "target", "middle", *_LINK)
+        steps.withColumn("by_size", F.expr("explode(array(false, true))"))
+        .withColumn("bands", F.expr("if(by_size, array(origin_band, target_band), NULL)"))
+        .withColumn("start", start)
+        .withColumn("step", F.xxhash64(*route, end - start))
+        .withColumn("middle", F.xxhash64(*route, end + start))
+        .select("node", *PAIR, "origin_period", "target_period", "middle", *_LINK)
     )
 
 
@@ -164,7 +189,7 @@ def _links(steps: DataFrame, criteria: FarmCriteria) -> DataFrame:
     expected = F.greatest(earlier, later, shorter, (around - overlapping + 0.5) / (2 * reach))
     return (
         steps.groupBy("middle", *_LINK)
-        .agg(F.count_distinct("wallet").alias("wallets"))
+        .agg(F.count_distinct("node").alias("wallets"))
         .withColumn("expected", expected)
         .filter((wallets >= criteria.min_wallets) & (wallets > 3 * F.col("expected")))
         .filter(f"wallets * ln(wallets / expected) - wallets + expected >= {criteria.min_surprise}")
@@ -177,29 +202,28 @@ def _visits(linked: DataFrame, moves: DataFrame, criteria: FarmCriteria) -> Data
 
     A service is no regular, or it would merge all the campaigns whose links it happens to use.
     """
-    move = ["wallet", "lane", "period"]
-    stops = linked.selectExpr("wallet", "inline(array(origin, target))").select(move).distinct()
+    move = ["node", "lane", "period"]
+    moves = moves.withColumn("node", F.xxhash64("wallet"))
+    ends = "stack(2, origin_lane, origin_period, target_lane, target_period) AS (lane, period)"
+    stops = linked.selectExpr("node", ends).distinct()
     linked_share = F.expr("sum(transfer_count) FILTER (WHERE is_stop) / sum(transfer_count)")
     regulars = (
         moves.join(stops.withColumn("is_stop", F.lit(True)), move, "left")
-        .groupBy("wallet")
+        .groupBy("node")
         .agg(F.count("is_stop").alias("stops"), linked_share.alias("linked_share"))
         .filter(F.col("stops") >= criteria.min_waves)
         .filter(F.col("linked_share") >= criteria.min_lockstep_share)
     )
-    uses = linked.join(regulars, "wallet", "left_semi").select(
-        F.xxhash64("wallet").alias("src"), F.xxhash64(*_LINK).alias("dst")
+    uses = linked.join(regulars, "node", "left_semi").select(
+        F.col("node").alias("src"), F.xxhash64(*_LINK).alias("dst")
     )
     campaigns = graphs.connected_components(snapshot(graphs.undirected(uses)))
-    by_regulars = snapshot(
-        moves.withColumn("node", F.xxhash64("wallet"))
-        .join(campaigns.toDF("node", "campaign"), "node")
-        .drop("node")
-    )
+    by_regulars = snapshot(moves.join(campaigns.toDF("node", "campaign"), "node"))
     cell = ["campaign", "lane", "period"]
     run = F.col("period") - F.row_number().over(Window.partitionBy(cell[:2]).orderBy("period"))
     waves = by_regulars.join(stops, move, "left_semi").select(cell).distinct()
-    return lookup(by_regulars, waves.withColumn("wave", F.xxhash64("lane", run)), cell, "inner")
+    waves = waves.withColumn("wave", F.xxhash64("lane", run))
+    return lookup(by_regulars.drop("node"), waves, cell, "inner")
 
 
 def _with_other_wallets(visits: DataFrame, moves: DataFrame) -> DataFrame:

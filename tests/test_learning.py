@@ -3,9 +3,12 @@
 import random
 from datetime import date, timedelta
 from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.dataset
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crosstally import tables
@@ -233,6 +236,25 @@ def test_its_share_and_not_a_busy_day_makes_a_wallet_a_service(spark):
     assert_same_rows(farm_members(spark, sent), expected)
 
 
+def test_a_relayer_on_a_crowded_lane_is_not_paired_with_all_its_own_moves(spark):
+    # Made-up traffic: a relayer and two strangers in every period, and a farm on the same lane.
+    periods, farm = 600, [f"farm {n:02}" for n in range(12)]
+    strangers = [f"public {n}" for n in range(2 * periods // 3)] * 3
+    random.Random(13).shuffle(strangers)
+    sent = [(wallet, 5 * turn, 1) for turn, wallet in enumerate(strangers)]
+    sent += [("relayer", 10 * period, 1) for period in range(periods)]
+    sent += [(wallet, minute, 1) for wallet in farm for minute in (700, 2_000, 3_900)]
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        written.append(pyarrow.dataset.dataset(urlparse(path).path).count_rows())
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_count):
+        assert_same_rows(farm_members(spark, sent), [(farm[0], wallet, 3) for wallet in farm])
+    assert sum(written) < 50 * len(sent)
+
+
 def test_segments_fail_rather_than_come_back_empty(spark):
     schema = "sender string, log_transfers double, log_size double, swap_share double"
     features = frame(spark, schema, [(str(n), 0.1, float(n), 0.0) for n in range(9)])
