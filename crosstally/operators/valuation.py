@@ -16,12 +16,16 @@ from crosstally.functions.tokens import amount_adjusted, volume_eur, volume_usd
 from crosstally.operators import market_data
 from crosstally.operators.joins import asof_join, lookup
 from crosstally.operators.tokens import with_decimals
-from crosstally.scratch import snapshot
+from crosstally.scratch import measured_snapshot, snapshot
 from crosstally.tables import ENRICHED_FACT
 
 _TOKEN = ["source_chain", "token_address"]
 _TOKEN_DAY = [*_TOKEN, "block_date"]
 
+# How many of the most-sent tokens have their prices broadcast, and the most rows that may make.
+POPULAR_TOKENS = 500
+MAX_BROADCAST_PRICES = 500_000
+
 
 def enrich_transfers(
     transfers: DataFrame, prices: DataFrame, rates: DataFrame, sentiment: DataFrame
@@ -50,6 +54,28 @@ def enrich_transfers(
     return enriched.select([name for name in ENRICHED_FACT.columns if name in present])
 
 
+def enrich_in_bulk(
+    transfers: DataFrame, prices: DataFrame, rates: DataFrame, sentiment: DataFrame
+) -> DataFrame:
+    """The rows of ``enrich_transfers``, without shuffling the transfers of the most-sent tokens.
+
+    All prices are too many to broadcast, but those of a few tokens are not. The other tokens take
+    the usual join. ``transfers`` are read three times, which pays where all columns are wanted.
+    """
+    token, priced = ["source_chain", "sending_asset_id"], ["chain", "token_address"]
+    most_sent = transfers.groupBy(token).count().orderBy(F.desc("count"), *token)
+    popular = F.broadcast(snapshot(most_sent.limit(POPULAR_TOKENS).select(token)))
+    popular_prices, price_count = measured_snapshot(
+        lookup(prices, popular.toDF(*priced), priced, "left_semi"), F.count("*")
+    )
+    if price_count > MAX_BROADCAST_PRICES:
+        return enrich_transfers(transfers, prices, rates, sentiment)
+    common = lookup(transfers, popular, token, "left_semi", match_nulls=True)
+    rare = lookup(transfers, popular, token, "left_anti", match_nulls=True)
+    unshuffled = enrich_transfers(common, F.broadcast(popular_prices), rates, sentiment)
+    return unshuffled.unionByName(enrich_transfers(rare, prices, rates, sentiment))
+
+
 def value_in_usd(staged: DataFrame, prices: DataFrame, token_decimals: DataFrame) -> DataFrame:
     """Value staged events at their day's price, from ``market_data.daily_prices``.
 

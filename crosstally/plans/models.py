@@ -119,6 +119,15 @@ class Models:
             return self.read(tables.ENRICHED_FACT)
         return self.enrich(self.raw_transfers)
 
+    def enriched_in_bulk(self) -> DataFrame:
+        """The enriched fact, derived with as little shuffling as writing all of it allows."""
+        return valuation.enrich_in_bulk(
+            self._stage(self.raw_transfers, ()),
+            self.stg_token_prices,
+            self.stg_eur_rates,
+            self.stg_fear_greed,
+        )
+
     def stored_enriched(self, *columns: str) -> DataFrame:
         """Columns of the enriched fact for reading repeatedly: stored, or else a snapshot."""
         if self.has_current(tables.ENRICHED_FACT):

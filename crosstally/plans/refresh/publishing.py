@@ -31,17 +31,22 @@ def publish(inputs: Models, releases: Releases, marts: builds.MartBuilders = bui
     """Build a release from the inputs. A failed write or check raises and publishes nothing."""
     number = releases.start()
     release, raw = releases.tables(number), tables.RAW_DATE_COLUMNS
-    copies = [partial(release.replace, table, inputs.read(table)) for table in raw]
+    copies = [partial(_store, release, table, inputs.read(table)) for table in raw]
     run_together(release.spark, *copies)
     # The fact is made from the copies, so it agrees with them even if more rows land meanwhile.
     stored = {table: release.read(table) for table in raw}
-    release.replace(_FACT, replace(inputs, given={**inputs.given, **stored}).enriched())
+    _store(release, _FACT, replace(inputs, given={**inputs.given, **stored}).enriched_in_bulk())
     builds.build_marts(release.replace, marts, release.read(_FACT))
     _reconcile(release)
     releases.publish(number)
     log.info("published %s", release.root)
 
 
+def _store(release: Warehouse, table: tables.Table, rows: DataFrame) -> None:
+    """Write the table flat: a folder per date costs a shuffle, and no date is ever replaced."""
+    release.replace(replace(table, partition_by=None), rows)
+
+
 def _reconcile(release: Warehouse) -> None:
     expected = release.read(_FACT).count()
     counted = union_all(

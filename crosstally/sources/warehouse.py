@@ -148,8 +148,9 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = clustered(table, rows).write.option("partitionOverwriteMode", overwrite_mode)
+        # Hashes and addresses are hexadecimal text, which Zstandard halves and Snappy does not.
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            path, mode="overwrite", partitionBy=table.partition_by
+            path, mode="overwrite", partitionBy=table.partition_by, compression="zstd"
         )
 
 

@@ -1,15 +1,21 @@
 """Releases are published whole or not at all."""
 
+import re
+from pathlib import Path
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from crosstally import tables
+from crosstally.operators import valuation
 from crosstally.plans.modelling.builds import MARTS
 from crosstally.plans.models import Models
 from crosstally.plans.refresh import jobs, publishing
 from crosstally.sources.releases import Releases
-from crosstally.sources.warehouse import TableWriteError
-from tests.builders import FRIDAY, STABLE, land, land_all, transfer
+from crosstally.sources.warehouse import TableWriteError, clustered
+from tests.builders import FRIDAY, SATURDAY, STABLE, address, land, land_all, transfer
+from tests.comparing import assert_same_rows, plan_of
 
 
 def marts_counting(count):
@@ -49,6 +55,41 @@ def test_readers_keep_the_last_good_release(spark, data_dir, warehouse):
     assert early_reader.count() == 1
 
 
+def test_a_release_is_compact_and_no_table_is_shuffled_for_its_layout(
+    spark, data_dir, warehouse, configure
+):
+    land_all(data_dir, {tables.RAW_TRANSFERS: [transfer("a")]})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = {}
+
+    def note_plan(table, rows):
+        plans[table.name] = plan_of(clustered(table, rows))
+        return clustered(table, rows)
+
+    with mock.patch("crosstally.sources.warehouse.clustered", note_plan):
+        publishing.publish(Models.over(spark, data_dir), Releases(warehouse))
+    assert "Exchange" not in plans[tables.RAW_TRANSFERS.name]
+    assert "REBALANCE" not in plans[tables.ENRICHED_FACT.name]
+    assert re.search(r"BroadcastHashJoin .*asset_id.*block_date", plans[tables.ENRICHED_FACT.name])
+    assert {file.suffixes[0] for file in Path(warehouse.root).rglob("part-*")} == {".zstd"}
+
+
+@pytest.mark.parametrize("tokens, prices", [(1, 9), (2, 9), (2, 1)])
+def test_popular_and_rare_tokens_get_all_their_prices(spark, data_dir, monkeypatch, tokens, prices):
+    rare, unpriced = address(7_001), address(7_002)
+    sent = [STABLE] * 3 + [None] * 2 + [rare, unpriced]
+    transfers = [transfer("a", sendingAssetId=token) for token in sent]
+    transfers += [transfer("b", chain=None), transfer("c", evt_block_date=SATURDAY)]
+    quotes = [("north", coin, coin, FRIDAY, usd) for coin in (STABLE, rare) for usd in (1.0, 2.0)]
+    land_all(data_dir, {tables.RAW_TRANSFERS: transfers, tables.RAW_TOKEN_PRICES: quotes})
+    monkeypatch.setattr(valuation, "POPULAR_TOKENS", tokens)
+    monkeypatch.setattr(valuation, "MAX_BROADCAST_PRICES", prices)
+    models = Models.over(spark, data_dir)
+    fact = models.enriched_in_bulk().collect()
+    assert len(fact) == 13
+    assert_same_rows(fact, models.enriched())
+
+
 def test_only_published_releases_are_seen_and_in_numeric_order(warehouse):
     releases = Releases(warehouse)
     assert [releases.start() for _ in range(11)] == list(range(1, 12))
